@@ -28,6 +28,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
