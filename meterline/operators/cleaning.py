@@ -163,10 +163,10 @@ class CleanRun:
     single de-duplication shuffle.
     """
 
-    def __init__(self, raw: DataFrame, weather: DataFrame, stage_first: bool = True):
+    def __init__(self, raw: DataFrame, weather: DataFrame, stage_first: bool = True, order_col: str = "source_order"):
         self.raw = raw
         self.weather = weather
-        first = keep_first(raw, ["dataset_year", "property_id"], "source_order", count_col="n_submissions")
+        first = keep_first(raw, ["dataset_year", "property_id"], order_col, count_col="n_submissions")
         self.first = stage(first) if stage_first else first
 
     def labels(self) -> DataFrame:

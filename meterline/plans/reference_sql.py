@@ -44,15 +44,19 @@ SELECT * EXCLUDE (rn_) FROM (
   FROM energy_submissions) WHERE rn_ = 1
 """
 
-TYPE_LABELS_SQL = f"""
+def _type_labels(first_sql: str) -> str:
+    return f"""
 SELECT raw_label, n_rows,
   CASE WHEN collapsed = '{C.FRENCH_LABEL}' THEN '{C.FRENCH_LABEL_FIX}' ELSE collapsed END AS final_label
 FROM (
   SELECT primary_property_type AS raw_label, count(*) AS n_rows,
     CASE WHEN count(*) <= {C.RARE_TYPE_MAX_ROWS} THEN '{C.OTHER_LABEL}' ELSE primary_property_type END AS collapsed
-  FROM ({FIRST_SUBMISSIONS_SQL}) GROUP BY primary_property_type)
+  FROM ({first_sql}) GROUP BY primary_property_type)
 """
 
+
+TYPE_LABELS_SQL = _type_labels(FIRST_SUBMISSIONS_SQL)
+
 WEATHER_MEANS_SQL = """
 SELECT year, avg(CDD)::DOUBLE AS CDD, avg(HDD)::DOUBLE AS HDD, avg(MeanMaxTemp) AS MeanMaxTemp,
   avg(MeanMinTemp) AS MeanMinTemp, count(*) AS n_rows
@@ -82,16 +86,20 @@ def _clean_select() -> str:
     return ", ".join(parts)
 
 
-BEFORE_CUTOFF_SQL = f"""
+def _before_cutoff(first_sql: str) -> str:
+    return f"""
 SELECT c.*, w.CDD, w.HDD, w.MeanMaxTemp, w.MeanMinTemp FROM (
   SELECT {_clean_select()}
-  FROM ({FIRST_SUBMISSIONS_SQL}) f
-  LEFT JOIN ({TYPE_LABELS_SQL}) l ON f.primary_property_type IS NOT DISTINCT FROM l.raw_label
+  FROM ({first_sql}) f
+  LEFT JOIN ({_type_labels(first_sql)}) l ON f.primary_property_type IS NOT DISTINCT FROM l.raw_label
   WHERE ({_FAILED_RULE}) IS NULL
     AND f.natural_gas_use_kbtu IS NOT NULL AND f.electricity_use_grid_purchase IS NOT NULL
 ) c LEFT JOIN ({WEATHER_MEANS_SQL}) w ON w.year = c.year
 """
 
+
+BEFORE_CUTOFF_SQL = _before_cutoff(FIRST_SUBMISSIONS_SQL)
+
 CLEAN_PANEL_SQL = f"SELECT * FROM ({BEFORE_CUTOFF_SQL}) WHERE site_eui < {C.EUI_CUTOFF}"
 
 MODEL_YEARS_SQL = f"SELECT * FROM ({CLEAN_PANEL_SQL}) WHERE year IN {tuple(C.MODEL_YEARS)}"
@@ -208,7 +216,44 @@ _GFA_CLASS = (
     "WHEN property_gfa <= 135575 THEN 3 WHEN property_gfa IS NOT NULL THEN 4 END"
 )
 
+_FIELDS = ", ".join(f"json_extract_string(e, '$.{f}') AS {f}" for f in C.RAW_FIELDS)
+
+FETCH_RANKS_SQL = """
+SELECT *, usable AND pos_ = 1 AS is_read, max(usable::INTEGER) OVER (PARTITION BY dataset_year, page_no) = 1 AS page_recovered
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_year, page_no ORDER BY usable DESC, fetched_at DESC, page_id DESC) AS pos_
+  FROM (
+    SELECT *, coalesce(http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY'
+        AND coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda e: json_type(e) = 'OBJECT')), true)
+        ELSE false END, false) AS usable
+    FROM landed_pages))
+"""
+
+LANDED_RECORDS_SQL = f"""
+SELECT dataset_year, page_no, (u.i - 1)::INTEGER AS record_no, page_id, {_FIELDS}
+FROM (SELECT dataset_year, page_no, page_id, CASE WHEN is_read THEN json_extract(body, '$[*]') END AS els
+      FROM ({FETCH_RANKS_SQL}) WHERE is_read) p,
+  LATERAL (SELECT unnest(range(1, len(p.els) + 1)) AS i) u,
+  LATERAL (SELECT p.els[u.i] AS e) x
+"""
+
+LANDED_FIRST_SQL = f"""
+SELECT * EXCLUDE (rn_) FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_year, property_id ORDER BY page_no, record_no) AS rn_
+  FROM ({LANDED_RECORDS_SQL})) WHERE rn_ = 1
+"""
+
+CLEAN_LANDED_SQL = f"SELECT * FROM ({_before_cutoff(LANDED_FIRST_SQL)}) WHERE site_eui < {C.EUI_CUTOFF}"
+
 STATEMENTS: dict[str, str] = {
+    "parse_landed_pages": LANDED_RECORDS_SQL,
+    "page_fetch_quarantine": f"""SELECT page_id, dataset_year, page_no, http_status,
+        CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error' WHEN NOT usable THEN 'bad_json' ELSE 'superseded' END
+          AS reason, page_recovered FROM ({FETCH_RANKS_SQL}) WHERE NOT is_read""",
+    "clean_landed_year": CLEAN_LANDED_SQL,
+    "upsert_clean_panel": f"""SELECT * FROM ({CLEAN_PANEL_SQL}) c WHERE NOT EXISTS (
+          SELECT 1 FROM ({CLEAN_LANDED_SQL}) n WHERE n.property_id = c.property_id AND n.year IS NOT DISTINCT FROM c.year)
+        UNION ALL SELECT * FROM ({CLEAN_LANDED_SQL})""",
     "clean_disclosures": CLEAN_PANEL_SQL,
     "dedup_first_submission": f"""SELECT source_order, dataset_year, property_id, site_eui_kbtu_ft, energy_star_score,
         primary_property_type, year_ending, fetched_at FROM ({FIRST_SUBMISSIONS_SQL})""",
