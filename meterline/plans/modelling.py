@@ -1 +1,698 @@
-"""Modelling jobs."""
+"""Modelling jobs: split, design, six methods, tuning, scoring and reports.
+
+The modelling rows are the clean panel's 2016-2018 rows; 2019 is held out
+for final validation. Seeded choices (split, sample, folds, forests) all use
+the same seed and are repeatable whatever the partitioning. Fitted models and
+tuning tables are written below the session's checkpoint folder, keyed by
+the input data and parameters, so later jobs score with the saved models
+instead of training again.
+"""
+
+from __future__ import annotations
+
+import json
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from meterline import config as C
+from meterline.operators import design as design_ops
+from meterline.operators import evaluation, linear, splitting, trees
+from meterline.operators.cleaning import stage
+from meterline.operators.joins import bounded_broadcast
+from meterline.plans import panel
+from meterline.session import fingerprint, new_run_id
+from meterline.sources import snapshots
+
+KEYS = ["property_id", "year"]
+MODEL_COLUMNS = list(C.MODEL_FRAME_COLUMNS)
+
+
+# ---------------------------------------------------------------- shared state
+
+
+@dataclass
+class ModelData:
+    rows: DataFrame  # modelling years with stratum and split
+    design: design_ops.Design
+    validation: DataFrame  # clean rows of the validation year
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where(F.col("split") == "train")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.rows.where(F.col("split") == "test")
+
+
+_MODEL_DATA: dict[tuple, ModelData] = {}
+
+
+def model_data(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> ModelData:
+    key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), seed)
+    found = _MODEL_DATA.get(key)
+    if found is None:
+        clean = panel.clean_panel(spark, data_dir)
+        rows = clean.where(F.col("year").isin(*C.MODEL_YEARS)).select(*MODEL_COLUMNS)
+        split = splitting.stratified_split(rows, C.TARGET, KEYS, C.TEST_FRACTION, seed)
+        split = stage(split)
+        design = design_ops.design_from_rows(split)
+        validation = clean.where(F.col("year") == C.VALIDATION_YEAR).select(*MODEL_COLUMNS)
+        found = ModelData(split, design, validation)
+        _MODEL_DATA[key] = found
+    return found
+
+
+def with_features(df: DataFrame, design: design_ops.Design) -> DataFrame:
+    return df.withColumn("features", design.features_vector()).withColumn("label", F.col(C.TARGET).cast("double"))
+
+
+def artifact_dir(spark: SparkSession, data_dir: str, name: str, *params) -> str:
+    return panel.output_dir(spark, data_dir, f"{name}_{fingerprint(*params)}")
+
+
+def fit_pool_size(spark: SparkSession) -> int:
+    return max(1, min(16, spark.sparkContext.defaultParallelism))
+
+
+# ---------------------------------------------------------------- splits and design
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_data(spark, data_dir).rows.select("property_id", "year", C.TARGET, "stratum", "split")
+
+
+def training_sample_rows(spark: SparkSession, data_dir: str, n: int = C.SAMPLE_ROWS, seed: int = C.SEED) -> DataFrame:
+    md = model_data(spark, data_dir, seed)
+    return splitting.sample_rows(md.train.select(*MODEL_COLUMNS), KEYS, n, seed)
+
+
+def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_sample_rows(spark, data_dir).select(
+        "property_id", "year", C.TARGET, C.TYPE_COLUMN, "energy_star_score"
+    )
+
+
+def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    md = model_data(spark, data_dir)
+    folds = splitting.assign_folds(md.train.drop("stratum", "split"), C.TARGET, KEYS, C.CV_FOLDS, C.SEED)
+    return folds.select("property_id", "year", "stratum", "fold")
+
+
+def design_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = model_data(spark, data_dir).design
+    rows = [(i + 1, n, k) for i, (n, k) in enumerate(zip(d.names, d.kinds))]
+    schema = "position int, design_column string, kind string"
+    return spark.createDataFrame(rows, schema)
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    md = model_data(spark, data_dir)
+    clean = panel.clean_panel(spark, data_dir).where(F.col("year").isin(*C.PANEL_YEARS))
+    return clean.select(
+        "property_id",
+        "year",
+        panel.role_column().alias("role"),
+        F.col(C.TARGET).alias("label"),
+        md.design.features_array().alias("features"),
+    )
+
+
+# ---------------------------------------------------------------- closed-form methods
+
+
+def _prediction_frame(df: DataFrame, pred: str) -> DataFrame:
+    return df.withColumn("actual", F.col(C.TARGET)).withColumn("residual", F.col(pred) - F.col("actual"))
+
+
+def naive_mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    md = model_data(spark, data_dir)
+    mean = linear.fit_mean(md.train, C.TARGET)
+    out = md.rows.withColumn("predicted", F.lit(mean).cast("double"))
+    return _prediction_frame(out, "predicted").select("property_id", "year", "split", "actual", "predicted", "residual")
+
+
+def type_mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    md = model_data(spark, data_dir)
+    means = linear.fit_group_mean(md.train, C.TYPE_COLUMN, C.TARGET)
+    out = linear.predict_group_mean(md.rows, means, C.TYPE_COLUMN, "predicted")
+    return _prediction_frame(out, "predicted").select(
+        "property_id", "year", "split", C.TYPE_COLUMN, "actual", "predicted", "residual"
+    )
+
+
+def simple_ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    md = model_data(spark, data_dir)
+    a, b = linear.fit_simple_ols(md.train, "energy_star_score", C.TARGET)
+    out = md.rows.withColumn("intercept", F.lit(a).cast("double")).withColumn("slope", F.lit(b).cast("double"))
+    out = out.withColumn("predicted", F.col("intercept") + F.col("slope") * F.col("energy_star_score"))
+    return _prediction_frame(out, "predicted").select(
+        "property_id", "year", "split", "energy_star_score", "actual", "intercept", "slope", "predicted", "residual"
+    )
+
+
+def fit_design_ols(train: DataFrame, design: design_ops.Design, on_null: str = "skip") -> linear.LinearFit:
+    complete = train.where(F.col(C.TYPE_COLUMN).isNotNull()) if on_null == "skip" else train
+    return linear.fit_multiple_ols(complete, design.columns(), design.names, C.TARGET, on_null=on_null)
+
+
+def ols_prediction(fit: linear.LinearFit, design: design_ops.Design):
+    return F.when(design.complete(), fit.prediction(design.columns()))
+
+
+def multiple_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of least squares on all design columns; rows with a null
+    predictor are left out of the fit and counted (see ``fit_multiple_ols``)."""
+    md = model_data(spark, data_dir)
+    fit = fit_design_ols(md.train, md.design)
+    rows = [("(Intercept)", False, fit.intercept)] + [
+        (t, a, c) for t, a, c in zip(fit.terms, fit.aliased, fit.coefficients)
+    ]
+    return spark.createDataFrame(rows, "term string, aliased boolean, coefficient double")
+
+
+def closed_form_predictions(train: DataFrame, scored: DataFrame, design: design_ops.Design) -> DataFrame:
+    """Columns mean, type_mean, ols_score and ols_all on ``scored``, fitted on ``train``."""
+    mean = linear.fit_mean(train, C.TARGET)
+    a, b = linear.fit_simple_ols(train, "energy_star_score", C.TARGET)
+    fit = fit_design_ols(train, design)
+    out = scored.withColumn("mean", F.lit(mean).cast("double"))
+    out = linear.predict_group_mean(out, linear.fit_group_mean(train, C.TYPE_COLUMN, C.TARGET), C.TYPE_COLUMN, "type_mean")
+    out = out.withColumn("ols_score", F.lit(a).cast("double") + F.lit(b).cast("double") * F.col("energy_star_score"))
+    return out.withColumn("ols_all", ols_prediction(fit, design))
+
+
+def baseline_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    md = model_data(spark, data_dir)
+    scored = closed_form_predictions(md.rows, md.validation, md.design)
+    names = ["mean", "type_mean", "ols_score", "ols_all"]
+    frames = [
+        evaluation.regression_metrics(scored, C.TARGET, m).select(F.lit(m).alias("method"), "rmse", "mae", "rsquared", "n_scored")
+        for m in names
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def cv_baseline_metrics(spark: SparkSession, data_dir: str, k: int = C.CV_FOLDS) -> DataFrame:
+    """Fold-by-fold error of mean, type mean and score regression, averaged.
+
+    Each method's fit on "all folds but f" comes from per-fold sums minus the
+    totals, so all k fits cost one aggregation instead of k.
+    """
+    md = model_data(spark, data_dir)
+    folds = splitting.assign_folds(md.train.drop("stratum", "split"), C.TARGET, KEYS, k, C.SEED)
+    y, x = F.col(C.TARGET), F.col("energy_star_score")
+    both = x.isNotNull() & y.isNotNull()
+    per_fold = folds.groupBy("fold").agg(
+        F.sum(y).alias("sy"),
+        F.count(y).alias("ny"),
+        F.sum(F.when(both, x)).alias("sx"),
+        F.sum(F.when(both, y)).alias("sy2"),
+        F.sum(F.when(both, x * x)).alias("sxx"),
+        F.sum(F.when(both, x * y)).alias("sxy"),
+        F.count_if(both).alias("nxy"),
+    )
+    names = ["sy", "ny", "sx", "sy2", "sxx", "sxy", "nxy"]
+    # Totals over the k per-fold rows (a k-row table, so one task is enough).
+    tot = [F.sum(c).over(Window.partitionBy()) for c in names]
+    loo = per_fold.select("fold", *[(t - F.col(n)).alias(f"o_{n}") for t, n in zip(tot, names)])
+    slope = (F.col("o_nxy") * F.col("o_sxy") - F.col("o_sx") * F.col("o_sy2")) / (
+        F.col("o_nxy") * F.col("o_sxx") - F.col("o_sx") * F.col("o_sx")
+    )
+    fits = loo.select(
+        "fold",
+        (F.col("o_sy") / F.col("o_ny")).alias("fit_mean"),
+        slope.alias("fit_slope"),
+        ((F.col("o_sy2") - slope * F.col("o_sx")) / F.col("o_nxy")).alias("fit_intercept"),
+    )
+    fits = bounded_broadcast(fits, 100_000)
+    type_fold = folds.groupBy(C.TYPE_COLUMN, "fold").agg(F.sum(y).alias("s"), F.count(y).alias("n"))
+    wt = Window.partitionBy(C.TYPE_COLUMN)
+    type_fits = type_fold.select(
+        C.TYPE_COLUMN,
+        "fold",
+        F.try_divide(F.sum("s").over(wt) - F.col("s"), F.sum("n").over(wt) - F.col("n")).alias("fit_type_mean"),
+    )
+    type_fits = bounded_broadcast(type_fits.withColumnRenamed(C.TYPE_COLUMN, "_t").withColumnRenamed("fold", "_f"), 10_000_000)
+    scored = folds.join(fits, "fold", "inner")
+    scored = scored.join(
+        type_fits, (scored[C.TYPE_COLUMN].eqNullSafe(type_fits["_t"])) & (scored["fold"] == type_fits["_f"]), "left"
+    )
+    scored = scored.select(
+        "fold",
+        F.col(C.TARGET),
+        F.col("fit_mean").alias("mean"),
+        F.col("fit_type_mean").alias("type_mean"),
+        (F.col("fit_intercept") + F.col("fit_slope") * x).alias("ols_score"),
+    )
+    frames = []
+    for m in ["mean", "type_mean", "ols_score"]:
+        per = evaluation.regression_metrics(scored, C.TARGET, m, ["fold"])
+        frames.append(
+            per.agg(
+                F.avg("rmse").alias("cv_rmse"), F.avg("mae").alias("cv_mae"), F.avg("rsquared").alias("cv_rsquared")
+            ).select(F.lit(m).alias("method"), "cv_rmse", "cv_mae", "cv_rsquared", F.lit(k).alias("n_folds"))
+        )
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+# ---------------------------------------------------------------- CART
+
+
+def cart_cv(spark: SparkSession, data_dir: str, k: int = C.CV_FOLDS, cp_grid=C.CP_GRID, seed: int = C.SEED):
+    """Cross-validated RMSE per cp: one deep tree per fold, pruned for every cp."""
+    md = model_data(spark, data_dir)
+    folds = splitting.assign_folds(md.train.drop("stratum", "split"), C.TARGET, KEYS, k, seed)
+    vec = stage(with_features(folds, md.design).where(F.col("features").isNotNull()))
+    base = artifact_dir(spark, data_dir, "cart_cv", k, cp_grid, seed)
+    run = f"{base}/v={new_run_id()}"
+
+    def one_fold(f: int):
+        model = trees.deep_tree(C.CART_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(vec.where(F.col("fold") != f))
+        path = f"{run}/fold={f}"
+        model.write().save(path)
+        nodes = trees.read_tree_nodes(spark, path)
+        rows = []
+        for cp in cp_grid:
+            leaves = trees.prune(nodes, cp * nodes.root_sse, C.CART_MIN_SPLIT)
+            for leaf, pred in trees.leaf_predictions(nodes, leaves).items():
+                rows.append((float(cp), leaf, pred))
+        table = spark.createDataFrame(rows, "cp double, _leaf int, _pred double")
+        scored = model.transform(vec.where(F.col("fold") == f))
+        joined = scored.join(F.broadcast(table), scored["leaf"].cast("int") == table["_leaf"], "inner")
+        per_cp = joined.groupBy("cp").agg(F.sqrt(F.avg((F.col("_pred") - F.col("label")) ** 2)).alias("rmse")).collect()
+        return {r["cp"]: r["rmse"] for r in per_cp}
+
+    with ThreadPoolExecutor(fit_pool_size(spark)) as pool:
+        results = list(pool.map(one_fold, range(k)))
+    vec.unpersist()
+    table = []
+    for cp in cp_grid:
+        vals = [r[float(cp)] for r in results if float(cp) in r]
+        table.append((float(cp), sum(vals) / len(vals)))
+    best = min(table, key=lambda t: (t[1], -t[0]))
+    return [(cp, rmse, cp == best[0]) for cp, rmse in table]
+
+
+def cart_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten cp values by 10-fold CV; the best is refitted on all training rows and saved."""
+    rows = cart_cv(spark, data_dir)
+    final_cart(spark, data_dir, next(cp for cp, _, best in rows if best))
+    return spark.createDataFrame(rows, "cp double, cv_rmse double, is_best boolean")
+
+
+@dataclass
+class PrunedTree:
+    model: object
+    table: DataFrame  # (_leaf, _pred)
+
+
+_CARTS: dict[tuple, PrunedTree] = {}
+
+
+def final_cart(spark: SparkSession, data_dir: str, cp: float | None = None, seed: int = C.SEED) -> PrunedTree:
+    """Deep tree on all training rows pruned at ``cp`` (the tuned value when None); saved."""
+    if cp is None:
+        cp = next(c for c, _, best in cart_cv(spark, data_dir) if best)
+    key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), cp, seed)
+    if key in _CARTS:
+        return _CARTS[key]
+    md = model_data(spark, data_dir, seed)
+    train = with_features(md.train, md.design).where(F.col("features").isNotNull())
+    model = trees.deep_tree(C.CART_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(train)
+    path = f"{artifact_dir(spark, data_dir, 'cart_final', cp, seed)}/v={new_run_id()}"
+    model.write().save(f"{path}/tree")
+    nodes = trees.read_tree_nodes(spark, f"{path}/tree")
+    mapping = trees.leaf_predictions(nodes, trees.prune(nodes, cp * nodes.root_sse, C.CART_MIN_SPLIT))
+    table = spark.createDataFrame(list(mapping.items()), "_leaf int, _pred double")
+    table.write.parquet(f"{path}/pruned_leaves")
+    found = PrunedTree(model, spark.read.parquet(f"{path}/pruned_leaves"))
+    _CARTS[key] = found
+    return found
+
+
+def cart_predict(tree: PrunedTree, df: DataFrame, design: design_ops.Design, out: str) -> DataFrame:
+    vec = with_features(df, design)
+    ok = vec.where(F.col("features").isNotNull())
+    scored = trees.score_pruned(tree.model.transform(ok), "leaf", tree.table, out).drop("features", "label", "leaf", "prediction")
+    missing = vec.where(F.col("features").isNull()).drop("features", "label").withColumn(out, F.lit(None).cast("double"))
+    return scored.unionByName(missing)
+
+
+def cart_complexity_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weakest-link pruning sequence of one deep tree grown on all training rows."""
+    md = model_data(spark, data_dir)
+    train = with_features(md.train, md.design).where(F.col("features").isNotNull())
+    model = trees.deep_tree(C.CART_MIN_LEAF, C.CART_MAX_DEPTH, C.SEED).fit(train)
+    path = f"{artifact_dir(spark, data_dir, 'cart_path', C.SEED)}/v={new_run_id()}"
+    model.write().save(path)
+    steps = trees.complexity_path(trees.read_tree_nodes(spark, path), C.CART_MIN_SPLIT)
+    rows = [(s["step"], s["alpha"], s["cp"], s["n_leaves"], s["sse"]) for s in steps]
+    return spark.createDataFrame(rows, "step int, alpha double, cp double, n_leaves int, sse double")
+
+
+# ---------------------------------------------------------------- forest
+
+
+@dataclass
+class ForestSearch:
+    mtry_table: list[tuple[int, float, bool]]
+    tree_table: list[tuple[int, int, float, bool]]
+    mtry: int
+    ntree: int
+    n_train: int
+    test_rmse: float
+    model_path: str
+
+
+_SEARCHES: dict[tuple, ForestSearch] = {}
+
+
+def _rmse_of(df: DataFrame, pred: str = "prediction") -> float:
+    return df.agg(F.sqrt(F.avg((F.col(pred) - F.col("label")) ** 2))).first()[0]
+
+
+def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> ForestSearch:
+    """Sample, tune mtry (100 trees, 5 folds), tune the tree count at that
+    mtry, fit the chosen forest on all training rows and save everything.
+
+    Tuning forests run concurrently, one Spark job set per fit. A finished
+    search is found again by its input and parameters and not repeated.
+    """
+    params = (C.SAMPLE_ROWS, C.FOREST_CV_FOLDS, C.MTRY_GRID, C.MTRY_TREES, C.NTREE_GRID, C.FOREST_MIN_LEAF, seed)
+    key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), params)
+    if key in _SEARCHES:
+        return _SEARCHES[key]
+    base = artifact_dir(spark, data_dir, "forest_search", *params)
+    done = snapshots.latest_snapshot(spark, base)
+    if done is not None:
+        meta = spark.read.json(done).first().asDict()
+        found = ForestSearch(
+            [tuple(r) for r in json.loads(meta["mtry_table"])],
+            [tuple(r) for r in json.loads(meta["tree_table"])],
+            meta["mtry"], meta["ntree"], meta["n_train"], meta["test_rmse"], meta["model_path"],
+        )
+        _SEARCHES[key] = found
+        return found
+    md = model_data(spark, data_dir, seed)
+    run = f"{base}/v={new_run_id()}"
+    sample = training_sample_rows(spark, data_dir, C.SAMPLE_ROWS, seed)
+    folds = splitting.assign_folds(sample, C.TARGET, KEYS, C.FOREST_CV_FOLDS, seed)
+    vec = stage(with_features(folds, md.design).where(F.col("features").isNotNull()))
+    n_design = len(md.design.names)
+    grid = sorted({min(m, n_design) for m in C.MTRY_GRID})
+    k = C.FOREST_CV_FOLDS
+
+    def mtry_fold(task):
+        m, f = task
+        model = trees.forest(C.MTRY_TREES, m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(vec.where(F.col("fold") != f))
+        return m, f, _rmse_of(model.transform(vec.where(F.col("fold") == f)))
+
+    with ThreadPoolExecutor(fit_pool_size(spark)) as pool:
+        results = list(pool.map(mtry_fold, [(m, f) for m in grid for f in range(k)]))
+    cv = {m: sum(r for mm, _, r in results if mm == m) / k for m in grid}
+    best_m = min(grid, key=lambda m: (cv[m], m))
+    mtry_table = [(m, cv[m], m == best_m) for m in grid]
+
+    sizes = sorted(C.NTREE_GRID)
+
+    def tree_fold(f: int):
+        model = trees.forest(max(sizes), best_m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed).setLeafCol("leaf")
+        fitted = model.fit(vec.where(F.col("fold") != f))
+        path = f"{run}/tree_fold={f}"
+        fitted.write().save(path)
+        table = trees.forest_leaf_table(spark, path)
+        scored = fitted.transform(vec.where(F.col("fold") == f))
+        preds = trees.prefix_forest_predictions(scored, table, KEYS + ["label"], sizes)
+        row = preds.agg(*[F.sqrt(F.avg((F.col(f"pred_{s}") - F.col("label")) ** 2)).alias(str(s)) for s in sizes]).first()
+        return {s: row[str(s)] for s in sizes}
+
+    with ThreadPoolExecutor(min(k, fit_pool_size(spark))) as pool:
+        per_fold = list(pool.map(tree_fold, range(k)))
+    tcv = {s: sum(p[s] for p in per_fold) / k for s in sizes}
+    best_t = min(sizes, key=lambda s: (tcv[s], s))
+    tree_table = [(s, best_m, tcv[s], s == best_t) for s in sizes]
+    vec.unpersist()
+
+    train = with_features(md.train, md.design).where(F.col("features").isNotNull())
+    final = trees.forest(best_t, best_m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(train)
+    model_path = f"{run}/final_forest"
+    final.write().save(model_path)
+    test = with_features(md.test, md.design).where(F.col("features").isNotNull())
+    test_rmse = _rmse_of(final.transform(test))
+    n_train = md.train.count()
+    meta = {
+        "mtry_table": json.dumps(mtry_table),
+        "tree_table": json.dumps(tree_table),
+        "mtry": best_m,
+        "ntree": best_t,
+        "n_train": n_train,
+        "test_rmse": test_rmse,
+        "model_path": model_path,
+    }
+    spark.createDataFrame([meta]).coalesce(1).write.mode("append").json(run)
+    found = ForestSearch(mtry_table, tree_table, best_m, best_t, n_train, test_rmse, model_path)
+    _SEARCHES[key] = found
+    return found
+
+
+def forest_mtry_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_search(spark, data_dir)
+    return spark.createDataFrame(s.mtry_table, "mtry int, cv_rmse double, is_best boolean")
+
+
+def forest_tree_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_search(spark, data_dir)
+    return spark.createDataFrame(s.tree_table, "ntree int, mtry int, cv_rmse double, is_best boolean")
+
+
+def staged_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_search(spark, data_dir)
+    return spark.createDataFrame([(s.mtry, s.ntree, s.n_train, s.test_rmse)], "mtry int, ntree int, n_train bigint, test_rmse double")
+
+
+def final_forest(spark: SparkSession, data_dir: str):
+    return trees.load_forest(staged_search(spark, data_dir).model_path)
+
+
+def forest_predict(model, df: DataFrame, design: design_ops.Design, out: str) -> DataFrame:
+    """Forest prediction per row; rows with a null predictor or unseen type get null."""
+    vec = with_features(df, design)
+    ok = model.transform(vec.where(F.col("features").isNotNull())).withColumnRenamed("prediction", out)
+    missing = vec.where(F.col("features").isNull()).withColumn(out, F.lit(None).cast("double"))
+    cols = [c for c in df.columns] + [out]
+    return ok.select(*cols).unionByName(missing.select(*cols))
+
+
+def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    md = model_data(spark, data_dir)
+    imp = final_forest(spark, data_dir).featureImportances.toArray().tolist()
+    lo, hi = min(imp), max(imp)
+    scaled = [0.0 if hi == lo else 100.0 * (v - lo) / (hi - lo) for v in imp]
+    return spark.createDataFrame(list(zip(md.design.names, scaled)), "feature string, overall double")
+
+
+def top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    imp = forest_importance(spark, data_dir)
+    prefix = C.TYPE_COLUMN
+    label = F.when(F.col("feature").startswith(prefix) & (F.length("feature") > len(prefix)),
+                   F.concat(F.lit(C.INDICATOR_LABEL), F.substring("feature", len(prefix) + 1, 1 << 20))).otherwise(F.col("feature"))
+    ranked = imp.withColumn("feature_label", label).withColumn("_r", F.rank().over(Window.orderBy(F.col("overall").desc())))
+    top = ranked.where(F.col("_r") <= k)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(F.col("overall").desc(), F.col("feature_label")))).select(
+        F.col("position").cast("int"), "feature_label", "overall"
+    )
+
+
+# ---------------------------------------------------------------- comparison
+
+
+def model_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    md = model_data(spark, data_dir)
+    test = md.test.select(*MODEL_COLUMNS)
+    out = closed_form_predictions(md.train, test, md.design)
+    out = cart_predict(final_cart(spark, data_dir), out, md.design, "cart")
+    out = forest_predict(final_forest(spark, data_dir), out, md.design, "forest")
+    return out.select(
+        "property_id", "year", F.col(C.TARGET).alias("actual"), "mean", "type_mean", "ols_score", "ols_all", "cart", "forest"
+    )
+
+
+def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    md = model_data(spark, data_dir)
+    out = forest_predict(final_forest(spark, data_dir), md.validation, md.design, "predicted")
+    return out.select(
+        "property_id", C.TYPE_COLUMN, F.col(C.TARGET).alias("actual"), "predicted",
+        (F.col("predicted") - F.col(C.TARGET)).alias("residual"),
+    )
+
+
+def residuals_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    preds = model_test_predictions(spark, data_dir)
+    names = {key: name for key, name, _, _ in C.METHODS}
+    return evaluation.long_residuals(preds, KEYS, "actual", names)
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    res = stage(residuals_long(spark, data_dir))
+    test = evaluation.regression_metrics(res, "Actual", "Predicted", ["Model"]).select(
+        "Model", F.lit("test").alias("dataset"), F.col("rmse").alias("RMSE"), F.col("mae").alias("MAE"),
+        F.col("rsquared").alias("Rsquared"), "n_scored",
+    )
+    val = evaluation.regression_metrics(validation_predictions(spark, data_dir), "actual", "predicted").select(
+        F.lit("Random Forest").alias("Model"), F.lit("validation").alias("dataset"), F.col("rmse").alias("RMSE"),
+        F.col("mae").alias("MAE"), F.col("rsquared").alias("Rsquared"), "n_scored",
+    )
+    return test.unionByName(val)
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    metrics = regression_metrics(spark, data_dir).collect()
+    by = {(r["Model"], r["dataset"]): r for r in metrics}
+    naive = by[("Naive Model", "test")]["RMSE"]
+    rows = []
+    for _, model, method, label in C.METHODS:
+        r = by[(model, "test")]
+        rows.append((method, label, r["Rsquared"], r["MAE"], r["RMSE"]))
+    v = by[("Random Forest", "validation")]
+    rows.append((C.VALIDATION_METHOD[0], C.VALIDATION_METHOD[1], v["Rsquared"], v["MAE"], v["RMSE"]))
+    df = spark.createDataFrame(rows, "Method string, Model string, Rsquared double, MAE double, RMSE double")
+    imp = (F.col("RMSE") - F.lit(naive)) / F.lit(naive)
+    return df.withColumn("improvement", imp).withColumn("improvement_text", evaluation.percent_text(F.col("improvement")))
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole modelling job from the published clean table: split, six
+    methods, leaderboard; residuals, leaderboard and error by type are written."""
+    board = model_leaderboard(spark, data_dir)
+    out = panel.output_dir(spark, data_dir, "model_reports")
+    snapshots.write_snapshot(board, f"{out}/leaderboard")
+    snapshots.write_snapshot(residuals_long(spark, data_dir), f"{out}/residuals")
+    snapshots.write_snapshot(rmse_by_type(spark, data_dir), f"{out}/error_by_type")
+    return board
+
+
+def rmse_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE (2 decimals) and row count per type, largest group first."""
+    val = validation_predictions(spark, data_dir)
+    err = F.col("predicted") - F.col("actual")
+    return val.groupBy(C.TYPE_COLUMN).agg(
+        F.bround(F.sqrt(F.avg(err * err)), 2).alias("RMSE"), F.count(F.lit(1)).alias("Count")
+    ).withColumnRenamed(C.TYPE_COLUMN, "Property Type")
+
+
+def tuning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_search(spark, data_dir)
+    rows = [("cp", float(cp), r, b) for cp, r, b in cart_cv(spark, data_dir)]
+    rows += [("mtry", float(m), r, b) for m, r, b in s.mtry_table]
+    rows += [("ntree", float(n), r, b) for n, _, r, b in s.tree_table]
+    df = spark.createDataFrame(rows, "parameter string, value double, cv_rmse double, is_best boolean")
+    return df.withColumn("cv_rmse", F.bround("cv_rmse", 2))
+
+
+def prediction_grid(spark: SparkSession, data_dir: str, width: float = 20.0, cells: int = 35) -> DataFrame:
+    res = residuals_long(spark, data_dir)
+    top = width * cells
+    inside = res.where(
+        F.col("Predicted").isNotNull() & F.col("Actual").between(0, top) & F.col("Predicted").between(0, top)
+    )
+
+    def cell(c):
+        return F.least(F.floor(F.col(c) / width), F.lit(cells - 1)).cast("int")
+
+    return inside.groupBy("Model", cell("Actual").alias("actual_cell"), cell("Predicted").alias("predicted_cell")).agg(
+        F.count(F.lit(1)).alias("n_points"), F.avg(F.abs("Residual")).alias("mean_abs_residual")
+    )
+
+
+def residual_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterline.operators.profiling import box_stats
+
+    res = residuals_long(spark, data_dir).where(F.col("Residual").isNotNull())
+    return box_stats(res, "Residual", ["Model"])
+
+
+def smooth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterline.operators.smoothing import local_linear_trend
+
+    res = residuals_long(spark, data_dir).where(F.col("Predicted").isNotNull())
+    return local_linear_trend(res, "Model", "Actual", "Predicted")
+
+
+# ---------------------------------------------------------------- scoring entry points
+
+
+def score_landed_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the cleaned landed year with the saved forest (loaded, not retrained)."""
+    from meterline.plans import landed
+
+    md = model_data(spark, data_dir)
+    model = trees.load_forest(staged_search(spark, data_dir).model_path)
+    rows = landed.clean_landed_year(spark, data_dir).select(*[c for c in MODEL_COLUMNS])
+    out = forest_predict(model, rows, md.design, "predicted")
+    return out.select("property_id", "year", F.col(C.TARGET).alias("actual"), "predicted",
+                      (F.col("predicted") - F.col(C.TARGET)).alias("residual"))
+
+
+def impute_missing_eui(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest estimates of EUI for submissions rejected only for a missing EUI."""
+    from meterline.operators import cleaning
+    from meterline.functions import text
+
+    run = panel.clean_run(spark, data_dir)
+    md = model_data(spark, data_dir)
+    others = cleaning.failed_quality_rule(sentinel_fields=C.SENTINEL_RULE_FIELDS[1:]).isNull()
+    candidates = run.first.where(others & text.is_missing("site_eui_kbtu_ft") & cleaning.fuel_present())
+    relabelled = cleaning.relabel_types(candidates, run.labels())
+    parsed = cleaning.attach_weather(cleaning.parse_clean_fields(relabelled), run.weather).select(*MODEL_COLUMNS)
+    out = forest_predict(final_forest(spark, data_dir), parsed, md.design, "predicted_eui")
+    return out.select("property_id", "year", C.TYPE_COLUMN, "predicted_eui")
+
+
+def temperature_what_if(spark: SparkSession, data_dir: str, deltas=(-2.0, 0.0, 2.0)) -> DataFrame:
+    md = model_data(spark, data_dir)
+    shifted = md.validation.select(*MODEL_COLUMNS).withColumn(
+        "delta", F.explode(F.array(*[F.lit(float(d)) for d in deltas]))
+    )
+    shifted = shifted.withColumn("MeanMaxTemp", F.col("MeanMaxTemp") + F.col("delta")).withColumn(
+        "MeanMinTemp", F.col("MeanMinTemp") + F.col("delta")
+    )
+    out = forest_predict(final_forest(spark, data_dir), shifted, md.design, "predicted")
+    return out.select("property_id", "delta", "predicted")
+
+
+def fuel_split_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forests for gas and electricity intensity next to the EUI forest, same
+    split, features and chosen forest settings."""
+    md = model_data(spark, data_dir)
+    s = staged_search(spark, data_dir)
+    fuels = panel.clean_panel(spark, data_dir).select(*KEYS, "natural_gas_use", "electricity_use")
+    rows = md.rows.join(fuels, KEYS, "inner")
+    rows = rows.withColumn("gas_intensity", F.try_divide(F.col("natural_gas_use"), F.col("property_gfa"))).withColumn(
+        "electricity_intensity", F.try_divide(F.col("electricity_use"), F.col("property_gfa"))
+    )
+    results = []
+    for target in ["site_eui", "gas_intensity", "electricity_intensity"]:
+        frame = rows.where(F.col(target).isNotNull()).withColumn("features", md.design.features_vector()).withColumn(
+            "label", F.col(target).cast("double")
+        ).where(F.col("features").isNotNull())
+        train, test = frame.where(F.col("split") == "train"), frame.where(F.col("split") == "test")
+        if target == "site_eui":
+            model = final_forest(spark, data_dir)
+        else:
+            model = trees.forest(s.ntree, s.mtry, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, C.SEED).fit(train)
+        mean = train.agg(F.avg("label")).first()[0]
+        scored = model.transform(test)
+        row = scored.agg(
+            F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse"),
+            F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("naive"),
+            F.count(F.lit(1)).alias("n"),
+        ).first()
+        results.append((target, row["rmse"], row["naive"], row["n"]))
+    return spark.createDataFrame(results, "target string, test_rmse double, naive_rmse double, n_test bigint")
