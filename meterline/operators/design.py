@@ -58,7 +58,7 @@ class Design:
         return F.when(self.complete(), F.array(*self.columns()))
 
     def features_vector(self) -> Column:
-        return array_to_vector(self.features_array())
+        return F.when(self.complete(), array_to_vector(F.array(*self.columns())))
 
 
 def design_from_rows(rows: DataFrame, type_col: str = C.TYPE_COLUMN) -> Design:

@@ -74,8 +74,14 @@ def artifact_dir(spark: SparkSession, data_dir: str, name: str, *params) -> str:
     return panel.output_dir(spark, data_dir, f"{name}_{fingerprint(*params)}")
 
 
-def fit_pool_size(spark: SparkSession) -> int:
-    return max(1, min(16, spark.sparkContext.defaultParallelism))
+def fit_pool_size(spark: SparkSession, per_fit_mb: int = 1024) -> int:
+    """Concurrent model fits: one per core, as many as the driver heap holds.
+
+    Spark keeps every fitted tree on the driver, so a fit's footprint grows
+    with its tree count; ``per_fit_mb`` is the share each concurrent fit gets.
+    """
+    heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1 << 20)
+    return max(1, min(16, spark.sparkContext.defaultParallelism, int(heap_mb // per_fit_mb)))
 
 
 # ---------------------------------------------------------------- splits and design
@@ -433,7 +439,7 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
         row = preds.agg(*[F.sqrt(F.avg((F.col(f"pred_{s}") - F.col("label")) ** 2)).alias(str(s)) for s in sizes]).first()
         return {s: row[str(s)] for s in sizes}
 
-    with ThreadPoolExecutor(min(k, fit_pool_size(spark))) as pool:
+    with ThreadPoolExecutor(min(k, fit_pool_size(spark, 3072))) as pool:
         per_fold = list(pool.map(tree_fold, range(k)))
     tcv = {s: sum(p[s] for p in per_fold) / k for s in sizes}
     best_t = min(sizes, key=lambda s: (tcv[s], s))
