@@ -271,8 +271,18 @@ def cv_baseline_metrics(spark: SparkSession, data_dir: str, k: int = C.CV_FOLDS)
 # ---------------------------------------------------------------- CART
 
 
+_CART_CV: dict[tuple, list] = {}
+
+
 def cart_cv(spark: SparkSession, data_dir: str, k: int = C.CV_FOLDS, cp_grid=C.CP_GRID, seed: int = C.SEED):
     """Cross-validated RMSE per cp: one deep tree per fold, pruned for every cp."""
+    key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), k, cp_grid, seed)
+    if key not in _CART_CV:
+        _CART_CV[key] = _cart_cv(spark, data_dir, k, cp_grid, seed)
+    return _CART_CV[key]
+
+
+def _cart_cv(spark: SparkSession, data_dir: str, k: int, cp_grid, seed: int):
     md = model_data(spark, data_dir)
     folds = splitting.assign_folds(md.train.drop("stratum", "split"), C.TARGET, KEYS, k, seed)
     vec = stage(with_features(folds, md.design).where(F.col("features").isNotNull()))
@@ -519,7 +529,19 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- comparison
 
 
+_TEST_PREDICTIONS: dict[tuple, DataFrame] = {}
+
+
 def model_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six methods side by side on the test rows; staged once per input,
+    since every residual report reads it."""
+    key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"))
+    if key not in _TEST_PREDICTIONS:
+        _TEST_PREDICTIONS[key] = stage(_test_predictions(spark, data_dir))
+    return _TEST_PREDICTIONS[key]
+
+
+def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     md = model_data(spark, data_dir)
     test = md.test.select(*MODEL_COLUMNS)
     out = closed_form_predictions(md.train, test, md.design)

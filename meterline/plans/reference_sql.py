@@ -245,12 +245,32 @@ SELECT * EXCLUDE (rn_) FROM (
 
 CLEAN_LANDED_SQL = f"SELECT * FROM ({_before_cutoff(LANDED_FIRST_SQL)}) WHERE site_eui < {C.EUI_CUTOFF}"
 
+_TRAILING = " UNION ALL ".join(
+    f"SELECT (SELECT count(*) FROM lv) + {i + 1} AS position, '{c}' AS design_column, 'numeric' AS kind"
+    for i, c in enumerate(C.TRAILING_NUMERIC)
+)
+
+DESIGN_COLUMNS_SQL = f"""
+WITH lv AS (SELECT DISTINCT primary_property_type AS l FROM ({MODEL_YEARS_SQL}) WHERE primary_property_type IS NOT NULL),
+ranked AS (SELECT l, row_number() OVER (ORDER BY l COLLATE "binary") AS r FROM lv)
+SELECT 1 AS position, 'year' AS design_column, 'numeric' AS kind
+UNION ALL SELECT r AS position, '{C.TYPE_COLUMN}' || l AS design_column, 'indicator' AS kind FROM ranked WHERE r > 1
+UNION ALL {_TRAILING}
+"""
+
 STATEMENTS: dict[str, str] = {
+    "design_columns": DESIGN_COLUMNS_SQL,
     "parse_landed_pages": LANDED_RECORDS_SQL,
+    "stream_landed_pages": LANDED_RECORDS_SQL,
+    "stream_submission_counts": """SELECT dataset_year, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day,
+        count(*) AS n_rows, count(DISTINCT property_id) AS n_properties FROM energy_submissions GROUP BY 1, 2""",
     "page_fetch_quarantine": f"""SELECT page_id, dataset_year, page_no, http_status,
         CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error' WHEN NOT usable THEN 'bad_json' ELSE 'superseded' END
           AS reason, page_recovered FROM ({FETCH_RANKS_SQL}) WHERE NOT is_read""",
     "clean_landed_year": CLEAN_LANDED_SQL,
+    "stream_clean_upsert": f"""SELECT * FROM ({CLEAN_PANEL_SQL}) c WHERE NOT EXISTS (
+          SELECT 1 FROM ({CLEAN_LANDED_SQL}) n WHERE n.property_id = c.property_id AND n.year IS NOT DISTINCT FROM c.year)
+        UNION ALL SELECT * FROM ({CLEAN_LANDED_SQL})""",
     "upsert_clean_panel": f"""SELECT * FROM ({CLEAN_PANEL_SQL}) c WHERE NOT EXISTS (
           SELECT 1 FROM ({CLEAN_LANDED_SQL}) n WHERE n.property_id = c.property_id AND n.year IS NOT DISTINCT FROM c.year)
         UNION ALL SELECT * FROM ({CLEAN_LANDED_SQL})""",

@@ -27,7 +27,18 @@ from meterline.sources import landed, snapshots
 from meterline.sources.submissions import LANDED_PAGE_SCHEMA, SUBMISSION_SCHEMA
 
 
+def file_source(spark: SparkSession, path: str) -> str:
+    """Stream source for a path: folders as they are; a single file as a glob
+    matching exactly that file (Spark's file stream source wants a folder or
+    a glob)."""
+    fs, hadoop_path = snapshots._filesystem(spark, path)
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def _reader(spark: SparkSession, schema, source: str, max_files: int | None):
+    source = file_source(spark, source)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))

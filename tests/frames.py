@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -29,6 +30,8 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     return v
 
 
