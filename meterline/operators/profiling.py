@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.functions.stats import pearson, quantiles
+from meterline.functions.stats import quantiles
 from meterline.functions.text import col_of
 from meterline.operators.joins import bounded_broadcast
 
@@ -103,27 +103,36 @@ def group_profile(df: DataFrame, group_col: str, value_col: str, digits: int = 1
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns, in one pass.
+    """Pearson correlation of every ordered pair of columns.
 
-    Null when either column holds a null or is constant; the upper triangle
-    is computed once and mirrored.
+    Null when either column holds a null or is constant. One aggregate finds
+    null counts and means; the columns without nulls are then centred and
+    Spark ML computes their whole correlation matrix in one distributed pass.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            b = columns[j]
-            aggs.append(pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r_{i}_{j}"))
-            pairs.append((i, j))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        r = F.col(f"r_{i}_{j}")
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        rows.append(F.struct(F.lit(columns[i]).alias("column_a"), F.lit(columns[j]).alias("column_b"), r.alias("r")))
-        if i != j:
-            rows.append(F.struct(F.lit(columns[j]).alias("column_a"), F.lit(columns[i]).alias("column_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation
+
+    vals = {c: F.col(c).cast("double") for c in columns}
+    stats = df.agg(
+        *[F.count_if(v.isNull()).alias(f"n_{i}") for i, v in enumerate(vals.values())],
+        *[F.avg(v).alias(f"m_{i}") for i, v in enumerate(vals.values())],
+        *[(F.max(v) > F.min(v)).alias(f"varies_{i}") for i, v in enumerate(vals.values())],
+    ).first()
+    full = [i for i in range(len(columns)) if stats[f"n_{i}"] == 0 and stats[f"varies_{i}"]]
+    r = {}
+    if full:
+        vec = df.select(
+            array_to_vector(F.array(*[vals[columns[i]] - F.lit(float(stats[f"m_{i}"])) for i in full])).alias("v")
+        )
+        matrix = Correlation.corr(vec, "v").first()[0].toArray()
+        for a_pos, i in enumerate(full):
+            for b_pos, j in enumerate(full):
+                value = float(matrix[a_pos, b_pos])
+                r[(i, j)] = None if np.isnan(value) else (1.0 if i == j else value)
+    rows = [
+        (columns[i], columns[j], r.get((i, j))) for i in range(len(columns)) for j in range(len(columns))
+    ]
+    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, r double")
 
 
 def box_stats(df: DataFrame, value_col: str, group_cols: list[str]) -> DataFrame:

@@ -662,7 +662,10 @@ def score_landed_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     md = model_data(spark, data_dir)
     model = trees.load_forest(staged_search(spark, data_dir).model_path)
-    rows = landed.clean_landed_year(spark, data_dir).select(*[c for c in MODEL_COLUMNS])
+    from meterline.sources.submissions import read_weather, table_path
+
+    weather = read_weather(spark, table_path(data_dir, "weather_station_years"))
+    rows = landed.clean_landed_rows(landed.landed_records(spark, data_dir), weather).select(*MODEL_COLUMNS)
     out = forest_predict(model, rows, md.design, "predicted")
     return out.select("property_id", "year", F.col(C.TARGET).alias("actual"), "predicted",
                       (F.col("predicted") - F.col(C.TARGET)).alias("residual"))
