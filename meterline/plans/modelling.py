@@ -708,8 +708,8 @@ def fuel_split_models(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.withColumn("gas_intensity", F.try_divide(F.col("natural_gas_use"), F.col("property_gfa"))).withColumn(
         "electricity_intensity", F.try_divide(F.col("electricity_use"), F.col("property_gfa"))
     )
-    results = []
-    for target in ["site_eui", "gas_intensity", "electricity_intensity"]:
+
+    def one_target(target: str):
         frame = rows.where(F.col(target).isNotNull()).withColumn("features", md.design.features_vector()).withColumn(
             "label", F.col(target).cast("double")
         ).where(F.col("features").isNotNull())
@@ -719,11 +719,13 @@ def fuel_split_models(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             model = trees.forest(s.ntree, s.mtry, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, C.SEED).fit(train)
         mean = train.agg(F.avg("label")).first()[0]
-        scored = model.transform(test)
-        row = scored.agg(
+        row = model.transform(test).agg(
             F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse"),
             F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("naive"),
             F.count(F.lit(1)).alias("n"),
         ).first()
-        results.append((target, row["rmse"], row["naive"], row["n"]))
+        return target, row["rmse"], row["naive"], row["n"]
+
+    with ThreadPoolExecutor(min(3, fit_pool_size(spark, 3072))) as pool:
+        results = list(pool.map(one_target, ["site_eui", "gas_intensity", "electricity_intensity"]))
     return spark.createDataFrame(results, "target string, test_rmse double, naive_rmse double, n_test bigint")
