@@ -11,12 +11,13 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 
 def quantiles(c: str | Column, probs=QUARTILES, exact: bool = True, accuracy: int = 10000) -> Column:
-    """Array of quantiles of the non-null values.
+    """Array of quantiles of the non-null values, as one aggregate expression.
 
-    Exact quantiles interpolate linearly at 0-based position (n - 1) * p. Their
-    aggregation buffer holds one count per distinct value, so it stays small
-    for measured values with few digits; ``exact=False`` switches to the
-    bounded-memory sketch for very high-cardinality columns.
+    Exact quantiles interpolate linearly at 0-based position (n - 1) * p; the
+    aggregation buffer holds one count per distinct value, so use it only
+    where the distinct values are few. For arbitrary columns use
+    ``operators.quantiles.exact_quantiles`` (bounded memory, exact) or
+    ``exact=False`` (bounded-memory sketch, approximate).
     """
     if exact:
         return F.percentile(col_of(c), F.array(*[F.lit(float(p)) for p in probs]))

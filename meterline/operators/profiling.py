@@ -13,26 +13,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.functions.stats import quantiles
+from meterline.functions.stats import QUARTILES
 from meterline.functions.text import col_of
 from meterline.operators.joins import bounded_broadcast
+from meterline.operators.quantiles import exact_quantiles
 
 # Largest per-group statistics table that is broadcast back onto the rows.
 MAX_BROADCAST_GROUPS = 500_000
 
 
-def numeric_summary(df: DataFrame, columns: list[str], exact: bool = True) -> DataFrame:
-    """Min, interpolated quartiles, mean, max and null count of each column.
+def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Min, interpolated quartiles, mean, max, null and row count of each column.
 
-    One aggregate computes every column's statistics in a single pass; the
-    single result row is then turned into one row per column.
+    One aggregate gives min, mean, max and null counts of every column; the
+    quartiles come from the bounded-memory exact search over the columns in
+    long form (column name as the group).
     """
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
         aggs += [
             F.min(v).alias(f"min_{i}"),
-            quantiles(v, exact=exact).alias(f"q_{i}"),
             F.avg(v).alias(f"mean_{i}"),
             F.max(v).alias(f"max_{i}"),
             F.count_if(v.isNull()).alias(f"null_{i}"),
@@ -42,17 +43,29 @@ def numeric_summary(df: DataFrame, columns: list[str], exact: bool = True) -> Da
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"min_{i}").alias("min"),
-            F.col(f"q_{i}")[0].alias("q1"),
-            F.col(f"q_{i}")[1].alias("median"),
             F.col(f"mean_{i}").alias("mean"),
-            F.col(f"q_{i}")[2].alias("q3"),
             F.col(f"max_{i}").alias("max"),
             F.col(f"null_{i}").cast("long").alias("n_null"),
             F.col("n_rows").alias("n_rows"),
         )
         for i, c in enumerate(columns)
     ]
-    return wide.select(F.inline(F.array(*rows)))
+    basic = wide.select(F.inline(F.array(*rows)))
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in columns])).alias("_s")
+    ).select("_s.*")
+    qs = exact_quantiles(long, "_v", QUARTILES, ["column_name"], out="_q")
+    return basic.join(qs, "column_name", "left").select(
+        "column_name",
+        "min",
+        F.col("_q")[0].alias("q1"),
+        F.col("_q")[1].alias("median"),
+        "mean",
+        F.col("_q")[2].alias("q3"),
+        "max",
+        "n_null",
+        "n_rows",
+    )
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -138,14 +151,14 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 def box_stats(df: DataFrame, value_col: str, group_cols: list[str]) -> DataFrame:
     """Box-plot numbers per group over the non-null values.
 
-    Quartiles interpolate; the lower whisker is the smallest value at or above
+    Quartiles interpolate (bounded-memory exact search); the lower whisker is the smallest value at or above
     q1 - 1.5 IQR, the upper the largest at or below q3 + 1.5 IQR; outliers lie
     outside the whiskers. Two aggregations: quartiles per group, then, with
     the small quartile table broadcast back, whiskers and outlier counts.
     """
     v = F.col(value_col)
     rows = df.where(v.isNotNull()).select(*group_cols, v.cast("double").alias("_v"))
-    quart = rows.groupBy(*group_cols).agg(quantiles("_v").alias("_q"), F.count(F.lit(1)).alias("n_rows"))
+    quart = exact_quantiles(rows, "_v", QUARTILES, group_cols, out="_q").withColumnRenamed("_n", "n_rows")
     quart = quart.select(
         *group_cols,
         F.col("_q")[0].alias("q1"),
@@ -205,10 +218,11 @@ def kernel_density(
     stats = rows.groupBy("_g").agg(
         F.count(F.lit(1)).alias("_n"),
         F.stddev_samp("_v").alias("_sd"),
-        quantiles("_v").alias("_q"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
     )
+    quart = exact_quantiles(rows, "_v", QUARTILES, ["_g"], out="_q").drop("_n")
+    stats = stats.join(quart, stats["_g"].eqNullSafe(quart["_g"]), "inner").drop(quart["_g"])
     iqr = (F.col("_q")[2] - F.col("_q")[0]) / 1.34
     spread = F.when(iqr > 0, F.least(F.col("_sd"), iqr)).otherwise(F.col("_sd"))
     stats = stats.withColumn("_h", 0.9 * spread * F.pow(F.col("_n").cast("double"), -0.2))

@@ -15,8 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.stats import quantiles
 from meterline.operators.joins import bounded_broadcast
+from meterline.operators.quantiles import exact_quantiles
 
 HASH_BUCKET_BITS = 16
 
@@ -27,9 +27,10 @@ def seeded_hash(seed: int, purpose: str, keys: list[str]) -> Column:
 
 def quartile_breaks(df: DataFrame, value_col: str) -> list[float]:
     """Interpolated quartiles q0..q4 of a column with repeated breaks removed."""
-    row = df.agg(quantiles(value_col, (0.0, 0.25, 0.5, 0.75, 1.0)).alias("q")).first()
-    if row is None or row["q"] is None:
+    found = exact_quantiles(df, value_col, (0.0, 0.25, 0.5, 0.75, 1.0)).collect()
+    if not found:
         return []
+    row = found[0]
     breaks = []
     for q in row["q"]:
         if not breaks or q > breaks[-1]:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from meterline import config as C
 from meterline.operators import cleaning, profiling
+from meterline.functions.stats import QUARTILES
 from meterline.operators.joins import bounded_broadcast
+from meterline.operators.quantiles import exact_quantiles
 from meterline.sources import snapshots
 from meterline.sources.csv_files import read_clean_csv, write_clean_csv
 from meterline.sources.submissions import read_submissions, read_weather, table_path
@@ -285,10 +287,8 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_order_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    from meterline.functions.stats import quantiles
-
     rows = modelling_rows(spark, data_dir).where(F.col(C.TYPE_COLUMN).isNotNull())
-    medians = rows.groupBy(C.TYPE_COLUMN).agg(quantiles(C.TARGET, (0.5,))[0].alias("median_eui"))
+    medians = exact_quantiles(rows, C.TARGET, (0.5,), [C.TYPE_COLUMN]).select(C.TYPE_COLUMN, F.col("q")[0].alias("median_eui"))
     order = [F.col("median_eui").asc(), F.col(C.TYPE_COLUMN).asc()]
     return profiling.ordered_positions(medians, order).select(F.col("position").cast("int"), C.TYPE_COLUMN, "median_eui")
 
@@ -376,11 +376,11 @@ def property_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def floor_area_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    from meterline.functions.stats import quantiles
-
     rows = modelling_rows(spark, data_dir).where(F.col("property_gfa").isNotNull())
-    out = rows.agg(quantiles("property_gfa").alias("_q"), F.count(F.lit(1)).alias("n_rows"))
-    return out.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "n_rows")
+    out = exact_quantiles(rows, "property_gfa", QUARTILES, out="_q")
+    return out.select(
+        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), F.col("_n").alias("n_rows")
+    )
 
 
 def eui_density(spark: SparkSession, data_dir: str) -> DataFrame:

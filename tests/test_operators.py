@@ -296,3 +296,21 @@ def test_merge_by_key_replaces_adds_and_is_idempotent(spark):
     twice = merge_by_key(once, incoming, ["property_id", "year"], "year")
     expect = [("a", 2019, 1.0), ("a", 2020, 30.0), ("b", 2019, 2.0), ("c", 2020, 40.0)]
     assert sorted(map(tuple, once.collect())) == expect and sorted(map(tuple, twice.collect())) == expect
+
+
+def test_exact_quantiles_match_percentile_with_forced_narrowing(spark):
+    from meterline.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(0)
+    rows = []
+    for g in ["a", "b", None]:
+        values = np.concatenate([rng.lognormal(3, 2, 1500), np.full(300, 7.5), [1e12, -3.0]])
+        rows += [(g, float(v)) for v in values]
+    rows += [("c", 5.0)] * 3 + [("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0, 0.1, 0.25, 0.5, 0.75, 0.9, 1]
+    got = {r.g: r.q for r in exact_quantiles(df, "v", probs, ["g"], buckets=16, read_max=50).collect()}
+    want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", probs).alias("q")).collect()}
+    assert set(got) == {k for k, v in want.items() if v is not None}
+    for k, q in got.items():
+        assert np.allclose(q, want[k], rtol=1e-12)
