@@ -59,6 +59,7 @@ def exact_quantiles(
             raise ValueError(f"more than {MAX_GROUPS} groups")
         # target: (group key, 0-based rank) -> value
         found: dict[tuple, float] = {}
+        to_read: list[tuple] = []
         # open search: (group key, rank) -> [lo, hi, rows below lo]
         open_: dict[tuple, list] = {}
         info = {}
@@ -71,8 +72,11 @@ def exact_quantiles(
                 for rank in {int(math.floor(pos)), min(int(math.floor(pos)) + 1, n - 1)}:
                     if r["_min"] == r["_max"]:
                         found[(key, rank)] = r["_min"]
+                    elif n <= read_max:
+                        to_read.append((key, rank, r["_min"], r["_max"], 0))
                     else:
                         open_[(key, rank)] = [r["_min"], r["_max"], 0]
+        _read_windows(spark, x, groups, to_read, found)
         rounds = 0
         while open_:
             rounds += 1
@@ -117,12 +121,7 @@ def exact_quantiles(
                             next_open[(key, rank)] = [mn, mx, seen]
                         break
                     seen += c
-            for key, rank, mn, mx, seen in to_read:
-                cond = [F.col("_x") >= F.lit(mn), F.col("_x") <= F.lit(mx)] + [
-                    F.col(g).eqNullSafe(F.lit(v)) for g, v in zip(groups, key)
-                ]
-                values = sorted(r[0] for r in x.where(_and(cond)).select("_x").collect())
-                found[(key, rank)] = values[rank - seen]
+            _read_windows(spark, x, groups, to_read, found)
             open_ = next_open
         rows = []
         for key, n in info.items():
@@ -143,8 +142,26 @@ def exact_quantiles(
         x.unpersist()
 
 
-def _and(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+def _read_windows(spark, x: DataFrame, groups: list[str], windows: list[tuple], found: dict) -> None:
+    """Read the values of small windows (each at most ``READ_MAX`` rows) in one
+    job and resolve their ranks: (key, rank, lo, hi, rows below lo)."""
+    if not windows:
+        return
+    distinct = {}
+    for key, rank, lo, hi, seen in windows:
+        distinct.setdefault((key, lo, hi), len(distinct))
+    rows = [tuple(key) + (wid, lo, hi) for (key, lo, hi), wid in distinct.items()]
+    schema = T.StructType(
+        [T.StructField(f"_g{i}", x.schema[g].dataType) for i, g in enumerate(groups)]
+        + [T.StructField("_w", T.IntegerType()), T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())]
+    )
+    table = F.broadcast(spark.createDataFrame(rows, schema))
+    cond = [F.col("_x") >= F.col("_lo"), F.col("_x") <= F.col("_hi")] + _group_filter(
+        groups, [f"_g{i}" for i in range(len(groups))]
+    )
+    values = defaultdict(list)
+    for r in x.join(table, cond, "inner").select("_w", "_x").collect():
+        values[r["_w"]].append(r["_x"])
+    for key, rank, lo, hi, seen in windows:
+        ordered = sorted(values[distinct[(key, lo, hi)]])
+        found[(key, rank)] = ordered[rank - seen]
