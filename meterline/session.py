@@ -30,11 +30,16 @@ def build_session(app_name: str = "meterline", master: str | None = None) -> Spa
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, if the session names one."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The cluster's shared checkpoint folder, if the session names one.
+
+    The configured ``spark.checkpoint.dir`` comes first: Spark checkpoints go
+    to a per-application folder inside it, while tables and models written
+    there stay findable by later applications.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def work_root(spark: SparkSession) -> str:
