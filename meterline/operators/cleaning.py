@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from meterline import config as C
 from meterline.functions import text
 from meterline.operators.joins import bounded_broadcast
-from meterline.session import checkpoint_dir
 
 # Largest label table that is shipped to every task instead of shuffled.
 MAX_BROADCAST_LABELS = 200_000
@@ -150,7 +149,7 @@ def stage(df: DataFrame) -> DataFrame:
     executor never forces the upstream shuffle to run again; without one they
     are kept in memory and on disk, recomputable from lineage.
     """
-    if checkpoint_dir(df.sparkSession):
+    if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
