@@ -305,7 +305,7 @@ def _cart_cv(spark: SparkSession, data_dir: str, k: int, cp_grid, seed: int):
         per_cp = joined.groupBy("cp").agg(F.sqrt(F.avg((F.col("_pred") - F.col("label")) ** 2)).alias("rmse")).collect()
         return {r["cp"]: r["rmse"] for r in per_cp}
 
-    with ThreadPoolExecutor(fit_pool_size(spark)) as pool:
+    with ThreadPoolExecutor(fit_pool_size(spark, 256)) as pool:
         results = list(pool.map(one_fold, range(k)))
     vec.unpersist()
     table = []
@@ -430,7 +430,7 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
         model = trees.forest(C.MTRY_TREES, m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(vec.where(F.col("fold") != f))
         return m, f, _rmse_of(model.transform(vec.where(F.col("fold") == f)))
 
-    with ThreadPoolExecutor(fit_pool_size(spark)) as pool:
+    with ThreadPoolExecutor(fit_pool_size(spark, 384)) as pool:
         results = list(pool.map(mtry_fold, [(m, f) for m in grid for f in range(k)]))
     cv = {m: sum(r for mm, _, r in results if mm == m) / k for m in grid}
     best_m = min(grid, key=lambda m: (cv[m], m))
