@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline import config as C
 from meterline.functions import text
-from meterline.operators.joins import bounded_broadcast
+from meterline.operators.joins import bounded_broadcast, collect_bounded
 
 # Largest label table that is shipped to every task instead of shuffled.
 MAX_BROADCAST_LABELS = 200_000
@@ -98,12 +98,43 @@ def relabel_types(df: DataFrame, labels: DataFrame, type_col: str = C.TYPE_COLUM
     return joined.withColumn(type_col, F.col("final_label")).drop("raw_label", "final_label")
 
 
-def parse_clean_fields(df: DataFrame, fields=C.CLEAN_FIELDS) -> DataFrame:
-    """Project raw text fields to the clean names and types."""
+# Largest set of distinct place texts that is title-cased once and broadcast.
+MAX_BROADCAST_PLACES = 200_000
+
+
+def title_case_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace text columns by their title case.
+
+    Place names repeat across many rows, so the distinct texts are title-cased
+    once and joined back through a size-checked broadcast; above the bound
+    the expression runs on every row instead.
+    """
+    values = df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("_raw")).where(
+        F.col("_raw").isNotNull()
+    ).distinct()
+    titled = values.select("_raw", text.title_case("_raw").alias("_title"))
+    rows = collect_bounded(titled, MAX_BROADCAST_PLACES)
+    if rows is None:
+        return df.withColumns({c: text.title_case(c) for c in columns})
+    lookup = F.broadcast(df.sparkSession.createDataFrame(rows, titled.schema))
+    out = df
+    for c in columns:
+        m = lookup.withColumnRenamed("_raw", f"_raw_{c}").withColumnRenamed("_title", f"_title_{c}")
+        out = out.join(m, out[c] == m[f"_raw_{c}"], "left").withColumn(c, F.col(f"_title_{c}")).drop(
+            f"_raw_{c}", f"_title_{c}"
+        )
+    return out
+
+
+def parse_clean_fields(df: DataFrame, fields=C.CLEAN_FIELDS, titled: bool = False) -> DataFrame:
+    """Project raw text fields to the clean names and types (``titled``: the
+    title-case fields are already title-cased)."""
     cols = []
     for name, raw, kind in fields:
         c = F.col(raw)
-        if kind == "year":
+        if kind == "title" and titled:
+            pass
+        elif kind == "year":
             c = text.year_prefix(c)
         elif kind == "int":
             c = text.parse_int(c)
@@ -180,7 +211,9 @@ class CleanRun:
     def before_cutoff(self) -> DataFrame:
         """The clean panel with every rule applied except the EUI cutoff."""
         relabelled = relabel_types(self.fuel_kept(), self.labels())
-        return attach_weather(parse_clean_fields(relabelled), self.weather).select(*C.CLEAN_COLUMNS)
+        places = [raw for _, raw, kind in C.CLEAN_FIELDS if kind == "title"]
+        titled = title_case_columns(relabelled, places)
+        return attach_weather(parse_clean_fields(titled, titled=True), self.weather).select(*C.CLEAN_COLUMNS)
 
     def clean(self) -> DataFrame:
         return self.before_cutoff().where(below_cutoff())

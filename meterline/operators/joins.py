@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def collect_bounded(df: DataFrame, max_rows: int):
+    """The rows of ``df`` if it has at most ``max_rows`` of them, else None."""
+    rows = df.limit(max_rows + 1).collect()
+    return None if len(rows) > max_rows else rows
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     """Return ``small`` marked for broadcast only if it has at most ``max_rows`` rows.
 
@@ -15,8 +21,8 @@ def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     as it is and joins by shuffle, where adaptive execution can still split
     skewed keys.
     """
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    rows = collect_bounded(small, max_rows)
+    if rows is None:
         return small
     local = small.sparkSession.createDataFrame(rows, schema=small.schema)
     return F.broadcast(local)
