@@ -607,12 +607,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation RMSE (2 decimals) and row count per type, largest group first."""
+    """Validation RMSE (2 decimals, halves to even; null predictions skipped)
+    and row count (all rows) per type, largest group first."""
     val = validation_predictions(spark, data_dir)
     err = F.col("predicted") - F.col("actual")
-    return val.groupBy(C.TYPE_COLUMN).agg(
+    grouped = val.groupBy(C.TYPE_COLUMN).agg(
         F.bround(F.sqrt(F.avg(err * err)), 2).alias("RMSE"), F.count(F.lit(1)).alias("Count")
-    ).withColumnRenamed(C.TYPE_COLUMN, "Property Type")
+    )
+    order = [F.col("Count").desc(), F.col(C.TYPE_COLUMN).asc_nulls_last()]
+    return grouped.withColumn("_pos", F.row_number().over(Window.orderBy(*order))).orderBy("_pos").select(
+        F.col(C.TYPE_COLUMN).alias("Property Type"), "RMSE", "Count"
+    )
 
 
 def tuning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
