@@ -9,9 +9,7 @@ and sink folders resumes it instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterline import config as C
 from meterline.plans import panel
 from meterline.session import new_run_id, work_root
 from meterline.sources import snapshots
