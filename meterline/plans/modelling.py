@@ -55,7 +55,7 @@ def model_data(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> ModelD
     key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), seed)
     found = _MODEL_DATA.get(key)
     if found is None:
-        clean = panel.clean_panel(spark, data_dir)
+        clean = panel.published_clean_table(spark, data_dir)
         rows = clean.where(F.col("year").isin(*C.MODEL_YEARS)).select(*MODEL_COLUMNS)
         split = splitting.stratified_split(rows, C.TARGET, KEYS, C.TEST_FRACTION, seed)
         split = stage(split)
@@ -70,6 +70,22 @@ def with_features(df: DataFrame, design: design_ops.Design) -> DataFrame:
     return df.withColumn("features", design.features_vector()).withColumn("label", F.col(C.TARGET).cast("double"))
 
 
+FIT_ROWS_PER_PARTITION = 50_000
+
+
+def fit_frame(df: DataFrame) -> DataFrame:
+    """Rows for a seeded tree fit in a layout set by the data alone.
+
+    Spark's bootstrap and feature sampling are seeded per partition, so the
+    rows are hash-partitioned by key into a count fixed by the row count and
+    sorted inside each partition; the same input then grows the same trees
+    on any cluster.
+    """
+    n = df.count()
+    parts = max(1, min(4096, -(-n // FIT_ROWS_PER_PARTITION)))
+    return df.repartition(parts, *KEYS).sortWithinPartitions(*KEYS)
+
+
 def artifact_dir(spark: SparkSession, data_dir: str, name: str, *params) -> str:
     return panel.output_dir(spark, data_dir, f"{name}_{fingerprint(*params)}")
 
@@ -285,7 +301,7 @@ def cart_cv(spark: SparkSession, data_dir: str, k: int = C.CV_FOLDS, cp_grid=C.C
 def _cart_cv(spark: SparkSession, data_dir: str, k: int, cp_grid, seed: int):
     md = model_data(spark, data_dir)
     folds = splitting.assign_folds(md.train.drop("stratum", "split"), C.TARGET, KEYS, k, seed)
-    vec = stage(with_features(folds, md.design).where(F.col("features").isNotNull()))
+    vec = stage(fit_frame(with_features(folds, md.design).where(F.col("features").isNotNull())))
     base = artifact_dir(spark, data_dir, "cart_cv", k, cp_grid, seed)
     run = f"{base}/v={new_run_id()}"
 
@@ -340,7 +356,7 @@ def final_cart(spark: SparkSession, data_dir: str, cp: float | None = None, seed
     if key in _CARTS:
         return _CARTS[key]
     md = model_data(spark, data_dir, seed)
-    train = with_features(md.train, md.design).where(F.col("features").isNotNull())
+    train = fit_frame(with_features(md.train, md.design).where(F.col("features").isNotNull()))
     model = trees.deep_tree(C.CART_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(train)
     path = f"{artifact_dir(spark, data_dir, 'cart_final', cp, seed)}/v={new_run_id()}"
     model.write().save(f"{path}/tree")
@@ -420,7 +436,7 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
     run = f"{base}/v={new_run_id()}"
     sample = training_sample_rows(spark, data_dir, C.SAMPLE_ROWS, seed)
     folds = splitting.assign_folds(sample, C.TARGET, KEYS, C.FOREST_CV_FOLDS, seed)
-    vec = stage(with_features(folds, md.design).where(F.col("features").isNotNull()))
+    vec = stage(fit_frame(with_features(folds, md.design).where(F.col("features").isNotNull())))
     n_design = len(md.design.names)
     grid = sorted({min(m, n_design) for m in C.MTRY_GRID})
     k = C.FOREST_CV_FOLDS
@@ -456,7 +472,7 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
     tree_table = [(s, best_m, tcv[s], s == best_t) for s in sizes]
     vec.unpersist()
 
-    train = with_features(md.train, md.design).where(F.col("features").isNotNull())
+    train = stage(fit_frame(with_features(md.train, md.design).where(F.col("features").isNotNull())))
     final = trees.forest(best_t, best_m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(train)
     model_path = f"{run}/final_forest"
     final.write().save(model_path)
@@ -602,7 +618,10 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     out = panel.output_dir(spark, data_dir, "model_reports")
     snapshots.write_snapshot(board, f"{out}/leaderboard")
     snapshots.write_snapshot(residuals_long(spark, data_dir), f"{out}/residuals")
-    snapshots.write_snapshot(rmse_by_type(spark, data_dir), f"{out}/error_by_type")
+    snapshots.write_snapshot(rmse_by_type(spark, data_dir).withColumnsRenamed(
+        {"Property Type": "property_type"}), f"{out}/error_by_type")
+    snapshots.write_snapshot(tuning_curve(spark, data_dir), f"{out}/tuning")
+    snapshots.write_snapshot(forest_importance(spark, data_dir), f"{out}/importance")
     return board
 
 
@@ -718,7 +737,7 @@ def fuel_split_models(spark: SparkSession, data_dir: str) -> DataFrame:
         frame = rows.where(F.col(target).isNotNull()).withColumn("features", md.design.features_vector()).withColumn(
             "label", F.col(target).cast("double")
         ).where(F.col("features").isNotNull())
-        train, test = frame.where(F.col("split") == "train"), frame.where(F.col("split") == "test")
+        train, test = fit_frame(frame.where(F.col("split") == "train")), frame.where(F.col("split") == "test")
         if target == "site_eui":
             model = final_forest(spark, data_dir)
         else:

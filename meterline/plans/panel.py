@@ -76,6 +76,16 @@ def clean_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_table(spark, path)
 
 
+def published_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published clean panel of this input: its newest snapshot, written
+    first if there is none yet. Modelling reads this table, not raw data."""
+    table_dir = output_dir(spark, data_dir, "clean_panel")
+    path = snapshots.latest_snapshot(spark, table_dir)
+    if path is None:
+        path = snapshots.write_snapshot(clean_panel(spark, data_dir), table_dir, partition_by=("year",))
+    return read_clean_table(spark, path)
+
+
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.option("basePath", path).parquet(path)
     return df.withColumn("year", F.col("year").cast("int")).select(*C.CLEAN_COLUMNS)
