@@ -37,7 +37,9 @@ def parse_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Also writes the parsed rows and the quarantine list as staged snapshots.
     """
     pages = read_landed_pages(spark, table_path(data_dir, "landed_pages"))
-    recs, quarantined = landed.parse_pages(pages)
+    # Parse each body once: both outputs read the staged, ranked fetches.
+    ranked = cleaning.stage(landed.rank_fetches(landed.with_fetch_status(pages)))
+    recs, quarantined = landed.records(ranked), landed.quarantine(ranked)
     base = f"{snapshots_root(spark, data_dir)}"
     path = snapshots.write_snapshot(recs, f"{base}/landed_records")
     snapshots.write_snapshot(quarantined, f"{base}/landed_quarantine")
