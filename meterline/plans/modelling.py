@@ -400,7 +400,7 @@ class ForestSearch:
     ntree: int
     n_train: int
     test_rmse: float
-    model_path: str
+    forest: trees.ForestChunks
 
 
 _SEARCHES: dict[tuple, ForestSearch] = {}
@@ -417,7 +417,7 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
     Tuning forests run concurrently, one Spark job set per fit. A finished
     search is found again by its input and parameters and not repeated.
     """
-    params = (C.SAMPLE_ROWS, C.FOREST_CV_FOLDS, C.MTRY_GRID, C.MTRY_TREES, C.NTREE_GRID, C.FOREST_MIN_LEAF, seed)
+    params = (C.SAMPLE_ROWS, C.FOREST_CV_FOLDS, C.MTRY_GRID, C.MTRY_TREES, C.NTREE_GRID, C.FOREST_MIN_LEAF, seed, "chunked")
     key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), params)
     if key in _SEARCHES:
         return _SEARCHES[key]
@@ -428,7 +428,8 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
         found = ForestSearch(
             [tuple(r) for r in json.loads(meta["mtry_table"])],
             [tuple(r) for r in json.loads(meta["tree_table"])],
-            meta["mtry"], meta["ntree"], meta["n_train"], meta["test_rmse"], meta["model_path"],
+            meta["mtry"], meta["ntree"], meta["n_train"], meta["test_rmse"],
+            trees.ForestChunks(json.loads(meta["chunk_paths"]), json.loads(meta["chunk_sizes"])),
         )
         _SEARCHES[key] = found
         return found
@@ -441,12 +442,21 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
     grid = sorted({min(m, n_design) for m in C.MTRY_GRID})
     k = C.FOREST_CV_FOLDS
 
+    n_fit = vec.count()
+    pool_size = fit_pool_size(spark, 384)
+
     def mtry_fold(task):
         m, f = task
-        model = trees.forest(C.MTRY_TREES, m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(vec.where(F.col("fold") != f))
-        return m, f, _rmse_of(model.transform(vec.where(F.col("fold") == f)))
+        train_f, valid_f = vec.where(F.col("fold") != f), vec.where(F.col("fold") == f)
+        if trees.trees_per_chunk(n_fit, C.FOREST_MIN_LEAF, C.MTRY_TREES, pool_size) >= C.MTRY_TREES:
+            model = trees.forest(C.MTRY_TREES, m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(train_f)
+            return m, f, _rmse_of(model.transform(valid_f))
+        chunks = trees.fit_forest_chunks(
+            train_f, f"{run}/mtry={m}/fold={f}", C.MTRY_TREES, m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed, pool_size
+        )
+        return m, f, _rmse_of(trees.predict_chunks(chunks, valid_f, "prediction"))
 
-    with ThreadPoolExecutor(fit_pool_size(spark, 384)) as pool:
+    with ThreadPoolExecutor(pool_size) as pool:
         results = list(pool.map(mtry_fold, [(m, f) for m in grid for f in range(k)]))
     cv = {m: sum(r for mm, _, r in results if mm == m) / k for m in grid}
     best_m = min(grid, key=lambda m: (cv[m], m))
@@ -454,18 +464,19 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
 
     sizes = sorted(C.NTREE_GRID)
 
+    tree_pool = min(k, fit_pool_size(spark, 1024))
+
     def tree_fold(f: int):
-        model = trees.forest(max(sizes), best_m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed).setLeafCol("leaf")
-        fitted = model.fit(vec.where(F.col("fold") != f))
-        path = f"{run}/tree_fold={f}"
-        fitted.write().save(path)
-        table = trees.forest_leaf_table(spark, path)
-        scored = fitted.transform(vec.where(F.col("fold") == f))
-        preds = trees.prefix_forest_predictions(scored, table, KEYS + ["label"], sizes)
+        chunks = trees.fit_forest_chunks(
+            vec.where(F.col("fold") != f), f"{run}/tree_fold={f}", max(sizes), best_m, C.FOREST_MIN_LEAF,
+            C.CART_MAX_DEPTH, seed, tree_pool,
+        )
+        scores = trees.chunk_leaf_scores(spark, chunks, vec.where(F.col("fold") == f), KEYS + ["label"])
+        preds = trees.prefix_predictions(scores, KEYS + ["label"], sizes)
         row = preds.agg(*[F.sqrt(F.avg((F.col(f"pred_{s}") - F.col("label")) ** 2)).alias(str(s)) for s in sizes]).first()
         return {s: row[str(s)] for s in sizes}
 
-    with ThreadPoolExecutor(min(k, fit_pool_size(spark, 3072))) as pool:
+    with ThreadPoolExecutor(tree_pool) as pool:
         per_fold = list(pool.map(tree_fold, range(k)))
     tcv = {s: sum(p[s] for p in per_fold) / k for s in sizes}
     best_t = min(sizes, key=lambda s: (tcv[s], s))
@@ -473,11 +484,11 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
     vec.unpersist()
 
     train = stage(fit_frame(with_features(md.train, md.design).where(F.col("features").isNotNull())))
-    final = trees.forest(best_t, best_m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(train)
-    model_path = f"{run}/final_forest"
-    final.write().save(model_path)
+    final = trees.fit_forest_chunks(
+        train, f"{run}/final_forest", best_t, best_m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed
+    )
     test = with_features(md.test, md.design).where(F.col("features").isNotNull())
-    test_rmse = _rmse_of(final.transform(test))
+    test_rmse = _rmse_of(trees.predict_chunks(final, test, "prediction"))
     n_train = md.train.count()
     meta = {
         "mtry_table": json.dumps(mtry_table),
@@ -486,10 +497,11 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
         "ntree": best_t,
         "n_train": n_train,
         "test_rmse": test_rmse,
-        "model_path": model_path,
+        "chunk_paths": json.dumps(final.paths),
+        "chunk_sizes": json.dumps(final.sizes),
     }
     spark.createDataFrame([meta]).coalesce(1).write.mode("append").json(run)
-    found = ForestSearch(mtry_table, tree_table, best_m, best_t, n_train, test_rmse, model_path)
+    found = ForestSearch(mtry_table, tree_table, best_m, best_t, n_train, test_rmse, final)
     _SEARCHES[key] = found
     return found
 
@@ -509,14 +521,15 @@ def staged_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(s.mtry, s.ntree, s.n_train, s.test_rmse)], "mtry int, ntree int, n_train bigint, test_rmse double")
 
 
-def final_forest(spark: SparkSession, data_dir: str):
-    return trees.load_forest(staged_search(spark, data_dir).model_path)
+def final_forest(spark: SparkSession, data_dir: str) -> trees.ForestChunks:
+    """The saved final forest of the staged search (chunks of saved trees)."""
+    return staged_search(spark, data_dir).forest
 
 
-def forest_predict(model, df: DataFrame, design: design_ops.Design, out: str) -> DataFrame:
+def forest_predict(chunks: trees.ForestChunks, df: DataFrame, design: design_ops.Design, out: str) -> DataFrame:
     """Forest prediction per row; rows with a null predictor or unseen type get null."""
     vec = with_features(df, design)
-    ok = model.transform(vec.where(F.col("features").isNotNull())).withColumnRenamed("prediction", out)
+    ok = trees.predict_chunks(chunks, vec.where(F.col("features").isNotNull()), out)
     missing = vec.where(F.col("features").isNull()).withColumn(out, F.lit(None).cast("double"))
     cols = [c for c in df.columns] + [out]
     return ok.select(*cols).unionByName(missing.select(*cols))
@@ -524,7 +537,7 @@ def forest_predict(model, df: DataFrame, design: design_ops.Design, out: str) ->
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     md = model_data(spark, data_dir)
-    imp = final_forest(spark, data_dir).featureImportances.toArray().tolist()
+    imp = final_forest(spark, data_dir).feature_importances().tolist()
     lo, hi = min(imp), max(imp)
     scaled = [0.0 if hi == lo else 100.0 * (v - lo) / (hi - lo) for v in imp]
     return spark.createDataFrame(list(zip(md.design.names, scaled)), "feature string, overall double")
@@ -685,7 +698,7 @@ def score_landed_year(spark: SparkSession, data_dir: str) -> DataFrame:
     from meterline.plans import landed
 
     md = model_data(spark, data_dir)
-    model = trees.load_forest(staged_search(spark, data_dir).model_path)
+    model = staged_search(spark, data_dir).forest
     from meterline.sources.submissions import read_weather, table_path
 
     weather = read_weather(spark, table_path(data_dir, "weather_station_years"))
@@ -741,15 +754,18 @@ def fuel_split_models(spark: SparkSession, data_dir: str) -> DataFrame:
         if target == "site_eui":
             model = final_forest(spark, data_dir)
         else:
-            model = trees.forest(s.ntree, s.mtry, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, C.SEED).fit(train)
+            out_dir = f"{artifact_dir(spark, data_dir, 'fuel_forest', target, s.ntree, s.mtry)}/v={new_run_id()}"
+            model = trees.fit_forest_chunks(
+                train, out_dir, s.ntree, s.mtry, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, C.SEED, concurrent=2
+            )
         mean = train.agg(F.avg("label")).first()[0]
-        row = model.transform(test).agg(
+        row = trees.predict_chunks(model, test, "prediction").agg(
             F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse"),
             F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("naive"),
             F.count(F.lit(1)).alias("n"),
         ).first()
         return target, row["rmse"], row["naive"], row["n"]
 
-    with ThreadPoolExecutor(min(3, fit_pool_size(spark, 3072))) as pool:
+    with ThreadPoolExecutor(min(2, fit_pool_size(spark, 1024))) as pool:
         results = list(pool.map(one_target, ["site_eui", "gas_intensity", "electricity_intensity"]))
     return spark.createDataFrame(results, "target string, test_rmse double, naive_rmse double, n_test bigint")

@@ -69,3 +69,24 @@ def test_forest_beats_mean_on_planted_signal(spark, planted):
     assert row.rf < 0.6 * row.naive
     imp = model.featureImportances.toArray()
     assert int(np.argmax(imp)) == 0
+
+
+def test_chunked_forest_matches_its_trees(spark, planted, monkeypatch):
+    monkeypatch.setattr(trees, "NODE_BYTES", 1 << 19)  # force small chunks
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/forest"
+    rows = planted.count()
+    per = trees.trees_per_chunk(rows, 5, 12)
+    chunks = trees.fit_forest_chunks(planted, out, 12, 2, 5, 10, 3, rows=rows)
+    assert sum(chunks.sizes) == 12 and len(chunks.sizes) > 1 and max(chunks.sizes) == per
+    got = trees.predict_chunks(chunks, planted, "p").select("id", "p").toPandas().set_index("id").sort_index()["p"]
+    per_chunk = [
+        (m.transform(planted).select("id", "prediction").toPandas().set_index("id").sort_index()["prediction"], size)
+        for m, size in chunks.models()
+    ]
+    expect = sum(p * size for p, size in per_chunk) / 12
+    assert np.allclose(got, expect)
+    scores = trees.chunk_leaf_scores(spark, chunks, planted, ["id"])
+    prefix = trees.prefix_predictions(scores, ["id"], [12]).toPandas().set_index("id").sort_index()["pred_12"]
+    assert np.allclose(prefix, expect)
+    imp = chunks.feature_importances()
+    assert imp.sum() == pytest.approx(1.0) and int(np.argmax(imp)) == 0
