@@ -157,3 +157,27 @@ def test_clean_upsert_stream_ends_as_batch(spark, pages):
     expect = {("z", 2019): 2.0}
     expect.update({(r.property_id, r.year): r.site_eui for r in batch.collect()})
     assert got == expect
+
+
+def test_csv_hand_over_round_trip(spark):
+    from meterline.sources.csv_files import CLEAN_SCHEMA, read_clean_csv, write_clean_csv
+
+    # Made-up names with separators, quotes, line breaks, spaces and non-ASCII text.
+    names = ['a, b', 'say "hi"', "two\nlines", "  padded  ", "東海 Lofts", "x" * 5000, None, ""]
+    rows = []
+    for i, name in enumerate(names):
+        row = {f.name: None for f in CLEAN_SCHEMA.fields}
+        row.update(property_id=str(i), year=2016 + i % 4, property_name=name, site_eui=1.5 * i, leed_project=i % 2)
+        rows.append(tuple(row[f.name] for f in CLEAN_SCHEMA.fields))
+    df = spark.createDataFrame(rows, CLEAN_SCHEMA)
+    path = write_clean_csv(df, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv")
+    back = read_clean_csv(spark, path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_landed_merge_is_idempotent(spark, sf_small):
+    from meterline.plans.landed import upsert_clean_panel
+
+    first = sorted(map(tuple, upsert_clean_panel(spark, sf_small).collect()), key=str)
+    second = sorted(map(tuple, upsert_clean_panel(spark, sf_small).collect()), key=str)
+    assert first == second and len({(r[0], r[1]) for r in first}) == len(first)
