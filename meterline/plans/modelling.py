@@ -424,7 +424,8 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
     base = artifact_dir(spark, data_dir, "forest_search", *params)
     done = snapshots.latest_snapshot(spark, base)
     if done is not None:
-        meta = spark.read.json(done).first().asDict()
+        # Only the run's own metadata files: its sub-folders hold the saved models.
+        meta = spark.read.json(f"{done}/part-*").first().asDict()
         found = ForestSearch(
             [tuple(r) for r in json.loads(meta["mtry_table"])],
             [tuple(r) for r in json.loads(meta["tree_table"])],
