@@ -181,3 +181,28 @@ def test_landed_merge_is_idempotent(spark, sf_small):
     first = sorted(map(tuple, upsert_clean_panel(spark, sf_small).collect()), key=str)
     second = sorted(map(tuple, upsert_clean_panel(spark, sf_small).collect()), key=str)
     assert first == second and len({(r[0], r[1]) for r in first}) == len(first)
+
+
+def test_clean_upsert_stream_resumes_after_stop(spark, pages):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cols = {c: None for c in C.CLEAN_COLUMNS}
+    base = spark.createDataFrame(
+        [tuple({**cols, "property_id": "z", "year": 2019, "site_eui": 2.0}[c] for c in C.CLEAN_COLUMNS)],
+        "property_id string, year int, property_name string, bin_number string, borough string, city string, "
+        "postcode string, primary_property_type string, year_built int, number_of_buildings int, "
+        "energy_star_score double, site_eui double, site_energy_use double, natural_gas_use double, "
+        "electricity_use double, total_ghg_emissions double, property_gfa double, parking_gfa double, "
+        "leed_project int, CDD double, HDD double, MeanMaxTemp double, MeanMinTemp double",
+    )
+    snapshots.write_snapshot(base, f"{root}/base", partition_by=("year",))
+    rows, w = pages_rows(), weather(spark)
+    args = (f"{root}/src/*", f"{root}/sink", f"{root}/chk", f"{root}/base", f"{root}/panel", w)
+    write_files(spark, rows[:5], LANDED_PAGE_SCHEMA, f"{root}/src", 5)
+    ingest.start_clean_upsert(spark, *args, max_files=1).awaitTermination()
+    write_files(spark, rows[5:], LANDED_PAGE_SCHEMA, f"{root}/src/more", 2)
+    ingest.start_clean_upsert(spark, *args, max_files=1).awaitTermination()
+    final = spark.read.parquet(snapshots.latest_snapshot(spark, f"{root}/panel"))
+    got = {(r.property_id, int(r.year)): r.site_eui for r in final.collect()}
+    expect = {("z", 2019): 2.0}
+    expect.update({(r.property_id, r.year): r.site_eui for r in clean_landed_rows(landed.parse_pages(pages)[0], w).collect()})
+    assert got == expect
