@@ -103,9 +103,9 @@ def landed_quarantine(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def write_count_batch(batch: DataFrame, sink_dir: str, epoch_id: int) -> None:
     """Append partial counts per (dataset_year, fetch_day, property_id) of one batch."""
-    partial = batch.groupBy(
-        "dataset_year", F.to_date("fetched_at").alias("fetch_day"), "property_id"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    # UTC calendar day from epoch seconds, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    partial = batch.groupBy("dataset_year", day.alias("fetch_day"), "property_id").agg(F.count(F.lit(1)).alias("n"))
     partial.withColumn("epoch", F.lit(int(epoch_id))).withColumn("attempt", F.lit(uuid.uuid4().hex)).write.mode(
         "append"
     ).parquet(f"{sink_dir}/partials")
