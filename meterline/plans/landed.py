@@ -89,8 +89,9 @@ def upsert_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir = panel.output_dir(spark, data_dir, "panel_with_landed")
     current_path = snapshots.latest_snapshot(spark, table_dir)
     if current_path is None:
-        current_path = snapshots.write_snapshot(panel.clean_panel(spark, data_dir), table_dir, partition_by=("year",))
-    current = panel.read_clean_table(spark, current_path)
+        current = panel.clean_panel(spark, data_dir)
+    else:
+        current = panel.read_clean_table(spark, current_path)
     weather = read_weather(spark, table_path(data_dir, "weather_station_years"))
     incoming = clean_landed_rows(landed_records(spark, data_dir), weather).select(*C.CLEAN_COLUMNS)
     incoming = cleaning.stage(incoming)

@@ -34,7 +34,8 @@ def input_signature(spark: SparkSession, path: str) -> tuple:
 
 
 def data_key(spark: SparkSession, data_dir: str, *names: str) -> str:
-    return fingerprint(*[input_signature(spark, table_path(data_dir, n)) for n in names])
+    """Key of an input and the rules applied to it, naming saved results."""
+    return fingerprint(C.RULES_VERSION, *[input_signature(spark, table_path(data_dir, n)) for n in names])
 
 
 def clean_run(spark: SparkSession, data_dir: str) -> cleaning.CleanRun:
