@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from meterline.llm.common import SPACES, read_table, spread
+from meterline.llm.common import SPACES, checkpointed, read_table, spread
 
 # Copies of one text are sorted in up to this many places, so that a text held
 # by a large share of all rows is not one task's work.
@@ -46,8 +46,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     one of them is kept; a null id stands for its text only if no row with an id
     has it. No rows give no rows. Other columns are ignored.
     """
-    copies = _sorted_copies(docs.select(id_col, text_col), id_col, text_col).select(
-        "id", "digest", "place", "rank", "first_id"
+    # The texts are sorted once; only ids and digests go on from here.
+    copies = checkpointed(
+        _sorted_copies(docs.select(id_col, text_col), id_col, text_col).select("id", "digest", "place", "rank", "first_id")
     )
     # One row per text and place: at most PLACES rows per text meet here.
     text = Window.partitionBy("digest")

@@ -53,15 +53,14 @@ def _nibbles(value: Column, key: str, attempt: Column) -> Column:
     return F.transform(F.split(stream, ""), lambda c: F.conv(c, 16, 10).cast("int"))
 
 
-def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
-    """A made-up value of the same kind and format, fixed by the key.
+def surrogate(value: Column, kind: Column, stream: Column) -> Column:
+    """A made-up value of the same kind and format, fixed by its keyed stream.
 
     Digits become digits and letters letters of the same case; separators stay.
     Emails move to a reserved domain, addresses to a reserved network, cards keep
     a valid check digit, telephone numbers their country code, and names the form
     of address with its gender, the script and the number of parts.
     """
-    stream = _nibbles(value, key, attempt)
     number = lambda i, below: F.pmod(F.element_at(stream, i) * 16 + F.element_at(stream, i + 1), F.lit(below))
 
     def like(text: Column, digits_only: bool = False) -> Column:
@@ -106,7 +105,8 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     """
     drawn = values.withColumn("attempt", F.lit(0))
     while True:
-        drawn = checkpointed(drawn.withColumn("surrogate", surrogate(F.col("value"), F.col("kind"), key, F.col("attempt"))))
+        streams = drawn.withColumn("stream", _nibbles(F.col("value"), key, F.col("attempt")))
+        drawn = checkpointed(streams.withColumn("surrogate", surrogate(F.col("value"), F.col("kind"), F.col("stream"))).drop("stream"))
         meeting = Window.partitionBy("surrogate").orderBy("attempt", "value")
         real = values.select(F.col("value").alias("surrogate")).withColumn("real", F.lit(True))
         checked = drawn.withColumn("n", F.row_number().over(meeting)).join(real, "surrogate", "left")
