@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from meterline.llm.common import checkpointed, read_table, staged
+from meterline.llm.common import checkpointed, read_table
 from meterline.llm.components import connected_components
 
 SHINGLE_CHARS = 5
@@ -70,29 +70,40 @@ def band_keys(lines: list[str]) -> np.ndarray:
 
 
 def _bands(lines: DataFrame) -> DataFrame:
+    """Distinct (key, line) rows over all lines with their texts.
+
+    Copies of a line within an Arrow batch are dropped before the shuffle.
+    """
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
-                keys = band_keys(part.column(1).to_pylist())
-                ids = np.repeat(part.column(0).to_numpy(), BANDS)
-                yield pa.record_batch([pa.array(keys.reshape(-1).view(np.int64)), pa.array(ids)], names=["key", "line"])
+            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            texts = batch.column(1).take(pa.array(first))
+            for at in range(0, len(ids), 2000):
+                keys = band_keys(texts.slice(at, 2000).to_pylist())
+                yield pa.record_batch(
+                    [pa.array(keys.reshape(-1).view(np.int64)), pa.array(np.repeat(ids[at:at + 2000], BANDS))], names=["key", "line"]
+                )
 
-    return lines.select("line", "norm").mapInArrow(sign, "key long, line long")
+    return lines.select("line", "norm").mapInArrow(sign, "key long, line long").repartition("key").distinct()
 
 
 def _meetings(bands: DataFrame) -> DataFrame:
     """(cell, line) rows such that lines with a common key meet in some cell.
 
-    Keys of one line are dropped. A key with very many lines is cut into tiles,
-    and every two tiles share a cell, so that no task gets them all.
+    Keys of one line are dropped, and of keys with the same lines all but one. A
+    key with very many lines is cut into tiles, and every two tiles share a
+    cell, so that no task compares them all.
     """
-    shared = bands.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    key = Window.partitionBy("key")
+    members = F.sum(F.xxhash64("line").cast("decimal(20,0)")).over(key)
+    shared = checkpointed(bands.select("key", "line", F.count("*").over(key).alias("n"), members.alias("members")).where("n > 1"))
+    once = shared.groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     tile = F.pmod(F.xxhash64("line"), tiles).cast("int")
     others = F.when(tiles > 1, F.array_remove(F.sequence(F.lit(0), tiles - 1), tile)).otherwise(F.array(F.lit(0)))
-    placed = shared.select("key", "line", tile.alias("tile"), F.explode(others).alias("other"))
-    return placed.select(F.struct("key", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")).alias("cell"), "line")
+    placed = shared.join(once, "key").select("key", "line", tile.alias("tile"), F.explode(others).alias("other"))
+    return placed.select(F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"), "line")
 
 
 def linked_in_cell(lines: list[int], texts: list[str]) -> list[tuple[int, int]]:
@@ -140,66 +151,63 @@ def _links(meetings: DataFrame, lines: DataFrame) -> DataFrame:
                 texts.append(text)
         yield from close()
 
-    name = F.concat_ws("/", "cell.key", "cell.low", "cell.high").alias("cell")
-    rows = meetings.join(lines, "line").select(name, "line", "norm").repartition("cell").sortWithinPartitions("cell")
+    rows = meetings.join(lines, "line").select("cell", "line", "norm").repartition("cell").sortWithinPartitions("cell")
     return rows.mapInArrow(verify, "a long, b long").distinct()
 
 
 def _numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    norm = F.trim(F.regexp_replace(F.lower("raw"), r"[\x20\x09-\x0D]+", " "))
+    """(id, at, line, norm): every line that takes part, with its 64-bit name."""
+    norm = F.trim(F.translate(F.lower("raw"), "\t\r\v\f", "    "))
     return (
         docs.where(F.col(id_col).isNotNull())
         .select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("at", "raw"))
         .select("id", "at", norm.alias("norm")).where(F.length("norm") >= MIN_CHARS)
+        .select("id", "at", F.xxhash64("norm").alias("line"), "norm")
     )
 
 
-def _digest(column: str) -> list[Column]:
-    """128 bits that stand for a line."""
-    return [F.xxhash64(column).alias("h1"), F.xxhash64(F.lit("second"), column).alias("h2")]
-
-
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, at) of every line that repeats an earlier one, exactly or nearly.
 
-    Lines are compared after lower-casing and turning white space into single
-    spaces. Those that share at least 80% of their distinct five-character
-    shingles (Jaccard) are linked; of all lines that links connect, the first
-    by document id and line number stays. Lines under ``MIN_CHARS`` characters
-    and rows with a null id or text do not take part.
+    Lines are compared in lower case and without white space around them. Those
+    that share at least 80% of their distinct five-character shingles (Jaccard)
+    are linked; of all lines that links connect, the first by document id and
+    line number stays. Lines under ``MIN_CHARS`` characters and rows with a null
+    id or text do not take part.
     """
     lines = _numbered_lines(docs, id_col, text_col)
-    # Equal lines meet here once per map task; from now on each text is one row.
-    distinct = lines.groupBy("norm").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-    distinct = staged(distinct.withColumn("line", F.monotonically_increasing_id()))
-    meetings = checkpointed(_meetings(_bands(distinct)))
-    found = connected_components(_links(meetings, distinct.select("line", "norm")), "a", "b")
-    linked = checkpointed(distinct.join(found, F.col("line") == F.col("node")).select(*_digest("norm"), "first", "component"))
-    firsts = linked.groupBy("component").agg(F.min("first").alias("stays"))
-    alone = distinct.where("n > 1").join(found, F.col("line") == F.col("node"), "left_anti")
-    repeated = linked.join(firsts, "component").select("h1", "h2", "stays").union(
-        alone.select(*_digest("norm"), F.col("first").alias("stays"))
-    )
-    return lines.select("id", "at", *_digest("norm")).join(repeated, ["h1", "h2"]).where(
+    meetings = checkpointed(_meetings(_bands(lines)))
+    # Texts are moved once, and only those of lines that meet another.
+    wanted = meetings.select("line").distinct()
+    texts = lines.select("line", "norm").join(wanted, "line", "left_semi").groupBy("line").agg(F.first("norm").alias("norm"))
+    found = connected_components(_links(meetings, texts), "a", "b")
+    firsts = lines.groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+    firsts = checkpointed(firsts.join(found, F.col("line") == F.col("node"), "left").where("n > 1 OR node IS NOT NULL").select(
+        "line", "first", F.coalesce("component", "line").alias("group")
+    ))
+    stays = firsts.join(firsts.groupBy("group").agg(F.min("first").alias("stays")), "group").select("line", "stays")
+    return lines.select("id", "at", "line").join(stays, "line").where(
         (F.col("id") != F.col("stays.id")) | (F.col("at") != F.col("stays.at"))
     ).select("id", "at")
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without their repeated lines; ``n_dropped`` counts those.
+def drop_repeated_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without the lines that ``repeated_lines`` found.
 
-    All rows and columns stay (a column named ``n_dropped`` is replaced), also
-    where no line is left. Null texts stay null. Rows that repeat an id lose the
-    same line numbers. See ``repeated_lines`` for what counts as repeated.
+    All rows and columns stay, also where no line is left. Null texts stay null.
+    Rows that repeat an id lose the same line numbers.
     """
-    dropped = repeated_lines(docs, id_col, text_col).groupBy(F.col("id").alias("__id")).agg(F.collect_set("at").alias("__at"))
+    dropped = repeated.groupBy(F.col("id").alias("__id")).agg(F.collect_set("at").alias("__at"))
     kept = F.filter(F.split(F.col(text_col), "\n"), lambda line, at: ~F.array_contains("__at", at))
     text = F.when(F.col("__at").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return docs.drop("n_dropped").join(dropped, F.col(id_col) == F.col("__id"), "left").withColumn(text_col, text).withColumn(
-        "n_dropped", F.coalesce(F.size("__at"), F.lit(0)).cast("long")
-    ).drop("__id", "__at")
+    return docs.join(dropped, F.col(id_col) == F.col("__id"), "left").withColumn(text_col, text).drop("__id", "__at")
 
 
-def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with one of each group of repeated or similar lines kept."""
-    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document its number of lines and those that repeat others."""
+    docs = read_table(spark, data_dir, "documents")
+    dropped = repeated_lines(docs).groupBy("id").agg(F.array_sort(F.collect_set("at")).alias("dropped_lines"))
+    lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    return lines.join(dropped, F.col("doc_id") == F.col("id"), "left").select(
+        "doc_id", "n_lines", F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines")
+    )
