@@ -38,8 +38,9 @@ ASIDE_NAMES = frozenset(
 )
 
 # Pages with known content that the weights start from, per kind of place.
-PRIOR = {"content": (50.0, 1.0), "open": (50.0, 1.0), "beside": (1.0, 5.0), "aside": (1.0, 50.0)}
+PRIOR = {"content": (50.0, 1.0), "open": (50.0, 1.0), "beside": (1.0, 5.0)}
 TAG_SHARE = 0.2
+MARKUP = ("tag", "gap")
 
 
 def _is_aside(tag: str, attributes: str) -> bool:
@@ -55,7 +56,8 @@ def scan(html: str) -> list[tuple[str, str]]:
     Kinds of text: ``content`` inside article or main, ``aside`` inside anything
     around an article (also within one), ``beside`` for the rest of a page that
     has an article, ``open`` for the rest of one that has none. Tags are ``tag``
-    items whose text is a line break if they end a block, else empty.
+    items, or ``gap`` within an aside, whose text is a line break if they bound a
+    block, else empty.
     """
     items: list[tuple[str, str]] = []
     stack: list[tuple[str, str]] = []
@@ -68,7 +70,8 @@ def scan(html: str) -> list[tuple[str, str]]:
                 items.append((stack[-1][1] if stack else "open", unescape(text)))
             continue
         tag = tag.lower()
-        items.append(("tag", "\n" if tag in BLOCKS else " " if tag == "br" else ""))
+        around = "gap" if _is_aside(tag, token[4]) or stack and stack[-1][1] == "aside" else "tag"
+        items.append((around, "\n" if tag in BLOCKS else " " if tag == "br" else ""))
         if token[2]:
             if any(name == tag for name, _ in stack):
                 while stack.pop()[0] != tag:
@@ -90,13 +93,15 @@ def weights(counts: Mapping[str, tuple[float, float]]) -> dict[str, float]:
 
     ``counts`` has the words inside and outside the main text per kind. A word
     scores the log-odds that its place is main text; a tag costs a part of the
-    least positive word score, so that one-word paragraphs still pay off.
+    least positive word score, so that one-word paragraphs still pay off. What
+    stands around an article is left out anyway and so scores nothing.
     """
     found = {}
     for kind, (inside, outside) in PRIOR.items():
         more = counts.get(kind, (0, 0))
         found[kind] = math.log((inside + more[0]) / (outside + more[1]))
-    return found | {"tag": -TAG_SHARE * min((w for w in found.values() if w > 0), default=1.0)}
+    tag = -TAG_SHARE * min((w for w in found.values() if w > 0), default=1.0)
+    return found | {"tag": tag, "gap": 0.0, "aside": 0.0}
 
 
 def main_text(html: str | None, weight: Mapping[str, float]) -> str:
@@ -109,12 +114,12 @@ def main_text(html: str | None, weight: Mapping[str, float]) -> str:
     items = scan(html or "")
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
     for i, (kind, text) in enumerate(items):
-        total += weight[kind] * (1 if kind == "tag" else len(text.split()))
+        total += weight[kind] * (1 if kind in MARKUP else len(text.split()))
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
-    text = "".join(text.replace("\n", " ") if kind != "tag" else text for kind, text in items[slice(*region)] if kind != "aside")
+    text = "".join(text if kind in MARKUP else text.replace("\n", " ") for kind, text in items[slice(*region)] if kind != "aside")
     return "\n\n".join(block for line in text.split("\n") if (block := " ".join(line.split())))
 
 
@@ -131,11 +136,11 @@ def labelled_counts(pages: DataFrame, html_col: str = "html") -> dict[str, tuple
             for html in batch.column(0):
                 words: Counter[str] = Counter()
                 for kind, text in scan(html.as_py() or ""):
-                    if kind != "tag":
+                    if kind not in MARKUP:
                         words[kind] += len(text.split())
                 if words["content"]:
                     inside["content"] += words["content"]
-                    outside.update({k: n for k, n in words.items() if k != "content"})
+                    outside.update({k: n for k, n in words.items() if k in PRIOR and k != "content"})
         kinds = list(PRIOR)
         yield pa.record_batch([pa.array(kinds), pa.array([inside[k] for k in kinds]), pa.array([outside[k] for k in kinds])], names=["kind", "inside", "outside"])
 

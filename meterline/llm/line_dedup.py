@@ -38,7 +38,7 @@ def _shingles(text: str) -> np.ndarray:
 
 
 def band_keys(lines: list[str]) -> np.ndarray:
-    """MinHash band keys, one row per line. Lines must not be empty."""
+    """MinHash band keys, one row per line of at least ``SHINGLE_CHARS``."""
     codes = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), "<u4") for t in lines]
     starts = np.cumsum([0, *map(len, codes)])
     flat = np.concatenate([*codes, np.zeros(SHINGLE_CHARS, "<u4")]).astype(np.uint32)
@@ -47,11 +47,8 @@ def band_keys(lines: list[str]) -> np.ndarray:
         sums = sums * np.uint32(2_654_435_761) + flat[i:i + starts[-1]]
     sums ^= sums >> np.uint32(15)
     # A shingle that would run into the next line does not count.
-    last = starts[1:, None] - np.arange(1, SHINGLE_CHARS)
     whole = np.ones(starts[-1], bool)
-    whole[last[last >= starts[:-1, None]]] = False
-    short = np.diff(starts) < SHINGLE_CHARS
-    whole[starts[:-1][short]] = True
+    whole[starts[1:, None] - np.arange(1, SHINGLE_CHARS)] = False
     sums, counts = sums[whole], np.add.reduceat(whole, starts[:-1], dtype=np.int64)
     first = np.cumsum(counts) - counts
     random = np.random.default_rng(7)

@@ -141,8 +141,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     words = common_words(rows)
     known = references(rows, words)
-    table = np.array([known[k] for k in sorted(known)]).reshape(len(known), -1)
     histograms = Histograms(words)
+    table = np.array([known[k] for k in sorted(known)]).reshape(len(known), histograms.size)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_distance", "word_distance"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
