@@ -22,7 +22,7 @@ LANDED_CLEAN_COLUMNS = (
 
 def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the read fetches, staged once per input (lineage cut)."""
-    key = (id(spark), panel.data_key(spark, data_dir, "landed_pages"))
+    key = (spark.sparkContext.applicationId, panel.data_key(spark, data_dir, "landed_pages"))
     found = _LANDED.get(key)
     if found is None:
         pages = read_landed_pages(spark, table_path(data_dir, "landed_pages"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterline import config as C
 from meterline.operators import design as design_ops
-from meterline.operators import evaluation, linear, splitting, trees
+from meterline.operators import evaluation, forests, linear, splitting, trees
 from meterline.operators.cleaning import stage
 from meterline.operators.joins import bounded_broadcast
 from meterline.plans import panel
@@ -52,7 +52,7 @@ _MODEL_DATA: dict[tuple, ModelData] = {}
 
 
 def model_data(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> ModelData:
-    key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), seed)
+    key = (spark.sparkContext.applicationId, panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), seed)
     found = _MODEL_DATA.get(key)
     if found is None:
         clean = panel.published_clean_table(spark, data_dir)
@@ -292,7 +292,7 @@ _CART_CV: dict[tuple, list] = {}
 
 def cart_cv(spark: SparkSession, data_dir: str, k: int = C.CV_FOLDS, cp_grid=C.CP_GRID, seed: int = C.SEED):
     """Cross-validated RMSE per cp: one deep tree per fold, pruned for every cp."""
-    key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), k, cp_grid, seed)
+    key = (spark.sparkContext.applicationId, panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), k, cp_grid, seed)
     if key not in _CART_CV:
         _CART_CV[key] = _cart_cv(spark, data_dir, k, cp_grid, seed)
     return _CART_CV[key]
@@ -352,7 +352,7 @@ def final_cart(spark: SparkSession, data_dir: str, cp: float | None = None, seed
     """Deep tree on all training rows pruned at ``cp`` (the tuned value when None); saved."""
     if cp is None:
         cp = next(c for c, _, best in cart_cv(spark, data_dir) if best)
-    key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), cp, seed)
+    key = (spark.sparkContext.applicationId, panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), cp, seed)
     if key in _CARTS:
         return _CARTS[key]
     md = model_data(spark, data_dir, seed)
@@ -400,7 +400,7 @@ class ForestSearch:
     ntree: int
     n_train: int
     test_rmse: float
-    forest: trees.ForestChunks
+    forest: forests.Forest
 
 
 _SEARCHES: dict[tuple, ForestSearch] = {}
@@ -414,11 +414,11 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
     """Sample, tune mtry (100 trees, 5 folds), tune the tree count at that
     mtry, fit the chosen forest on all training rows and save everything.
 
-    Tuning forests run concurrently, one Spark job set per fit. A finished
+    All tuning forests of a step grow as tasks of one Spark job. A finished
     search is found again by its input and parameters and not repeated.
     """
-    params = (C.SAMPLE_ROWS, C.FOREST_CV_FOLDS, C.MTRY_GRID, C.MTRY_TREES, C.NTREE_GRID, C.FOREST_MIN_LEAF, seed, "chunked")
-    key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), params)
+    params = (C.SAMPLE_ROWS, C.FOREST_CV_FOLDS, C.MTRY_GRID, C.MTRY_TREES, C.NTREE_GRID, C.FOREST_MIN_LEAF, seed, forests.FIT_ROWS)
+    key = (spark.sparkContext.applicationId, panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"), params)
     if key in _SEARCHES:
         return _SEARCHES[key]
     base = artifact_dir(spark, data_dir, "forest_search", *params)
@@ -430,7 +430,7 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
             [tuple(r) for r in json.loads(meta["mtry_table"])],
             [tuple(r) for r in json.loads(meta["tree_table"])],
             meta["mtry"], meta["ntree"], meta["n_train"], meta["test_rmse"],
-            trees.ForestChunks(json.loads(meta["chunk_paths"]), json.loads(meta["chunk_sizes"])),
+            forests.Forest(meta["forest_path"]),
         )
         _SEARCHES[key] = found
         return found
@@ -439,57 +439,21 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
     sample = training_sample_rows(spark, data_dir, C.SAMPLE_ROWS, seed)
     folds = splitting.assign_folds(sample, C.TARGET, KEYS, C.FOREST_CV_FOLDS, seed)
     vec = stage(fit_frame(with_features(folds, md.design).where(F.col("features").isNotNull())))
-    n_design = len(md.design.names)
-    grid = sorted({min(m, n_design) for m in C.MTRY_GRID})
-    k = C.FOREST_CV_FOLDS
-
-    n_fit = vec.count()
-    pool_size = fit_pool_size(spark, 384)
-
-    def mtry_fold(task):
-        m, f = task
-        train_f, valid_f = vec.where(F.col("fold") != f), vec.where(F.col("fold") == f)
-        if trees.trees_per_chunk(n_fit, C.FOREST_MIN_LEAF, C.MTRY_TREES, pool_size) >= C.MTRY_TREES:
-            model = trees.forest(C.MTRY_TREES, m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(train_f)
-            return m, f, _rmse_of(model.transform(valid_f))
-        chunks = trees.fit_forest_chunks(
-            train_f, f"{run}/mtry={m}/fold={f}", C.MTRY_TREES, m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed, pool_size
-        )
-        return m, f, _rmse_of(trees.predict_chunks(chunks, valid_f, "prediction"))
-
-    with ThreadPoolExecutor(pool_size) as pool:
-        results = list(pool.map(mtry_fold, [(m, f) for m in grid for f in range(k)]))
-    cv = {m: sum(r for mm, _, r in results if mm == m) / k for m in grid}
-    best_m = min(grid, key=lambda m: (cv[m], m))
-    mtry_table = [(m, cv[m], m == best_m) for m in grid]
-
+    grid = sorted({min(m, len(md.design.names)) for m in C.MTRY_GRID})
+    sampled = forests.training_rows(vec, seed)
+    fixed = (C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed)
+    cv = forests.held_out_rmse(spark, sampled, [(m, C.MTRY_TREES) for m in grid], *fixed)
+    best_m = min(grid, key=lambda m: (cv[m, C.MTRY_TREES], m))
+    mtry_table = [(m, cv[m, C.MTRY_TREES], m == best_m) for m in grid]
     sizes = sorted(C.NTREE_GRID)
-
-    tree_pool = min(k, fit_pool_size(spark, 1024))
-
-    def tree_fold(f: int):
-        chunks = trees.fit_forest_chunks(
-            vec.where(F.col("fold") != f), f"{run}/tree_fold={f}", max(sizes), best_m, C.FOREST_MIN_LEAF,
-            C.CART_MAX_DEPTH, seed, tree_pool,
-        )
-        scores = trees.chunk_leaf_scores(spark, chunks, vec.where(F.col("fold") == f), KEYS + ["label"])
-        preds = trees.prefix_predictions(scores, KEYS + ["label"], sizes)
-        row = preds.agg(*[F.sqrt(F.avg((F.col(f"pred_{s}") - F.col("label")) ** 2)).alias(str(s)) for s in sizes]).first()
-        return {s: row[str(s)] for s in sizes}
-
-    with ThreadPoolExecutor(tree_pool) as pool:
-        per_fold = list(pool.map(tree_fold, range(k)))
-    tcv = {s: sum(p[s] for p in per_fold) / k for s in sizes}
-    best_t = min(sizes, key=lambda s: (tcv[s], s))
-    tree_table = [(s, best_m, tcv[s], s == best_t) for s in sizes]
-    vec.unpersist()
+    tcv = forests.held_out_rmse(spark, sampled, [(best_m, k) for k in sizes], *fixed)
+    best_t = min(sizes, key=lambda k: (tcv[best_m, k], k))
+    tree_table = [(k, best_m, tcv[best_m, k], k == best_t) for k in sizes]
 
     train = stage(fit_frame(with_features(md.train, md.design).where(F.col("features").isNotNull())))
-    final = trees.fit_forest_chunks(
-        train, f"{run}/final_forest", best_t, best_m, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, seed
-    )
+    final = forests.fit_forest(train, f"{run}/final_forest", best_t, best_m, *fixed)
     test = with_features(md.test, md.design).where(F.col("features").isNotNull())
-    test_rmse = _rmse_of(trees.predict_chunks(final, test, "prediction"))
+    test_rmse = _rmse_of(test.withColumn("prediction", final.prediction(spark)))
     n_train = md.train.count()
     meta = {
         "mtry_table": json.dumps(mtry_table),
@@ -498,8 +462,7 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
         "ntree": best_t,
         "n_train": n_train,
         "test_rmse": test_rmse,
-        "chunk_paths": json.dumps(final.paths),
-        "chunk_sizes": json.dumps(final.sizes),
+        "forest_path": final.path,
     }
     spark.createDataFrame([meta]).coalesce(1).write.mode("append").json(run)
     found = ForestSearch(mtry_table, tree_table, best_m, best_t, n_train, test_rmse, final)
@@ -522,15 +485,15 @@ def staged_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(s.mtry, s.ntree, s.n_train, s.test_rmse)], "mtry int, ntree int, n_train bigint, test_rmse double")
 
 
-def final_forest(spark: SparkSession, data_dir: str) -> trees.ForestChunks:
-    """The saved final forest of the staged search (chunks of saved trees)."""
+def final_forest(spark: SparkSession, data_dir: str) -> forests.Forest:
+    """The saved final forest of the staged search."""
     return staged_search(spark, data_dir).forest
 
 
-def forest_predict(chunks: trees.ForestChunks, df: DataFrame, design: design_ops.Design, out: str) -> DataFrame:
+def forest_predict(forest: forests.Forest, df: DataFrame, design: design_ops.Design, out: str) -> DataFrame:
     """Forest prediction per row; rows with a null predictor or unseen type get null."""
     vec = with_features(df, design)
-    ok = trees.predict_chunks(chunks, vec.where(F.col("features").isNotNull()), out)
+    ok = vec.where(F.col("features").isNotNull()).withColumn(out, forest.prediction(df.sparkSession))
     missing = vec.where(F.col("features").isNull()).withColumn(out, F.lit(None).cast("double"))
     cols = [c for c in df.columns] + [out]
     return ok.select(*cols).unionByName(missing.select(*cols))
@@ -538,7 +501,7 @@ def forest_predict(chunks: trees.ForestChunks, df: DataFrame, design: design_ops
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     md = model_data(spark, data_dir)
-    imp = final_forest(spark, data_dir).feature_importances().tolist()
+    imp = final_forest(spark, data_dir).feature_importances(spark).tolist()
     lo, hi = min(imp), max(imp)
     scaled = [0.0 if hi == lo else 100.0 * (v - lo) / (hi - lo) for v in imp]
     return spark.createDataFrame(list(zip(md.design.names, scaled)), "feature string, overall double")
@@ -565,7 +528,7 @@ _TEST_PREDICTIONS: dict[tuple, DataFrame] = {}
 def model_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six methods side by side on the test rows; staged once per input,
     since every residual report reads it."""
-    key = (id(spark), panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"))
+    key = (spark.sparkContext.applicationId, panel.data_key(spark, data_dir, "energy_submissions", "weather_station_years"))
     if key not in _TEST_PREDICTIONS:
         _TEST_PREDICTIONS[key] = stage(_test_predictions(spark, data_dir))
     return _TEST_PREDICTIONS[key]
@@ -756,11 +719,9 @@ def fuel_split_models(spark: SparkSession, data_dir: str) -> DataFrame:
             model = final_forest(spark, data_dir)
         else:
             out_dir = f"{artifact_dir(spark, data_dir, 'fuel_forest', target, s.ntree, s.mtry)}/v={new_run_id()}"
-            model = trees.fit_forest_chunks(
-                train, out_dir, s.ntree, s.mtry, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, C.SEED, concurrent=2
-            )
+            model = forests.fit_forest(train, out_dir, s.ntree, s.mtry, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, C.SEED)
         mean = train.agg(F.avg("label")).first()[0]
-        row = trees.predict_chunks(model, test, "prediction").agg(
+        row = test.withColumn("prediction", model.prediction(spark)).agg(
             F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse"),
             F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("naive"),
             F.count(F.lit(1)).alias("n"),

@@ -40,7 +40,7 @@ def data_key(spark: SparkSession, data_dir: str, *names: str) -> str:
 
 def clean_run(spark: SparkSession, data_dir: str) -> cleaning.CleanRun:
     """The cleaning run of a data folder, shared by every job of this session."""
-    key = (id(spark), data_key(spark, data_dir, "energy_submissions", "weather_station_years"))
+    key = (spark.sparkContext.applicationId, data_key(spark, data_dir, "energy_submissions", "weather_station_years"))
     run = _RUNS.get(key)
     if run is None:
         raw = read_submissions(spark, table_path(data_dir, "energy_submissions"))

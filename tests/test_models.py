@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from meterline.operators import trees
+from meterline.operators import forests, trees
 
 
 @pytest.fixture(scope="module")
@@ -45,48 +45,62 @@ def test_complexity_path_is_monotone(spark, planted):
     assert errors == sorted(errors)
 
 
-def test_tree_prefix_predictions_match_per_tree_average(spark, planted):
-    model = trees.forest(12, 2, 5, 10, 3).setLeafCol("leaf").fit(planted)
+def saved_forest(planted, trees_grown, **options):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/forest"
-    model.write().save(path)
-    table = trees.forest_leaf_table(spark, path)
-    scored = model.transform(planted)
-    prefix = trees.prefix_forest_predictions(scored, table, ["id"], [4, 12]).toPandas().set_index("id").sort_index()
-    full = scored.select("id", "prediction").toPandas().set_index("id").sort_index()
-    assert np.allclose(prefix["pred_12"], full["prediction"])
-    per_tree = [t.transform(planted).select("id", "prediction").toPandas().set_index("id").sort_index()["prediction"] for t in model.trees[:4]]
-    assert np.allclose(prefix["pred_4"], np.mean(per_tree, axis=0))
+    return forests.fit_forest(planted, path, trees_grown, 2, 5, 10, 3, **options)
+
+
+def predictions(spark, forest, rows):
+    found = rows.withColumn("p", forest.prediction(spark)).select("id", "p").toPandas()
+    return found.set_index("id").sort_index()["p"]
+
+
+def test_first_split_is_the_best_one():
+    rng = np.random.default_rng(4)
+    bins, label = rng.integers(0, 8, (60, 3)).astype(np.uint8), rng.normal(size=60)
+    tree = forests.grow_tree(bins, label, 3, 5, 1, np.random.default_rng(9))
+    drawn = np.random.default_rng(9).integers(0, 60, 60)
+    x, y = bins[drawn], label[drawn]
+
+    def error(j, cut):
+        low, high = y[x[:, j] <= cut], y[x[:, j] > cut]
+        return ((low - low.mean()) ** 2).sum() + ((high - high.mean()) ** 2).sum() if min(len(low), len(high)) >= 5 else np.inf
+
+    assert error(tree.feature[0], tree.cut[0]) == pytest.approx(min(error(j, c) for j in range(3) for c in range(8)))
+    assert tree.value[1] == pytest.approx(y[x[:, tree.feature[0]] <= tree.cut[0]].mean())
+
+
+def test_forest_prediction_is_the_mean_of_its_trees(spark, planted):
+    forest = saved_forest(planted, 12)
+    rows = forests.training_rows(planted, 3)
+    grown = [forests.grow_tree(rows.bins, rows.label, 2, 5, 10, np.random.default_rng([3, t])) for t in range(12)]
+    ids = [r.id for r in planted.select("id").collect()]
+    want = dict(zip(ids, np.mean([t.predict(rows.bins) for t in grown], axis=0)))
+    got = predictions(spark, forest, planted)
+    assert np.allclose(got, [want[i] for i in got.index])
+    assert forest.feature_importances(spark).sum() == pytest.approx(1.0)
 
 
 def test_forest_beats_mean_on_planted_signal(spark, planted):
     train, test = planted.where(F.col("id").cast("int") % 5 != 0), planted.where(F.col("id").cast("int") % 5 == 0)
-    model = trees.forest(30, 2, 5, 10, 3).fit(train)
+    forest = saved_forest(train, 30)
     mean = train.agg(F.avg("label")).first()[0]
-    row = model.transform(test).agg(
+    row = test.withColumn("prediction", forest.prediction(spark)).agg(
         F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rf"),
         F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("naive"),
     ).first()
     assert row.rf < 0.6 * row.naive
-    imp = model.featureImportances.toArray()
-    assert int(np.argmax(imp)) == 0
-
-
-def test_chunked_forest_matches_its_trees(spark, planted, monkeypatch):
-    monkeypatch.setattr(trees, "NODE_BYTES", 1 << 19)  # force small chunks
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/forest"
-    rows = planted.count()
-    per = trees.trees_per_chunk(rows, 5, 12)
-    chunks = trees.fit_forest_chunks(planted, out, 12, 2, 5, 10, 3, rows=rows)
-    assert sum(chunks.sizes) == 12 and len(chunks.sizes) > 1 and max(chunks.sizes) == per
-    got = trees.predict_chunks(chunks, planted, "p").select("id", "p").toPandas().set_index("id").sort_index()["p"]
-    per_chunk = [
-        (m.transform(planted).select("id", "prediction").toPandas().set_index("id").sort_index()["prediction"], size)
-        for m, size in chunks.models()
-    ]
-    expect = sum(p * size for p, size in per_chunk) / 12
-    assert np.allclose(got, expect)
-    scores = trees.chunk_leaf_scores(spark, chunks, planted, ["id"])
-    prefix = trees.prefix_predictions(scores, ["id"], [12]).toPandas().set_index("id").sort_index()["pred_12"]
-    assert np.allclose(prefix, expect)
-    imp = chunks.feature_importances()
-    assert imp.sum() == pytest.approx(1.0) and int(np.argmax(imp)) == 0
+    assert int(np.argmax(forest.feature_importances(spark))) == 0
+
+
+def test_held_out_error_matches_separate_forests(spark, planted):
+    rows = forests.training_rows(planted.withColumn("fold", F.col("id").cast("int") % 3), 3)
+    found = forests.held_out_rmse(spark, rows, [(2, 60), (2, 10), (3, 10)], 5, 10, 3)
+    for (mtry, trees_grown), error in found.items():
+        per_fold = []
+        for fold in range(3):
+            train = rows.fold != fold
+            grown = [forests.grow_tree(rows.bins[train], rows.label[train], mtry, 5, 10, np.random.default_rng([3, t])) for t in range(trees_grown)]
+            guess = np.mean([t.predict(rows.bins[~train]) for t in grown], axis=0)
+            per_fold.append(np.sqrt(np.mean((guess - rows.label[~train]) ** 2)))
+        assert error == pytest.approx(np.mean(per_fold))
