@@ -4,28 +4,76 @@ A page of a yearly dataset may be fetched several times (retries, re-fetches
 after a restart). A fetch is usable when its HTTP status is 200 and its body
 is a JSON array of objects; of the usable fetches of a page the latest one
 (ties: the larger ``page_id``) is read, every other fetch is quarantined with
-its reason. Bodies are parsed once into Spark's binary variant form.
+its reason. A body is parsed whole, one page at a time, whatever its size; text
+after the array makes it invalid, and of a repeated key the last value counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+import re
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.config import RAW_FIELDS
 
 PAGE_KEY = ("dataset_year", "page_no")
 
+# Numbers with a longer exponent keep it: written out they would fill the memory.
+MAX_EXPONENT = 10_000
+
+
+class JsonNumber(str):
+    """A number as the page spells it."""
+
+
+def number_text(spelled: str) -> str:
+    """All digits of a JSON number, without exponent or trailing '.0'."""
+    if "e" in spelled.lower():
+        value = Decimal(spelled)
+        if abs(value.adjusted()) > MAX_EXPONENT:
+            return spelled
+        spelled = format(value, "f")
+    return re.sub(r"\.0+$", "", spelled)
+
+
+def _field_text(value: object) -> str | None:
+    if value is None:
+        return None
+    if isinstance(value, JsonNumber):
+        return number_text(value)
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def parse_body(body: str | None) -> list[tuple[str | None, ...]] | None:
+    """The raw fields of each record of a page, or null if it is no valid page."""
+    try:
+        found = json.loads(body or "", parse_float=JsonNumber, parse_int=JsonNumber, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(found, list) or not all(isinstance(record, dict) for record in found):
+        return None
+    return [tuple(_field_text(record.get(name)) for name in RAW_FIELDS) for record in found]
+
+
+_PARSED = "array<struct<" + ",".join(f"{name}:string" for name in RAW_FIELDS) + ">>"
+
 
 def with_fetch_status(pages: DataFrame) -> DataFrame:
-    """Add ``elements`` (array of variants or null), ``usable`` and ``bad_reason``."""
-    parsed = F.try_parse_json(F.col("body"))
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
-    all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    """Add ``elements`` (array of records or null), ``usable`` and ``bad_reason``."""
+    elements = F.udf(parse_body, _PARSED)("body")
     ok_status = F.col("http_status") == F.lit(200)
-    usable = ok_status & elements.isNotNull() & all_objects
+    pages = pages.withColumn("elements", F.when(ok_status, elements))
+    usable = ok_status & F.col("elements").isNotNull()
     reason = F.when(~ok_status | F.col("http_status").isNull(), F.lit("http_error")).when(~usable, F.lit("bad_json"))
-    return pages.withColumn("elements", elements).withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
+    return pages.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
         "bad_reason", reason
     )
 
@@ -52,16 +100,6 @@ def quarantine(ranked: DataFrame) -> DataFrame:
     )
 
 
-def json_text(value: Column) -> Column:
-    """Text of a JSON value: strings as they are, numbers as plain decimal text
-    (no exponent, no trailing '.0'), null for JSON null or an absent key."""
-    kind = F.schema_of_variant(value)
-    plain = F.try_variant_get(value, "$", "string")
-    as_decimal = F.try_variant_get(value, "$", "decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_decimal, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.when(kind.isin("DOUBLE", "FLOAT"), F.coalesce(trimmed, plain)).otherwise(plain)
-
-
 def records(ranked: DataFrame) -> DataFrame:
     """One row per element of every read fetch, with the 21 raw fields as text.
 
@@ -69,9 +107,8 @@ def records(ranked: DataFrame) -> DataFrame:
     ignored and repeated properties kept.
     """
     read = ranked.where(F.col("is_read")).select(*PAGE_KEY, "page_id", "fetched_at", F.posexplode("elements").alias("record_no", "_e"))
-    fields = [json_text(F.try_variant_get(F.col("_e"), f"$.{name}", "variant")).alias(name) for name in RAW_FIELDS]
     return read.select(
-        F.col("dataset_year"), F.col("page_no"), F.col("record_no").cast("int"), "page_id", "fetched_at", *fields
+        F.col("dataset_year"), F.col("page_no"), F.col("record_no").cast("int"), "page_id", "fetched_at", "_e.*"
     )
 
 

@@ -206,3 +206,14 @@ def test_clean_upsert_stream_resumes_after_stop(spark, pages):
     expect = {("z", 2019): 2.0}
     expect.update({(r.property_id, r.year): r.site_eui for r in clean_landed_rows(landed.parse_pages(pages)[0], w).collect()})
     assert got == expect
+
+
+def test_page_bodies_keep_digits_and_reject_invalid_json():
+    # Made-up bodies.
+    spelled = {"1.5e-11": "0.000000000015", "12.0": "12", "12.50": "12.50", "1E3": "1000", "12345678901234567890123456789012345678901234567": "12345678901234567890123456789012345678901234567"}
+    for number, text in spelled.items():
+        assert landed.parse_body(f'[{{"property_id": {number}}}]')[0][landed.RAW_FIELDS.index("property_id")] == text
+    assert landed.parse_body('[{"property_id": "a", "property_id": "b"}]')[0][landed.RAW_FIELDS.index("property_id")] == "b"
+    assert landed.parse_body("[]") == []
+    for bad in ('[{"property_id":"c"}] trailing', "[1]", '{"a": 1}', "[{}", "[NaN]", "", None):
+        assert landed.parse_body(bad) is None
