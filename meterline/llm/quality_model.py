@@ -108,7 +108,7 @@ def resample(
     document is labelled good. Rows that repeat an id are judged each by its
     own text.
     """
-    ratios = log_ratios(docs, labels, id_col, text_col, target_rows)
+    ratios = checkpointed(log_ratios(docs, labels, id_col, text_col, target_rows))  # ranking reads it twice
     uniform = (F.pmod(F.xxhash64(F.lit("gumbel"), "id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = with_position(
         ratios.withColumn("score", F.col("log_ratio") - temperature * F.log(-F.log(uniform))),
