@@ -6,12 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from meterline.llm.common import checkpointed, read_table
+from meterline.llm.common import checkpointed, read_table, staged
 from meterline.llm.components import connected_components
+from meterline.llm.simhash import least_connected
 
 SHINGLE_CHARS = 5
 MIN_SIMILARITY = 0.8
@@ -22,6 +24,14 @@ MIN_CHARS = 30
 # Ten bands of four minima find a pair at similarity 0.8 with probability 0.995.
 BANDS = 10
 BAND_ROWS = 4
+HASHES = BANDS * BAND_ROWS
+
+# Equal minima from which two lines are compared in full. At similarity 0.8 it
+# is 32 on average, and fewer than 22 once in ten thousand pairs.
+LEAST_EQUAL = 22
+
+# Names of lines that are sent to every task, at most (8 MB).
+BROADCAST_LINES = 1_000_000
 
 # Lines of one band value that are compared in one task; see ``_meetings``.
 TILE = 2048
@@ -37,52 +47,94 @@ def _shingles(text: str) -> np.ndarray:
     return np.unique(sums)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """MinHash band keys, one row per line of at least ``SHINGLE_CHARS``."""
-    codes = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), "<u4") for t in lines]
-    starts = np.cumsum([0, *map(len, codes)])
-    flat = np.concatenate([*codes, np.zeros(SHINGLE_CHARS, "<u4")]).astype(np.uint32)
-    sums = np.zeros(starts[-1], np.uint32)
+def signatures(lines: list[str]) -> np.ndarray:
+    """MinHash signatures of lines of at least ``SHINGLE_CHARS``, one row each.
+
+    Two bytes of each minimum are kept: first the low ones of all minima, then
+    the high ones.
+    """
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    ends = np.cumsum(lengths)
+    flat = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass") + bytes(4 * SHINGLE_CHARS), "<u4")
+    sums = np.zeros(len(flat) - SHINGLE_CHARS, np.uint32)
     for i in range(SHINGLE_CHARS):
-        sums = sums * np.uint32(2_654_435_761) + flat[i:i + starts[-1]]
+        sums = sums * np.uint32(2_654_435_761) + flat[i:i + len(sums)]
     sums ^= sums >> np.uint32(15)
     # A shingle that would run into the next line does not count.
-    whole = np.ones(starts[-1], bool)
-    whole[starts[1:, None] - np.arange(1, SHINGLE_CHARS)] = False
-    sums, counts = sums[whole], np.add.reduceat(whole, starts[:-1], dtype=np.int64)
+    whole = np.ones(len(sums), bool)
+    whole[ends[:, None] - np.arange(1, SHINGLE_CHARS)] = False
+    sums, counts = sums[whole], lengths - SHINGLE_CHARS + 1
     first = np.cumsum(counts) - counts
     random = np.random.default_rng(7)
-    keys = np.empty((len(lines), BANDS), np.uint64)
-    for band in range(BANDS):
-        key = np.full(len(lines), band, np.uint64)
-        for _ in range(BAND_ROWS):
-            factor, shift = random.integers(1, 2**31, dtype=np.uint32) * np.uint32(2) + np.uint32(1), random.integers(0, 2**32, dtype=np.uint32)
-            mixed = sums * factor + shift
-            mixed ^= mixed >> np.uint32(16)
-            mixed *= np.uint32(0x7FEB352D)
-            key = (key ^ np.minimum.reduceat(mixed, first)) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(29)
-        keys[:, band] = key
-    return keys
-
-
-def _bands(lines: DataFrame) -> DataFrame:
-    """Distinct (key, line) rows over all lines with their texts.
-
-    Copies of a line within an Arrow batch are dropped before the shuffle.
+    found = np.empty((2, len(lines), HASHES), np.uint8)
+    for k in range(HASHES):
+        factor, shift = random.integers(1, 2**31, dtype=np.uint32) * np.uint32(2) + np.uint32(1), random.integers(0, 2**32, dtype=np.uint32)
+        mixed = sums * factor + shift
+        mixed ^= mixed >> np.uint32(16)
+        mixed *= np.uint32(0x7FEB352D)
+        least = np.minimum.reduceat(mixed, first)
+        found[0, :, k], found[1, :, k] = least & 255, least >> 8 & 255
+    return np.concatenate(found, axis=1)
+
+
+def _split_lines(text: str) -> list[tuple[int, str]]:
+    """(line number, normalised line) of every line that takes part."""
+    lines = enumerate(line.strip(" \t\r\v\f") for line in text.lower().split("\n"))
+    return [(at, line) for at, line in lines if len(line) >= MIN_CHARS]
+
+
+def _name(line: str) -> int:
+    """A line's 64-bit name, as a signed number."""
+    return int.from_bytes(xxhash.xxh3_64_digest(line.encode("utf-8", "surrogatepass")), "big", signed=True)
+
+
+def _signed_lines(rows: DataFrame) -> DataFrame:
+    """(id, at, line, signature) of every line; ``rows`` has (id, text).
+
+    Copies of a line within an Arrow batch have its signature only once.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            texts = batch.column(1).take(pa.array(first))
-            for at in range(0, len(ids), 2000):
-                keys = band_keys(texts.slice(at, 2000).to_pylist())
-                yield pa.record_batch(
-                    [pa.array(keys.reshape(-1).view(np.int64)), pa.array(np.repeat(ids[at:at + 2000], BANDS))], names=["key", "line"]
-                )
+            seen: set[int] = set()
+            for start in range(0, len(batch), 100):
+                part = batch.slice(start, 100)
+                found = [(doc, at, line) for doc, text in enumerate(part.column(1)) for at, line in _split_lines(text.as_py())]
+                if not found:
+                    continue
+                docs, places, lines = zip(*found)
+                names = list(map(_name, lines))
+                new = {name: line for name, line in zip(names, lines) if name not in seen}
+                seen.update(new)
+                signed = dict(zip(new, map(bytes, signatures(list(new.values()))))) if new else {}
+                yield pa.record_batch([
+                    part.column(0).take(pa.array(docs)), pa.array(places, pa.int32()), pa.array(names, pa.int64()),
+                    pa.array([signed.pop(name, None) for name in names], pa.binary()),
+                ], names=["id", "at", "line", "signature"])
 
-    return lines.select("line", "norm").mapInArrow(sign, "key long, line long").repartition("key").distinct()
+    return rows.mapInArrow(sign, f"id {rows.schema['id'].dataType.simpleString()}, at int, line long, signature binary")
+
+
+def _line_texts(rows: DataFrame) -> DataFrame:
+    """(line, norm): the text behind every line's name, once an Arrow batch."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: set[int] = set()
+            for start in range(0, len(batch), 100):
+                found = {_name(line): line for text in batch.column(1).slice(start, 100) for _, line in _split_lines(text.as_py())}
+                new = [name for name in found if name not in seen]
+                seen.update(new)
+                yield pa.record_batch([pa.array(new, pa.int64()), pa.array([found[n] for n in new], pa.string())], names=["line", "norm"])
+
+    return rows.mapInArrow(read, "line long, norm string")
+
+
+def _bands(signed: DataFrame) -> DataFrame:
+    """Distinct (key, line) rows: lines with equal minima in a band share a key."""
+    part = lambda start: F.substring("signature", start + 1, BAND_ROWS)
+    keys = F.array(*(F.xxhash64(F.lit(b), part(b * BAND_ROWS), part(HASHES + b * BAND_ROWS)) for b in range(BANDS)))
+    return signed.where("signature IS NOT NULL").select(F.explode(keys).alias("key"), "line").repartition("key").distinct()
 
 
 def _meetings(bands: DataFrame) -> DataFrame:
@@ -103,6 +155,63 @@ def _meetings(bands: DataFrame) -> DataFrame:
     return placed.select(F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"), "line")
 
 
+def alike(cells: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    """For each row the first row that likely similar lines of its cell lead to.
+
+    Rows are sorted by cell. Each is compared with the next, the one after that
+    and so on while both are of one cell, for all cells at once.
+    """
+    row, step, pairs = np.arange(len(cells)), 0, [(np.empty(0, np.int64),) * 2]
+    while len(row):
+        step += 1
+        row = row[row + step < len(cells)]
+        row = row[cells[row] == cells[row + step]]
+        near = row[(minima[row] == minima[row + step]).sum(axis=1) >= LEAST_EQUAL]
+        pairs.append((near, near + step))
+    return least_connected(np.arange(len(cells)), *map(np.concatenate, zip(*pairs)))
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``cell`` regrouped so that no cell is cut."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        cells = batch.column(0).to_numpy()
+        last = int(np.searchsorted(cells, cells[-1]))
+        if rest and (last or rest[-1].column(0)[-1].as_py() != cells[0]):
+            yield pa.Table.from_batches([*rest, batch.slice(0, last)])
+            rest = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        rest.append(batch.slice(last))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def _likely(meetings: DataFrame, signed: DataFrame) -> DataFrame:
+    """``meetings`` cut down to lines whose signatures say that they are similar.
+
+    Most lines that share one band are not similar, and whole signatures tell at
+    a fraction of the texts' size. Of cells with the same lines one is kept.
+    """
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches):
+            cells, lines = table["cell"].to_numpy(), table["line"].to_numpy()
+            minima = np.frombuffer(b"".join(table["minima"].to_pylist()), np.uint8).reshape(-1, HASHES)
+            lead = alike(cells, minima)
+            linked = np.flatnonzero(np.bincount(lead, minlength=len(lead))[lead] > 1)
+            yield pa.record_batch([pa.array(cells[linked]), pa.array(lines[lead[linked]]), pa.array(lines[linked])], names=["cell", "lead", "line"])
+
+    known = signed.where("signature IS NOT NULL").select("line", F.substring("signature", 1, HASHES).alias("minima"))
+    rows = meetings.join(known.join(meetings.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"]), "line")
+    groups = rows.select("cell", "line", "minima").repartition("cell").sortWithinPartitions("cell").mapInArrow(group, "cell long, lead long, line long")
+    groups = checkpointed(groups.select(F.xxhash64("cell", "lead").alias("cell"), "line"))
+    members = groups.groupBy("cell").agg(F.count("*").alias("n"), F.sum(F.xxhash64("line").cast("decimal(20,0)")).alias("members"))
+    return groups.join(members.groupBy("n", "members").agg(F.min("cell").alias("cell")), "cell", "left_semi")
+
+
 def linked_in_cell(lines: list[int], texts: list[str]) -> list[tuple[int, int]]:
     """Links that join all similar lines of a cell, without all of its pairs.
 
@@ -152,17 +261,6 @@ def _links(meetings: DataFrame, lines: DataFrame) -> DataFrame:
     return rows.mapInArrow(verify, "a long, b long").distinct()
 
 
-def _numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, at, line, norm): every line that takes part, with its 64-bit name."""
-    norm = F.trim(F.translate(F.lower("raw"), "\t\r\v\f", "    "))
-    return (
-        docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("at", "raw"))
-        .select("id", "at", norm.alias("norm")).where(F.length("norm") >= MIN_CHARS)
-        .select("id", "at", F.xxhash64("norm").alias("line"), "norm")
-    )
-
-
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, at) of every line that repeats an earlier one, exactly or nearly.
 
@@ -172,12 +270,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     line number stays. Lines under ``MIN_CHARS`` characters and rows with a null
     id or text do not take part.
     """
-    lines = _numbered_lines(docs, id_col, text_col)
-    meetings = checkpointed(_meetings(_bands(lines)))
-    # Texts are moved once, and only those of lines that meet another.
-    wanted = meetings.select("line").distinct()
-    texts = lines.select("line", "norm").join(wanted, "line", "left_semi").groupBy("line").agg(F.first("norm").alias("norm"))
-    found = connected_components(_links(meetings, texts), "a", "b")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    signed = staged(_signed_lines(rows))
+    lines = signed.select("id", "at", "line")
+    likely = checkpointed(_likely(checkpointed(_meetings(_bands(signed))), signed))
+    # Only the texts of lines that are compared are moved, if their names fit in
+    # every task; else all texts are shuffled once.
+    wanted = checkpointed(likely.select("line").distinct())
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    texts = _line_texts(rows).join(wanted, "line", "left_semi").dropDuplicates(["line"])
+    found = connected_components(_links(likely, texts), "a", "b")
     firsts = lines.groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
     firsts = checkpointed(firsts.join(found, F.col("line") == F.col("node"), "left").where("n > 1 OR node IS NOT NULL").select(
         "line", "first", F.coalesce("component", "line").alias("group")

@@ -185,10 +185,31 @@ def test_similar_lines_are_dropped(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, found).collect()}[2] == "other"
 
 
-def test_band_keys_do_not_depend_on_neighbours():
+def test_signatures_do_not_depend_on_neighbours():
     lines = ["abcdef", "a longer line of text", "abcde", "x" * 9]
-    together = line_dedup.band_keys(lines)
-    assert all((line_dedup.band_keys([t])[0] == k).all() for t, k in zip(lines, together))
+    together = line_dedup.signatures(lines)
+    assert all((line_dedup.signatures([t])[0] == k).all() for t, k in zip(lines, together))
+
+
+def test_similar_lines_match_brute_force(spark):
+    random = np.random.default_rng(3)
+    words = ["".join(random.choice(list("abcdefghij"), 5)) for _ in range(300)]
+    rows = []
+    for i in range(60):  # made-up lines, each with changed copies
+        line = list(random.choice(words, random.integers(6, 40)))
+        for _ in range(random.integers(1, 5)):
+            line = [w if random.random() > 0.04 else random.choice(words) for w in line]
+            rows.append((len(rows), " ".join(line)))
+    shingles = [{t[i:i + 5] for i in range(len(t) - 4)} for _, t in rows]
+    first = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j]):
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    missed = {i for i, f in enumerate(first) if i != f} ^ {r.id for r in found.collect()}
+    assert len(missed) <= 1  # banding finds a pair with probability 0.995
 
 
 def test_empty_tables(docs):
