@@ -27,7 +27,7 @@ BAND_ROWS = 4
 HASHES = BANDS * BAND_ROWS
 
 # Equal minima from which two lines are compared in full. At similarity 0.8 it
-# is 32 on average, and fewer than 22 once in ten thousand pairs.
+# is 32 on average, and fewer than 22 for one pair in ten thousand.
 LEAST_EQUAL = 22
 
 # Names of lines that are sent to every task, at most (8 MB).
@@ -213,30 +213,29 @@ def _likely(meetings: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def linked_in_cell(lines: list[int], texts: list[str]) -> list[tuple[int, int]]:
-    """Links that join all similar lines of a cell, without all of its pairs.
+    """Links that join all similar lines of a cell, one a line at most.
 
-    A line is compared with the members of each group so far until one is
-    similar enough; it then joins (and may merge) those groups.
+    Each line is compared at once with all later ones that no link joins to it
+    yet: its shingles are marked and the marks are counted in the others.
     """
-    links: list[tuple[int, int]] = []
-    groups: list[list[tuple[int, np.ndarray]]] = []
-    for line, text in sorted(zip(lines, texts)):
-        found, apart = [(line, _shingles(text))], []
-        mine = found[0][1]
-        for group in groups:
-            for other, theirs in group:
-                small, large = sorted((len(mine), len(theirs)))
-                if small < MIN_SIMILARITY * large:
-                    continue
-                common = len(np.intersect1d(mine, theirs, assume_unique=True))
-                if common >= MIN_SIMILARITY * (small + large - common):
-                    links.append((line, other))
-                    found = group + found
-                    break
-            else:
-                apart.append(group)
-        groups = [*apart, found]
-    return links
+    sets = list(map(_shingles, texts))
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sets = np.split(flat, np.cumsum(sizes)[:-1])
+    marks = np.zeros(len(flat), np.int32)
+    first = np.arange(len(lines))
+    for i, mine in enumerate(sets):
+        rest = np.flatnonzero(first[i + 1:] != first[i]) + i + 1
+        if not len(rest):
+            continue
+        marks[mine] = 1
+        common = np.add.reduceat(marks[np.concatenate([sets[j] for j in rest])], np.cumsum(sizes[rest]) - sizes[rest])
+        marks[mine] = 0
+        near = rest[common >= MIN_SIMILARITY * (sizes[i] + sizes[rest] - common)]
+        if len(near):
+            joined = np.unique(first[[i, *near]])
+            first[np.isin(first, joined)] = joined[0]
+    return [(lines[i], lines[j]) for i, j in enumerate(first) if i != j]
 
 
 def _links(meetings: DataFrame, lines: DataFrame) -> DataFrame:
