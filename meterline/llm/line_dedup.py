@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,9 @@ from meterline.llm.simhash import least_connected
 SHINGLE_CHARS = 5
 MIN_SIMILARITY = 0.8
 
-# Lines below this length say too little to be called repeated; they stay.
-MIN_CHARS = 30
+# Lines without a letter or digit, such as rules and braces, only structure a
+# text; they stay.
+WORD = re.compile(r"[^\W_]")
 
 # Ten bands of four minima find a pair at similarity 0.8 with probability 0.995.
 BANDS = 10
@@ -80,7 +82,7 @@ def signatures(lines: list[str]) -> np.ndarray:
 def _split_lines(text: str) -> list[tuple[int, str]]:
     """(line number, normalised line) of every line that takes part."""
     lines = enumerate(line.strip(" \t\r\v\f") for line in text.lower().split("\n"))
-    return [(at, line) for at, line in lines if len(line) >= MIN_CHARS]
+    return [(at, line) for at, line in lines if WORD.search(line)]
 
 
 def _name(line: str) -> int:
@@ -91,7 +93,8 @@ def _name(line: str) -> int:
 def _signed_lines(rows: DataFrame) -> DataFrame:
     """(id, at, line, signature) of every line; ``rows`` has (id, text).
 
-    Copies of a line within an Arrow batch have its signature only once.
+    Copies of a line within an Arrow batch have its signature only once. Lines
+    shorter than a shingle have none: they are compared by their names alone.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +107,7 @@ def _signed_lines(rows: DataFrame) -> DataFrame:
                     continue
                 docs, places, lines = zip(*found)
                 names = list(map(_name, lines))
-                new = {name: line for name, line in zip(names, lines) if name not in seen}
+                new = {name: line for name, line in zip(names, lines) if len(line) >= SHINGLE_CHARS and name not in seen}
                 seen.update(new)
                 signed = dict(zip(new, map(bytes, signatures(list(new.values()))))) if new else {}
                 yield pa.record_batch([
@@ -266,8 +269,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines are compared in lower case and without white space around them. Those
     that share at least 80% of their distinct five-character shingles (Jaccard)
     are linked; of all lines that links connect, the first by document id and
-    line number stays. Lines under ``MIN_CHARS`` characters and rows with a null
-    id or text do not take part.
+    line number stays. Lines shorter than a shingle must be equal. Lines without
+    a letter or digit and rows with a null id or text do not take part.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     signed = staged(_signed_lines(rows))
