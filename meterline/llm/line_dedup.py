@@ -297,19 +297,18 @@ def drop_repeated_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc
     """The documents without the lines that ``repeated_lines`` found.
 
     All rows and columns stay, also where no line is left. Null texts stay null.
-    Rows that repeat an id lose the same line numbers.
+    Rows that repeat an id lose the same line numbers; ``dropped_lines`` is added
+    with them (replacing a column of that name).
     """
-    dropped = repeated.groupBy(F.col("id").alias("__id")).agg(F.collect_set("at").alias("__at"))
+    dropped = repeated.groupBy(F.col("id").alias("__id")).agg(F.array_sort(F.collect_set("at")).alias("__at"))
     kept = F.filter(F.split(F.col(text_col), "\n"), lambda line, at: ~F.array_contains("__at", at))
     text = F.when(F.col("__at").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return docs.join(dropped, F.col(id_col) == F.col("__id"), "left").withColumn(text_col, text).drop("__id", "__at")
+    numbers = F.coalesce("__at", F.array().cast("array<int>"))
+    joined = docs.join(dropped, F.col(id_col) == F.col("__id"), "left")
+    return joined.withColumn(text_col, text).withColumn("dropped_lines", numbers).drop("__id", "__at")
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document its number of lines and those that repeat others."""
-    docs = read_table(spark, data_dir, "documents")
-    dropped = repeated_lines(docs).groupBy("id").agg(F.array_sort(F.collect_set("at")).alias("dropped_lines"))
-    lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
-    return lines.join(dropped, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", "n_lines", F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines")
-    )
+    """Every document without the lines that repeat others, and their numbers."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs, repeated_lines(docs))
