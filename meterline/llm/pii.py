@@ -53,13 +53,15 @@ def _nibbles(value: Column, key: str, attempt: Column) -> Column:
     return F.transform(F.split(stream, ""), lambda c: F.conv(c, 16, 10).cast("int"))
 
 
-def surrogate(value: Column, kind: Column, stream: Column) -> Column:
+def surrogate(value: Column, kind: Column, stream: Column, attempt: Column) -> Column:
     """A made-up value of the same kind and format, fixed by its keyed stream.
 
     Digits become digits and letters letters of the same case; separators stay.
     Emails move to a reserved domain, addresses to a reserved network, cards keep
     a valid check digit, telephone numbers their country code, and names the form
-    of address with its gender, the script and the number of parts.
+    of address with its gender, the script and the number of parts. Later attempts
+    draw longer names, domains and, in the end, telephone numbers, so that there
+    are enough of them for any number of values.
     """
     number = lambda i, below: F.pmod(F.element_at(stream, i) * 16 + F.element_at(stream, i + 1), F.lit(below))
 
@@ -75,20 +77,23 @@ def surrogate(value: Column, kind: Column, stream: Column) -> Column:
 
         return F.array_join(F.transform(F.split(text, ""), one), "")
 
-    email = F.concat(like(F.substring_index(value, "@", 1)), F.lit("@"), F.lower(F.hex(number(41, 256))), F.lit(".example.net"))
+    hexadecimal = lambda numbers: F.array_join(F.transform(numbers, lambda n: F.lower(F.hex(n))), "")
+    email = F.concat(like(F.substring_index(value, "@", 1)), F.lit("@"), F.lower(F.hex(number(41, 256))), hexadecimal(F.slice(stream, 43, attempt * 2)), F.lit(".example.net"))
     ip = F.concat_ws(".", 240 + number(1, 15), number(3, 256), number(5, 256), number(7, 254) + 1)
     shape = like(value, digits_only=True)
     first15 = F.substring(F.regexp_replace(shape, "[ -]", ""), 1, 15)
     card = F.concat(F.regexp_replace(shape, ".$", ""), luhn_digit(first15))
     country = F.regexp_extract(value, r"^\+\d{1,3}?(?=\D)|^\+\d{1,3}", 0)
-    phone = F.concat(country, F.regexp_replace(shape, r"^\+\d{1,3}?(?=\D)|^\+\d{1,3}", ""))
+    more = F.array_join(F.transform(F.slice(stream, 100, F.floor(attempt / 4).cast("int")), lambda n: F.pmod(n, F.lit(10)).cast("string")), "")
+    phone = F.concat(country, F.regexp_replace(shape, r"^\+\d{1,3}?(?=\D)|^\+\d{1,3}", ""), more)
     secret = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.lower(F.hex(F.element_at(stream, F.pmod(i, F.lit(128)) + 1)))), "")
     title = F.regexp_extract(value, r"^\S+", 0)
     syllables = F.when(value.rlike(r"\p{IsCyrillic}+$"), F.array(*map(F.lit, CYRILLIC))).otherwise(F.array(*map(F.lit, LATIN)))
     ending = F.when(value.rlike(rf"^(?:{WOMEN})\b"), F.when(value.rlike(r"\p{IsCyrillic}+$"), "на").otherwise("na")).otherwise(
         F.when(value.rlike(r"\p{IsCyrillic}+$"), "н").otherwise("n")
     )
-    part = lambda at: F.concat(F.initcap(F.concat(*(F.element_at(syllables, F.element_at(stream, at + i) + 1) for i in range(3)))), ending)
+    spoken = lambda numbers: F.array_join(F.transform(numbers, lambda n: F.element_at(syllables, n + 1)), "")
+    part = lambda at: F.concat(F.initcap(spoken(F.slice(stream, at, attempt + 3))), ending)
     name = F.concat_ws(" ", title, part(1), F.when(F.size(F.split(value, " ")) > 2, part(9)))
     return (
         F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
@@ -106,7 +111,7 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     drawn = values.withColumn("attempt", F.lit(0))
     while True:
         streams = drawn.withColumn("stream", _nibbles(F.col("value"), key, F.col("attempt")))
-        drawn = checkpointed(streams.withColumn("surrogate", surrogate(F.col("value"), F.col("kind"), F.col("stream"))).drop("stream"))
+        drawn = checkpointed(streams.withColumn("surrogate", surrogate(F.col("value"), F.col("kind"), F.col("stream"), F.col("attempt"))).drop("stream"))
         meeting = Window.partitionBy("surrogate").orderBy("attempt", "value")
         real = values.select(F.col("value").alias("surrogate")).withColumn("real", F.lit(True))
         checked = drawn.withColumn("n", F.row_number().over(meeting)).join(real, "surrogate", "left")
