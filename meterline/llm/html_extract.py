@@ -37,6 +37,15 @@ ASIDE_NAMES = frozenset(
     "promo promoted related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Words that go with those in one name, as in "site-header" or "comments-area".
+# Any other word makes it a name of something else, as in "no-sidebar".
+COMPANIONS = frozenset(
+    "area bar block bottom box button buttons container entry global google inner item items links list main mobile module outer page panel "
+    "post primary secondary section site slot top unit widgets wrap wrapper".split()
+)
+# Elements that hold the article, whatever their names say of the page's layout.
+HOLDERS = frozenset(("html", "body", *CONTENT_TAGS))
+
 # Pages with known content that the weights start from, per kind of place.
 PRIOR = {"content": (50.0, 1.0), "open": (50.0, 1.0), "beside": (1.0, 5.0)}
 TAG_SHARE = 0.2
@@ -46,8 +55,13 @@ MARKUP = ("tag", "gap")
 def _is_aside(tag: str, attributes: str) -> bool:
     if tag in ASIDE_TAGS:
         return True
-    names = " ".join(NAMED.findall(attributes)).lower() if attributes else ""
-    return bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    if tag in HOLDERS or not attributes:
+        return False
+    for name in " ".join(NAMED.findall(attributes)).lower().replace('"', " ").replace("'", " ").split():
+        words = set(re.split(r"[\W\d_]+", name)) - {""}
+        if not ASIDE_NAMES.isdisjoint(words) and words <= ASIDE_NAMES | COMPANIONS:
+            return True
+    return False
 
 
 def scan(html: str) -> list[tuple[str, str]]:
