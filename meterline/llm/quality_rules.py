@@ -18,9 +18,7 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# Common words per language: taken from at most this many documents each; their
-# frequencies are then counted over all documents.
-WORD_LIST_ROWS = 1_000
+# Common words per language.
 COMMON_WORDS = 40
 
 # Largest Jensen-Shannon distance (0 to 1) to the nearest language, and the
@@ -97,12 +95,9 @@ def distance(histogram: np.ndarray, references: np.ndarray) -> float:
     return float(np.sqrt(max(terms.sum(axis=1).min() / 2, 0)))
 
 
-def common_words(docs: DataFrame, rows: int = WORD_LIST_ROWS, words: int = COMMON_WORDS) -> list[str]:
-    """The most frequent words of each language, in a bounded set of documents."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = docs.where("lang IS NOT NULL").select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
-    texts = docs.join(chosen.select("id").distinct(), "id", "left_semi").where("lang IS NOT NULL")
-    counted = texts.select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''").groupBy("lang", "word").count()
+def common_words(docs: DataFrame, words: int = COMMON_WORDS) -> list[str]:
+    """The most frequent words of each language over all of its documents."""
+    counted = docs.where("lang IS NOT NULL").select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''").groupBy("lang", "word").count()
     best = Window.partitionBy("lang").orderBy(F.col("count").desc(), "word")
     top = counted.withColumn("n", F.row_number().over(best)).where(F.col("n") <= words)
     return sorted({r.word for r in top.select("word").collect()})
