@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Callable
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # Words whose ids a Python worker remembers between texts.
 REMEMBERED = 300_000
@@ -33,7 +35,8 @@ def load_encoding(model_json: str) -> tiktoken.Encoding:
     """A byte-level BPE file of the ``tokenizers`` library as rank table.
 
     Ids can serve as merge ranks only if later merges have larger ids, which is
-    checked. Special tokens in a text are treated as ordinary text.
+    checked. The file's added tokens are left out, so texts that quote one need
+    the library itself.
     """
     spec = json.loads(model_json)
     special = {t["content"] for t in spec.get("added_tokens", ())}
@@ -50,7 +53,8 @@ def encoder(model_json: str) -> Callable[[str], bytes]:
 
     No token spans the start of a word that follows a single space, so words are
     looked up among those seen before, and a text's new words are encoded in one
-    call. Texts with longer runs of white space around a space are encoded whole.
+    call. Texts with longer runs of white space around a space are encoded whole,
+    and those that quote an added token, such as an end marker, by ``tokenizers``.
     """
     key = hash(model_json)
     if key in _encoders:
@@ -59,11 +63,21 @@ def encoder(model_json: str) -> Callable[[str], bytes]:
     spaced = np.zeros(encoding.max_token_value + 1, dtype=bool)
     spaced[[i for token, i in encoding._mergeable_ranks.items() if token[:1] == b" "]] = True
     known: dict[str, bytes] = {}
+    added = [re.escape(t["content"]) for t in json.loads(model_json).get("added_tokens", ())]
+    quoted = re.compile("|".join(added) or r"(?!)")
+    exact: list[Tokenizer] = []
+
+    def marked(text: str) -> bytes:
+        if not exact:
+            exact.append(Tokenizer.from_str(model_json))
+        return array("I", exact[0].encode(text, add_special_tokens=False).ids).tobytes()
 
     def whole(text: str) -> bytes:
         return array("I", encoding.encode_ordinary(text)).tobytes()
 
     def encode(text: str) -> bytes:
+        if quoted.search(text):
+            return marked(text)
         first, *words = text.split(" ")
         found = list(map(known.get, words))
         if None in found:
