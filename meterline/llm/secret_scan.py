@@ -131,8 +131,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     known = F.filter("spans", lambda s: s["kind"] != RANDOM)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in (ASSIGN, ACCESS, HEX)]
     return scan(read_table(spark, data_dir, "documents")).select(
-        "doc_id", *counts, F.sha2(written(known), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
+        "doc_id", *map(count, (ASSIGN, ACCESS, HEX)), F.sha2(written(known), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
     )

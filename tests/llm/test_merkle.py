@@ -1,6 +1,8 @@
 """The Merkle manifest against a brute-force version on small made-up rows."""
 
 import hashlib
+import re
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -72,3 +74,13 @@ def test_one_row_and_no_rows(spark):
     row = (1, "a", "en", 2, "hi", "", 0)
     assert found(spark, [row])[1] == [(1, leaf_of(row), leaf_of(row), leaf_of(row), [])]
     assert found(spark, [])[1] == []
+
+
+def test_changed_documents_fail_their_proof(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").collect()
+    changed = {r.doc_id for r in docs if zlib.crc32(str(r.doc_id).encode()) % 3 == 0 and re.search("[A-Z]", r.text or "")}
+    rows = merkle.document_manifest(spark, odd_dir).collect()
+    assert len(rows) == len(docs) and {r.doc_id for r in rows if not r.verified} == changed
+    want = expected([tuple(r[f] for f in merkle.FIELDS) for r in docs])
+    proofs = [(*row, sha("".join(left + right for left, right in path))) for *row, path in want]
+    assert ordered((r.doc_id, r.leaf, r.subroot, r.root, r.proof_sha256) for r in rows) == ordered(proofs)

@@ -1,5 +1,6 @@
 """Secret scans against a plain search. All keys and passwords are made up for the test."""
 
+import hashlib
 import os
 import random
 import re
@@ -53,3 +54,14 @@ def test_rows_with_nulls_repeats_and_long_texts(spark):
     found = sorted((r.doc_id or 0, [tuple(s) for s in r.spans]) for r in secret_scan.scan(docs).collect())
     assert found == [(0, [("access", 0, 20)]), (1, []), (2, []), (4, []), (4, [("access", 200_000, 200_020)])]
     assert secret_scan.scan(docs.limit(0)).count() == 0
+
+
+def test_every_document_of_a_folder(spark, odd_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
+    rows = secret_scan.document_secrets(spark, odd_dir).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = known_spans(texts[r.doc_id])
+        written = ",".join(f"{secret_scan.KINDS[k]}:{a}:{b}" for a, k, b in spans)
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[1] == k for s in spans) for k in range(3))
+        assert r.base_sha256 == hashlib.sha256(written.encode()).hexdigest() and set(written.split(",")) <= set(r.spans.split(","))

@@ -63,3 +63,13 @@ def test_neighbours_on_the_curve_are_neighbours_in_space():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     steps = np.abs(np.diff(grid[vector_codes.hilbert_order(grid)], axis=0)).sum(axis=1)
     assert (steps == 1).all()
+
+
+def test_errors_add_up_per_label(spark, odd_dir):
+    rows = vector_codes.embedding_codes(spark, odd_dir).collect()
+    vectors = {r.vec_id: r.label for r in spark.read.parquet(f"{odd_dir}/embeddings.parquet").where("embedding IS NOT NULL").collect()}
+    assert {r.vec_id for r in rows} == set(vectors) and len({r.codebooks_sha256 for r in rows}) == 1
+    totals = {}
+    for r in rows:
+        totals[vectors[r.vec_id]] = totals.get(vectors[r.vec_id], 0) + r.error
+    assert all(r.label_error == totals[vectors[r.vec_id]] and len(r.code) == 32 for r in rows)
