@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from meterline import config as C
 from meterline.functions import text
-from meterline.operators.joins import bounded_broadcast, collect_bounded
+from meterline.operators.joins import sized
 
-# Largest label table that is shipped to every task instead of shuffled.
-MAX_BROADCAST_LABELS = 200_000
+
+# What makes two submissions repeats of each other.
+FIRST_KEYS = ["dataset_year", "property_id"]
 
 
 def keep_first(df: DataFrame, keys: list[str], order_col: str, count_col: str | None = None) -> DataFrame:
@@ -90,33 +91,22 @@ def type_label_map(
 def relabel_types(df: DataFrame, labels: DataFrame, type_col: str = C.TYPE_COLUMN) -> DataFrame:
     """Replace each row's type by its final label (null labels match each other).
 
-    The label table has one row per distinct label; it is broadcast when its
-    size is checked to be small, else joined by a shuffle.
+    The label table has one row per distinct label.
     """
-    small = bounded_broadcast(labels.select("raw_label", "final_label"), MAX_BROADCAST_LABELS)
+    small = labels.select("raw_label", "final_label")
     joined = df.join(small, df[type_col].eqNullSafe(small["raw_label"]), "left")
     return joined.withColumn(type_col, F.col("final_label")).drop("raw_label", "final_label")
 
 
-# Largest set of distinct place texts that is title-cased once and broadcast.
-MAX_BROADCAST_PLACES = 200_000
-
-
-def title_case_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+def title_case_columns(df: DataFrame, columns: list[str], source: DataFrame | None = None) -> DataFrame:
     """Replace text columns by their title case.
 
-    Place names repeat across many rows, so the distinct texts are title-cased
-    once and joined back through a size-checked broadcast; above the bound
-    the expression runs on every row instead.
+    Place names repeat across many rows, so each distinct text is title-cased
+    once and joined back. ``source`` may name a cheaper table that holds at least
+    the texts of ``df``.
     """
-    values = df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("_raw")).where(
-        F.col("_raw").isNotNull()
-    ).distinct()
-    titled = values.select("_raw", text.title_case("_raw").alias("_title"))
-    rows = collect_bounded(titled, MAX_BROADCAST_PLACES)
-    if rows is None:
-        return df.withColumns({c: text.title_case(c) for c in columns})
-    lookup = F.broadcast(df.sparkSession.createDataFrame(rows, titled.schema))
+    values = (source or df).select(F.explode(F.array(*[F.col(c) for c in columns])).alias("_raw")).where("_raw IS NOT NULL").distinct()
+    lookup = sized(values.select("_raw", text.title_case("_raw").alias("_title")))
     out = df
     for c in columns:
         m = lookup.withColumnRenamed("_raw", f"_raw_{c}").withColumnRenamed("_title", f"_title_{c}")
@@ -161,10 +151,9 @@ def weather_year_means(weather: DataFrame, measures=C.WEATHER_MEASURES) -> DataF
 def attach_weather(df: DataFrame, weather: DataFrame, measures=C.WEATHER_MEASURES) -> DataFrame:
     """Left join of the yearly weather means; unknown years get nulls.
 
-    The means have one row per distinct weather year, a count checked before
-    it is broadcast.
+    The means have one row per distinct weather year.
     """
-    means = bounded_broadcast(weather_year_means(weather, measures).drop("n_rows"), 100_000)
+    means = sized(weather_year_means(weather, measures).drop("n_rows"))
     return df.join(means, "year", "left")
 
 
@@ -186,21 +175,26 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 class CleanRun:
-    """Intermediate results of one cleaning run over a raw submissions table.
+    """The steps of one cleaning run over a raw submissions table.
 
-    ``first`` is the staged first submission per (dataset_year, property_id);
-    the other results are lazy views of it, so all reports of one run share a
-    single de-duplication shuffle.
+    ``first`` is the first submission per (dataset_year, property_id). All steps
+    are lazy plans over the raw table; only the type labels and the place names,
+    which have a row per distinct text, are computed once and joined.
     """
 
-    def __init__(self, raw: DataFrame, weather: DataFrame, stage_first: bool = True, order_col: str = "source_order"):
+    def __init__(self, raw: DataFrame, weather: DataFrame, order_col: str = "source_order"):
         self.raw = raw
         self.weather = weather
-        first = keep_first(raw, ["dataset_year", "property_id"], order_col, count_col="n_submissions")
-        self.first = stage(first) if stage_first else first
+        self.order_col = order_col
+        self.first = keep_first(raw, FIRST_KEYS, order_col, count_col="n_submissions")
+        self._labels: DataFrame | None = None
 
     def labels(self) -> DataFrame:
-        return type_label_map(self.first.drop("n_submissions"))
+        """Every raw type label with its count and final label."""
+        if self._labels is None:
+            typed = self.raw.select(*FIRST_KEYS, self.order_col, C.TYPE_COLUMN)
+            self._labels = sized(type_label_map(keep_first(typed, FIRST_KEYS, self.order_col)))
+        return self._labels
 
     def quality_passed(self) -> DataFrame:
         return self.first.where(passes_quality())
@@ -212,7 +206,7 @@ class CleanRun:
         """The clean panel with every rule applied except the EUI cutoff."""
         relabelled = relabel_types(self.fuel_kept(), self.labels())
         places = [raw for _, raw, kind in C.CLEAN_FIELDS if kind == "title"]
-        titled = title_case_columns(relabelled, places)
+        titled = title_case_columns(relabelled, places, source=self.raw)
         return attach_weather(parse_clean_fields(titled, titled=True), self.weather).select(*C.CLEAN_COLUMNS)
 
     def clean(self) -> DataFrame:

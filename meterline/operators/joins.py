@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def collect_bounded(df: DataFrame, max_rows: int):
-    """The rows of ``df`` if it has at most ``max_rows`` of them, else None."""
-    rows = df.limit(max_rows + 1).collect()
-    return None if len(rows) > max_rows else rows
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """Return ``small`` marked for broadcast only if it has at most ``max_rows`` rows.
+def sized(side: DataFrame) -> DataFrame:
+    """Compute a join side once, so that Spark knows its size.
 
-    The check runs the small side once (``limit(max_rows + 1)``), and the
-    rows that pass it are handed back as a local relation, so the join does
-    not compute that side a second time. Above the bound the side is returned
-    as it is and joins by shuffle, where adaptive execution can still split
-    skewed keys.
+    Spark then broadcasts it only if it is smaller than
+    ``spark.sql.autoBroadcastJoinThreshold``; a larger side is shuffled, where
+    adaptive execution splits skewed keys. The rows are written to the shared
+    checkpoint folder, or kept in memory and on disk if the session has none.
     """
-    rows = collect_bounded(small, max_rows)
-    if rows is None:
-        return small
-    local = small.sparkSession.createDataFrame(rows, schema=small.schema)
-    return F.broadcast(local)
+    folder = side.sparkSession.sparkContext.getCheckpointDir()
+    if not folder:
+        kept = side.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
+    path = f"{folder}/{uuid.uuid4().hex}"
+    side.write.parquet(path)
+    return side.sparkSession.read.schema(side.schema).parquet(path)
 
 
 def attach_scalars(df: DataFrame, scalars: dict[str, object]) -> DataFrame:

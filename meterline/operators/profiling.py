@@ -13,58 +13,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.functions.stats import QUARTILES
+from meterline.functions.stats import QUARTILES, pearson
 from meterline.functions.text import col_of
-from meterline.operators.joins import bounded_broadcast
-from meterline.operators.quantiles import exact_quantiles
+from meterline.operators.joins import sized
+from meterline.operators.quantiles import column_quantiles, exact_quantiles
 
-# Largest per-group statistics table that is broadcast back onto the rows.
-MAX_BROADCAST_GROUPS = 500_000
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Columns declared as integer, float or decimal, in table order."""
+    return [f.name for f in df.schema if isinstance(f.dataType, T.NumericType)]
 
-def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
+
+def numeric_summary(df: DataFrame, columns: list[str] | None = None, target: str | None = None) -> DataFrame:
     """Min, interpolated quartiles, mean, max, null and row count of each column.
 
-    One aggregate gives min, mean, max and null counts of every column; the
-    quartiles come from the bounded-memory exact search over the columns in
-    long form (column name as the group).
+    Without ``columns``, every column of a numeric type is summarised. NaN counts
+    as null, and a column without values has null statistics. With ``target``,
+    ``r`` is each column's Pearson correlation with that column over all rows,
+    null if either holds a null or is constant.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [
-            F.min(v).alias(f"min_{i}"),
-            F.avg(v).alias(f"mean_{i}"),
-            F.max(v).alias(f"max_{i}"),
-            F.count_if(v.isNull()).alias(f"null_{i}"),
-        ]
-    wide = df.agg(*aggs, F.count(F.lit(1)).alias("n_rows"))
-    rows = [
+    columns = numeric_columns(df) if columns is None else columns
+    if not columns:
+        columns, df = ["_none"], df.select(F.lit(None).cast("double").alias("_none")).limit(0)
+
+    def value(c: str) -> Column:
+        x = F.col(f"`{c}`").cast("double")
+        return F.when(~F.isnan(x), x)
+
+    wide = df.agg(F.count(F.lit(1)).alias("n_rows"), *[
         F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"min_{i}").alias("min"),
-            F.col(f"mean_{i}").alias("mean"),
-            F.col(f"max_{i}").alias("max"),
-            F.col(f"null_{i}").cast("long").alias("n_null"),
-            F.col("n_rows").alias("n_rows"),
-        )
+            F.lit(c).alias("column_name"), F.min(value(c)).alias("min"), F.avg(value(c)).alias("mean"), F.max(value(c)).alias("max"),
+            F.count_if(value(c).isNull()).cast("long").alias("n_null"),
+            (pearson(value(c), value(target)) if target else F.lit(None).cast("double")).alias("r"),
+        ).alias(f"_s{i}")
         for i, c in enumerate(columns)
-    ]
-    basic = wide.select(F.inline(F.array(*rows)))
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in columns])).alias("_s")
-    ).select("_s.*")
-    qs = exact_quantiles(long, "_v", QUARTILES, ["column_name"], out="_q")
-    return basic.join(qs, "column_name", "left").select(
-        "column_name",
-        "min",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        "mean",
-        F.col("_q")[2].alias("q3"),
-        "max",
-        "n_null",
-        "n_rows",
+    ])
+    basic = wide.select("n_rows", F.inline(F.array(*[f"_s{i}" for i in range(len(columns))]))).where("column_name != '_none'")
+    quartiles = column_quantiles(df, columns, QUARTILES).select(F.col("column_name").alias("_c"), "q")
+    # A column varies with itself exactly, whatever the rounding of its sums.
+    r = F.when(F.col("r").isNotNull() & (F.col("column_name") == F.lit(target)), F.lit(1.0)).otherwise(F.col("r"))
+    return basic.join(quartiles, F.col("column_name") == F.col("_c"), "left").select(
+        "column_name", "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), "mean", F.col("q")[2].alias("q3"), "max",
+        "n_null", "n_rows", r.alias("r"),
     )
 
 
@@ -168,7 +158,7 @@ def box_stats(df: DataFrame, value_col: str, group_cols: list[str]) -> DataFrame
     ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
-    quart = bounded_broadcast(quart, MAX_BROADCAST_GROUPS)
+    quart = sized(quart)
     fences = quart.select(*group_cols, "_lo", "_hi")
     keyed = rows.join(fences, [rows[g].eqNullSafe(fences[g]) for g in group_cols], "inner").select(
         *[rows[g] for g in group_cols], "_v", "_lo", "_hi"
@@ -196,7 +186,7 @@ def flag_outside_whiskers(df: DataFrame, value_col: str, group_col: str) -> Data
     with ``direction`` 'low' or 'high'."""
     grouped = df.where(F.col(group_col).isNotNull())
     stats = box_stats(grouped, value_col, [group_col]).select(group_col, "lower_whisker", "upper_whisker")
-    stats = bounded_broadcast(stats, MAX_BROADCAST_GROUPS)
+    stats = sized(stats)
     v = F.col(value_col)
     joined = grouped.join(stats, group_col, "inner")
     direction = F.when(v < F.col("lower_whisker"), "low").when(v > F.col("upper_whisker"), "high")
@@ -229,7 +219,7 @@ def kernel_density(
     span = F.col("_max") - F.col("_min")
     width = F.greatest(F.col("_h") / bins_per_bandwidth, span / max_bins)
     stats = stats.withColumn("_w", F.when(width > 0, width).otherwise(F.lit(1.0)))
-    small = bounded_broadcast(stats.select("_g", "_h", "_w", "_min", "_max"), MAX_BROADCAST_GROUPS)
+    small = sized(stats.select("_g", "_h", "_w", "_min", "_max"))
     binned = (
         rows.join(small, rows["_g"].eqNullSafe(small["_g"]), "inner")
         .select(rows["_g"], "_v", "_h", "_min", "_max", F.floor((F.col("_v") - F.col("_min")) / F.col("_w")).alias("_bin"))

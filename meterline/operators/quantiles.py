@@ -1,167 +1,111 @@
-"""Exact interpolated quantiles with bounded memory, per group.
+"""Exact interpolated quantiles of many columns, per group, from two short passes.
 
 The p-quantile of n sorted values sits at 0-based position (n - 1) p,
-interpolated between its two neighbours. Rather than gathering every
-distinct value of a group in one task, the rank is found by range
-narrowing: each round counts the rows of the current value interval in
-equal-width buckets (one small aggregate), keeps the bucket holding the
-wanted rank and continues inside that bucket's actual min and max. A bucket
-whose rows all share one value, or that has few enough rows to read, ends
-the search. Every round is a scan with map-side aggregation; only bucket
-counts (groups x targets x buckets rows) and at most ``read_max`` values
-per target reach the driver.
+interpolated between its two neighbours. A mergeable sketch first brackets that
+position between two values of the column. Then the rows below each bracket are
+counted, and only values inside brackets, a few in ten thousand, are sorted.
+Columns stay side by side, and no group's values meet on the driver or, unless
+they lie in one bracket, in one task.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-BUCKETS = 4096
-READ_MAX = 20_000
-MAX_GROUPS = 100_000
-MAX_ROUNDS = 16
+from meterline.operators.joins import sized
 
+# Ranks of the sketch are off by n / ACCURACY at most; brackets reach twice as far.
+ACCURACY = 10_000
 
-def _group_key(row, groups):
-    return tuple(row[g] for g in groups)
 
+def same_keys(left: list[str], right: list[str]) -> Column:
+    """All keys equal, with null equal to null."""
+    return reduce(lambda a, b: a & b, (F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right)))
 
-def _group_filter(groups, keys_df_cols):
-    return [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys_df_cols)]
 
-
-def exact_quantiles(
-    df: DataFrame, value_col: str, probs, group_cols=(), out: str = "q", buckets: int = BUCKETS, read_max: int = READ_MAX
+def column_quantiles(
+    df: DataFrame, columns: list[str], probs, group_cols: list[str] = (), accuracy: int = ACCURACY
 ) -> DataFrame:
-    """(group columns..., ``out`` array of quantiles, ``_n`` non-null count) per group.
+    """(group columns..., column_name, ``q`` array of quantiles, ``n`` values) per group and column.
 
-    Groups with no non-null value are absent. Results equal Spark's exact
-    ``percentile`` (linear interpolation at (n - 1) p).
+    Nulls and NaN are no values; a group and column without values has no row.
+    Results equal Spark's exact ``percentile`` at any ``accuracy``: should a
+    bracket miss its rank, it is opened towards it.
     """
-    spark = df.sparkSession
-    groups = list(group_cols)
-    probs = [float(p) for p in probs]
-    x = df.select(*groups, F.col(value_col).cast("double").alias("_x")).where(
-        F.col("_x").isNotNull() & ~F.isnan("_x")
+    groups = [f"_g{i}" for i in range(len(group_cols))]
+    values = [f"_v{c}" for c in range(len(columns))]
+    numbers = [F.col(f"`{c}`").cast("double") for c in columns]
+    rows = df.select(
+        *[F.col(g).alias(a) for g, a in zip(group_cols, groups)],
+        *[F.when(~F.isnan(x), x).alias(v) for x, v in zip(numbers, values)],
+    )
+    targets = [(c, float(p)) for c in range(len(columns)) for p in probs]
+    around = [min(max(float(p) + side * 2 / accuracy, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    sketch = rows.groupBy(*groups).agg(*[F.percentile_approx(v, around, accuracy).alias(f"_q{v}") for v in values], *[F.count(v).alias(f"_n{v}") for v in values])
+    unknown = f"array_repeat(CAST(NULL AS DOUBLE), {len(around)})"
+    ends = _listed([f"coalesce(_q{v}, {unknown})" for v in values])
+    joined, end, n = _attach(rows, sketch.select(*groups, F.expr(f"flatten({ends})").alias("_ends"), _array([f"_n{v}" for v in values], "_n")), groups, "_ends", "_n")
+
+    # How many values lie below each bracket, and up to its end.
+    counted = joined.groupBy(*groups).agg(
+        _array([f"count_if({values[c]} < {end(2 * t)})" for t, (c, _) in enumerate(targets)], "_below"),
+        _array([f"count_if({values[c]} <= {end(2 * t + 1)})" for t, (c, _) in enumerate(targets)], "_upto"),
+        F.expr(f"any_value({_listed(map(end, range(2 * len(targets))))})").alias("_ends"),
+        F.expr(f"any_value({_listed(map(n, range(len(columns))))})").alias("_n"),
     )
-    x = x.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = x.groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max")
-        ).limit(MAX_GROUPS + 1).collect()
-        if len(stats) > MAX_GROUPS:
-            raise ValueError(f"more than {MAX_GROUPS} groups")
-        # target: (group key, 0-based rank) -> value
-        found: dict[tuple, float] = {}
-        to_read: list[tuple] = []
-        # open search: (group key, rank) -> [lo, hi, rows below lo]
-        open_: dict[tuple, list] = {}
-        info = {}
-        for r in stats:
-            key = _group_key(r, groups)
-            n = r["_n"]
-            info[key] = n
-            for p in probs:
-                pos = (n - 1) * p
-                for rank in {int(math.floor(pos)), min(int(math.floor(pos)) + 1, n - 1)}:
-                    if r["_min"] == r["_max"]:
-                        found[(key, rank)] = r["_min"]
-                    elif n <= read_max:
-                        to_read.append((key, rank, r["_min"], r["_max"], 0))
-                    else:
-                        open_[(key, rank)] = [r["_min"], r["_max"], 0]
-        _read_windows(spark, x, groups, to_read, found)
-        rounds = 0
-        while open_:
-            rounds += 1
-            if rounds > MAX_ROUNDS:
-                raise RuntimeError("quantile search did not converge")
-            intervals = {}
-            for (key, rank), (lo, hi, below) in open_.items():
-                intervals.setdefault((key, lo, hi), len(intervals))
-            iv_rows = [tuple(key) + (iv, lo, hi) for (key, lo, hi), iv in intervals.items()]
-            iv_schema = T.StructType(
-                [T.StructField(f"_g{i}", x.schema[g].dataType) for i, g in enumerate(groups)]
-                + [T.StructField("_iv", T.IntegerType()), T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())]
-            )
-            iv_df = F.broadcast(spark.createDataFrame(iv_rows, iv_schema))
-            cond = [F.col("_x") >= F.col("_lo"), F.col("_x") <= F.col("_hi")] + _group_filter(
-                groups, [f"_g{i}" for i in range(len(groups))]
-            )
-            joined = x.join(iv_df, cond, "inner")
-            width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-            bucket = F.least(F.floor((F.col("_x") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
-            counts = (
-                joined.select("_iv", "_x", bucket.alias("_b"))
-                .groupBy("_iv", "_b")
-                .agg(F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
-                .collect()
-            )
-            per_iv = defaultdict(list)
-            for c in counts:
-                per_iv[c["_iv"]].append((c["_b"], c["_c"], c["_mn"], c["_mx"]))
-            to_read = []
-            next_open = {}
-            for (key, rank), (lo, hi, below) in open_.items():
-                iv = intervals[(key, lo, hi)]
-                seen = below
-                for b, c, mn, mx in sorted(per_iv[iv]):
-                    if rank < seen + c:
-                        if mn == mx:
-                            found[(key, rank)] = mn
-                        elif c <= read_max:
-                            to_read.append((key, rank, mn, mx, seen))
-                        else:
-                            next_open[(key, rank)] = [mn, mx, seen]
-                        break
-                    seen += c
-            _read_windows(spark, x, groups, to_read, found)
-            open_ = next_open
-        rows = []
-        for key, n in info.items():
-            qs = []
-            for p in probs:
-                pos = (n - 1) * p
-                i = int(math.floor(pos))
-                j = min(i + 1, n - 1)
-                vi, vj = found[(key, i)], found[(key, j)]
-                qs.append(vi + (pos - i) * (vj - vi))
-            rows.append(tuple(key) + (qs, n))
-        schema = T.StructType(
-            [T.StructField(g, x.schema[g].dataType) for g in groups]
-            + [T.StructField(out, T.ArrayType(T.DoubleType())), T.StructField("_n", T.LongType())]
-        )
-        return spark.createDataFrame(rows, schema)
-    finally:
-        x.unpersist()
-
-
-def _read_windows(spark, x: DataFrame, groups: list[str], windows: list[tuple], found: dict) -> None:
-    """Read the values of small windows (each at most ``READ_MAX`` rows) in one
-    job and resolve their ranks: (key, rank, lo, hi, rows below lo)."""
-    if not windows:
-        return
-    distinct = {}
-    for key, rank, lo, hi, seen in windows:
-        distinct.setdefault((key, lo, hi), len(distinct))
-    rows = [tuple(key) + (wid, lo, hi) for (key, lo, hi), wid in distinct.items()]
-    schema = T.StructType(
-        [T.StructField(f"_g{i}", x.schema[g].dataType) for i, g in enumerate(groups)]
-        + [T.StructField("_w", T.IntegerType()), T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())]
+    # A place is a target's bracket, and the ranks of its two neighbours in there.
+    places = sized(counted.select(*groups, F.expr(_listed(
+        f"struct({t} AS t, _n[{c}] AS n, ({p}D * (_n[{c}] - 1)) AS position, _below[{t}] AS below, _upto[{t}] AS upto, _ends[{2 * t}] AS low, _ends[{2 * t + 1}] AS high)"
+        for t, (c, p) in enumerate(targets)
+    )).alias("_t")).select(*groups, F.expr("""transform(_t, x -> struct(
+        x.t, x.n, x.position - floor(x.position) AS share,
+        if(floor(x.position) < x.below, double('-inf'), x.low) AS low,
+        if(least(floor(x.position) + 1, x.n - 1) >= x.upto, double('inf'), x.high) AS high,
+        floor(x.position) - if(floor(x.position) < x.below, 0, x.below) AS rank,
+        least(floor(x.position) + 1, x.n - 1) - if(floor(x.position) < x.below, 0, x.below) AS after
+    ))""").alias("_places")))
+
+    # The values inside brackets, counted, in order.
+    joined, low, high = _attach(rows, places.select(*groups, F.col("_places.low").alias("_low"), F.col("_places.high").alias("_high")), groups, "_low", "_high")
+    inside = _listed(f"if({values[c]} BETWEEN {low(t)} AND {high(t)}, struct({t} AS t, {values[c]} AS value), NULL)" for t, (c, _) in enumerate(targets))
+    found = joined.select(*groups, F.expr(f"inline(array_compact({inside}))")).groupBy(*groups, "t", "value").count()
+    order = Window.partitionBy(*groups, "t").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    asked = places.select(*[F.col(g).alias(f"{g}_") for g in groups], F.inline("_places")).withColumnRenamed("t", "_t")
+    found = found.withColumn("upto", F.sum("count").over(order)).join(asked, same_keys(["t", *groups], ["_t", *[f"{g}_" for g in groups]]))
+    each = found.groupBy(*groups, "t", "n", "share").agg(
+        F.expr("min(if(upto > rank, value, NULL))").alias("from"), F.expr("min(if(upto > after, value, NULL))").alias("to")
     )
-    table = F.broadcast(spark.createDataFrame(rows, schema))
-    cond = [F.col("_x") >= F.col("_lo"), F.col("_x") <= F.col("_hi")] + _group_filter(
-        groups, [f"_g{i}" for i in range(len(groups))]
+    name = F.array(*[F.lit(c) for c in columns])[F.floor(F.col("t") / len(probs)).cast("int")]
+    return each.groupBy(*groups, name.alias("column_name"), "n").agg(
+        F.expr("sort_array(collect_list(struct(t, from + share * (to - from) AS value))).value").alias("q")
+    ).select(*[F.col(a).alias(g) for g, a in zip(group_cols, groups)], "column_name", "q", "n")
+
+
+def _listed(parts) -> str:
+    return f"array({', '.join(parts)})"
+
+
+def _array(parts, name: str) -> Column:
+    return F.expr(_listed(parts)).alias(name)
+
+
+def _attach(rows: DataFrame, table: DataFrame, groups: list[str], *arrays: str) -> tuple:
+    """Rows with the arrays of their group, and for each array a function from a
+    place to the SQL text of its element. Without groups there is one row of
+    arrays, whose elements are constants."""
+    if not groups:
+        row = table.first()
+        return rows, *[lambda i, a=row[name]: "CAST(NULL AS DOUBLE)" if a[i] is None else f"{a[i]}L" if isinstance(a[i], int) else f"double('{a[i]!r}')" for name in arrays]
+    side = sized(table.withColumnsRenamed({g: f"{g}_" for g in groups}))
+    return rows.join(side, same_keys(groups, [f"{g}_" for g in groups])), *[lambda i, name=name: f"{name}[{i}]" for name in arrays]
+
+
+def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), out: str = "q", accuracy: int = ACCURACY) -> DataFrame:
+    """(group columns..., ``out`` array of quantiles, ``_n`` values) of one column per group."""
+    return column_quantiles(df, [value_col], probs, list(group_cols), accuracy).select(
+        *group_cols, F.col("q").alias(out), F.col("n").alias("_n")
     )
-    values = defaultdict(list)
-    for r in x.join(table, cond, "inner").select("_w", "_x").collect():
-        values[r["_w"]].append(r["_x"])
-    for key, rank, lo, hi, seen in windows:
-        ordered = sorted(values[distinct[(key, lo, hi)]])
-        found[(key, rank)] = ordered[rank - seen]

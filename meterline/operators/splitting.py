@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.joins import bounded_broadcast
+from meterline.operators.joins import sized
 from meterline.operators.quantiles import exact_quantiles
 
 HASH_BUCKET_BITS = 16
@@ -60,7 +60,7 @@ def rank_within(df: DataFrame, group_col: str, keys: list[str], seed: int, purpo
         "_group_rows", F.sum("_n").over(Window.partitionBy(group_col))
     )
     # At most (number of groups) x 2^bits rows, a bound set by the bucket width.
-    offsets = bounded_broadcast(offsets.select(group_col, "_b", "_offset", "_group_rows"), 1_000_000)
+    offsets = sized(offsets.select(group_col, "_b", "_offset", "_group_rows"))
     joined = hashed.join(offsets, [group_col, "_b"], "inner")
     in_bucket = Window.partitionBy(group_col, "_b").orderBy("_h", *keys)
     return joined.withColumn("_rank", F.col("_offset") + F.row_number().over(in_bucket)).drop("_h", "_b", "_offset")

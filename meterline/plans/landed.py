@@ -70,7 +70,7 @@ def clean_landed_rows(records: DataFrame, weather: DataFrame) -> DataFrame:
     raw = records.withColumn("_order", F.struct("page_no", "record_no")).select(
         "dataset_year", "_order", *C.RAW_FIELDS
     )
-    return cleaning.CleanRun(raw, weather, stage_first=False, order_col="_order").clean()
+    return cleaning.CleanRun(raw, weather, order_col="_order").clean()
 
 
 def clean_landed_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from meterline import config as C
 from meterline.operators import design as design_ops
 from meterline.operators import evaluation, forests, linear, splitting, trees
 from meterline.operators.cleaning import stage
-from meterline.operators.joins import bounded_broadcast
+from meterline.operators.joins import sized
 from meterline.plans import panel
 from meterline.session import fingerprint, new_run_id
 from meterline.sources import snapshots
@@ -253,7 +253,7 @@ def cv_baseline_metrics(spark: SparkSession, data_dir: str, k: int = C.CV_FOLDS)
         slope.alias("fit_slope"),
         ((F.col("o_sy2") - slope * F.col("o_sx")) / F.col("o_nxy")).alias("fit_intercept"),
     )
-    fits = bounded_broadcast(fits, 100_000)
+    fits = sized(fits)
     type_fold = folds.groupBy(C.TYPE_COLUMN, "fold").agg(F.sum(y).alias("s"), F.count(y).alias("n"))
     wt = Window.partitionBy(C.TYPE_COLUMN)
     type_fits = type_fold.select(
@@ -261,7 +261,7 @@ def cv_baseline_metrics(spark: SparkSession, data_dir: str, k: int = C.CV_FOLDS)
         "fold",
         F.try_divide(F.sum("s").over(wt) - F.col("s"), F.sum("n").over(wt) - F.col("n")).alias("fit_type_mean"),
     )
-    type_fits = bounded_broadcast(type_fits.withColumnRenamed(C.TYPE_COLUMN, "_t").withColumnRenamed("fold", "_f"), 10_000_000)
+    type_fits = sized(type_fits.withColumnRenamed(C.TYPE_COLUMN, "_t").withColumnRenamed("fold", "_f"))
     scored = folds.join(fits, "fold", "inner")
     scored = scored.join(
         type_fits, (scored[C.TYPE_COLUMN].eqNullSafe(type_fits["_t"])) & (scored["fold"] == type_fits["_f"]), "left"

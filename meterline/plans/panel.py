@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterline import config as C
 from meterline.operators import cleaning, profiling
 from meterline.functions.stats import QUARTILES
-from meterline.operators.joins import bounded_broadcast
+from meterline.operators.joins import sized
 from meterline.operators.quantiles import exact_quantiles
 from meterline.sources import snapshots
 from meterline.sources.csv_files import read_clean_csv, write_clean_csv
@@ -33,48 +33,55 @@ def input_signature(spark: SparkSession, path: str) -> tuple:
     return (path, int(status.getLen()), int(status.getModificationTime()))
 
 
-def data_key(spark: SparkSession, data_dir: str, *names: str) -> str:
+def data_key(spark: SparkSession, data_dir: str, *names: str, paths: tuple[str, ...] = ()) -> str:
     """Key of an input and the rules applied to it, naming saved results."""
-    return fingerprint(C.RULES_VERSION, *[input_signature(spark, table_path(data_dir, n)) for n in names])
+    return fingerprint(C.RULES_VERSION, *[input_signature(spark, p) for p in [*(table_path(data_dir, n) for n in names), *paths]])
 
 
-def clean_run(spark: SparkSession, data_dir: str) -> cleaning.CleanRun:
-    """The cleaning run of a data folder, shared by every job of this session."""
-    key = (spark.sparkContext.applicationId, data_key(spark, data_dir, "energy_submissions", "weather_station_years"))
+def clean_run(spark: SparkSession, data_dir: str, weather_path: str | None = None) -> cleaning.CleanRun:
+    """The cleaning run of a data folder, shared by every job of this session.
+
+    The weather comes from the folder's table unless ``weather_path`` names
+    another one, Parquet or the headed CSV in which stations deliver it.
+    """
+    weather_path = weather_path or table_path(data_dir, "weather_station_years")
+    key = (spark.sparkContext.applicationId, data_key(spark, data_dir, "energy_submissions", paths=(weather_path,)))
     run = _RUNS.get(key)
     if run is None:
         raw = read_submissions(spark, table_path(data_dir, "energy_submissions"))
-        weather = read_weather(spark, table_path(data_dir, "weather_station_years"))
-        run = cleaning.CleanRun(raw, weather)
+        run = cleaning.CleanRun(raw, read_weather(spark, weather_path))
         _RUNS[key] = run
     return run
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_run(spark, data_dir).clean()
+    """The clean panel as published: profiles and models read its saved columns."""
+    return published_clean_table(spark, data_dir)
 
 
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_panel(spark, data_dir).where(F.col("year").isin(*C.MODEL_YEARS))
 
 
-def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{work_root(spark)}/{data_key(spark, data_dir, 'energy_submissions', 'weather_station_years')}/{name}"
+def output_dir(spark: SparkSession, data_dir: str, name: str, weather_path: str | None = None) -> str:
+    paths = (weather_path or table_path(data_dir, "weather_station_years"),)
+    return f"{work_root(spark)}/{data_key(spark, data_dir, 'energy_submissions', paths=paths)}/{name}"
 
 
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_disclosures(spark: SparkSession, data_dir: str, weather_path: str | None = None) -> DataFrame:
     """Clean property-year panel: publish it and return the published rows.
 
-    Writes a new snapshot of the Parquet table partitioned by year and of the
-    headed CSV hand-over; readers of either see the rerun's content.
+    Writes a new snapshot of the Parquet table partitioned by year and, from its
+    rows, of the headed CSV hand-over; readers of either see the rerun's content.
     """
-    panel = clean_panel(spark, data_dir)
-    path = snapshots.write_snapshot(panel, output_dir(spark, data_dir, "clean_panel"), partition_by=("year",))
-    write_clean_csv(panel, output_dir(spark, data_dir, "clean_csv"))
-    return read_clean_table(spark, path)
+    panel = clean_run(spark, data_dir, weather_path).clean()
+    path = snapshots.write_snapshot(panel, output_dir(spark, data_dir, "clean_panel", weather_path), partition_by=("year",))
+    published = read_clean_table(spark, path)
+    write_clean_csv(published, output_dir(spark, data_dir, "clean_csv", weather_path))
+    return published
 
 
 def published_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +90,7 @@ def published_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir = output_dir(spark, data_dir, "clean_panel")
     path = snapshots.latest_snapshot(spark, table_dir)
     if path is None:
-        path = snapshots.write_snapshot(clean_panel(spark, data_dir), table_dir, partition_by=("year",))
+        path = snapshots.write_snapshot(clean_run(spark, data_dir).clean(), table_dir, partition_by=("year",))
     return read_clean_table(spark, path)
 
 
@@ -229,7 +236,7 @@ def outlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-by-year EUI (before the cutoff) of the properties owning a top-20 row."""
     before = clean_run(spark, data_dir).before_cutoff()
     owners = top_rows_with_ties(before, "site_eui", 20).select("property_id").distinct()
-    owners = bounded_broadcast(owners, 1_000_000)
+    owners = sized(owners)
     history = before.join(owners, "property_id", "left_semi")
     return profiling.wide_by_year(history, "property_id", "year", "site_eui", list(C.PANEL_YEARS), "eui_")
 

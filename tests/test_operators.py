@@ -1,6 +1,7 @@
 """Operators on small tables built here, including odd rows."""
 
 import math
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from meterline.functions.text import title_case
 from meterline.operators import cleaning, linear, profiling, splitting
 from meterline.operators.evaluation import regression_metrics
 from meterline.operators.merge import merge_by_key
+from meterline.operators.quantiles import column_quantiles
 from meterline.plans.panel import floor_area_class_column, top_rows_with_ties
 from meterline.sources.submissions import SUBMISSION_SCHEMA
 
@@ -48,7 +50,7 @@ def weather(spark):
 
 def clean(spark, rows, weather):
     raw = spark.createDataFrame(rows, SUBMISSION_SCHEMA)
-    return cleaning.CleanRun(raw, weather, stage_first=False)
+    return cleaning.CleanRun(raw, weather)
 
 
 def test_first_submission_wins_even_with_sentinels(spark, weather):
@@ -298,19 +300,51 @@ def test_merge_by_key_replaces_adds_and_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == expect and sorted(map(tuple, twice.collect())) == expect
 
 
-def test_exact_quantiles_match_percentile_with_forced_narrowing(spark):
-    from meterline.operators.quantiles import exact_quantiles
-
-    rng = np.random.default_rng(0)
-    rows = []
-    for g in ["a", "b", None]:
-        values = np.concatenate([rng.lognormal(3, 2, 1500), np.full(300, 7.5), [1e12, -3.0]])
-        rows += [(g, float(v)) for v in values]
-    rows += [("c", 5.0)] * 3 + [("d", None)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    probs = [0, 0.1, 0.25, 0.5, 0.75, 0.9, 1]
-    got = {r.g: r.q for r in exact_quantiles(df, "v", probs, ["g"], buckets=16, read_max=50).collect()}
-    want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", probs).alias("q")).collect()}
-    assert set(got) == {k for k, v in want.items() if v is not None}
-    for k, q in got.items():
-        assert np.allclose(q, want[k], rtol=1e-12)
+def quantile_rows(spark):
+    """Groups with a smooth, a coarse and a heavy-tailed column, one group much larger than the others."""
+    rng = np.random.default_rng(8)
+    rows = [(g, float(x), float(int(x)), float(np.exp(x / 9))) for g, n in ((None, 6000), ("a", 500), ("b", 7), ("c", 1)) for x in rng.normal(50, 20, n)]
+    rows += [("d", None, float("nan"), None), ("a", float("nan"), None, 3.0), ("b", -0.0, 0.0, 1e300)]
+    return spark.createDataFrame(rows, "g string, x double, coarse double, tail double").repartition(5)
+
+
+PROBS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0)
+
+
+@pytest.mark.parametrize("accuracy", [20, 300, 10_000])
+def test_quantiles_of_groups_and_columns_match_percentile(spark, accuracy):
+    df = quantile_rows(spark)
+    columns = ["x", "coarse", "tail"]
+    exact = {c: df.where(f"{c} IS NOT NULL AND NOT isnan({c})").groupBy("g").agg(quantiles(c, PROBS).alias("q"), F.count(c).alias("n")).collect() for c in columns}
+    want = {(c, r.g): (r.q, r.n) for c, rows in exact.items() for r in rows}
+    got = {(r.column_name, r.g): (r.q, r.n) for r in column_quantiles(df, columns, PROBS, ["g"], accuracy).collect()}
+    assert got.keys() == want.keys()
+    for key, (q, n) in want.items():
+        assert got[key][0] == pytest.approx(q, rel=1e-12) and got[key][1] == n
+    total = {r.column_name: r.q for r in column_quantiles(df, columns, PROBS, accuracy=accuracy).collect()}
+    for c in columns:
+        assert total[c] == pytest.approx(df.where(f"NOT isnan({c})").agg(quantiles(c, PROBS)).first()[0], rel=1e-12)
+
+
+def test_brackets_that_miss_their_rank_are_opened(spark, monkeypatch):
+    # A sketch that answers with the wrong end of the column.
+    monkeypatch.setattr(F, "percentile_approx", lambda c, probs, accuracy: F.array(*[F.max(c) if p < 0.5 else F.min(c) for p in probs]))
+    df = spark.range(1000).select(F.col("id").cast("double").alias("x"))
+    assert column_quantiles(df, ["x"], (0.25, 0.5, 0.75)).first().q == [249.75, 499.5, 749.25]
+
+
+def test_quantiles_without_values(spark):
+    empty = quantile_rows(spark).limit(0)
+    assert column_quantiles(empty, ["x"], (0.5,)).count() == column_quantiles(empty, ["x"], (0.5,), ["g"]).count() == 0
+
+
+def test_summary_of_columns_found_by_type(spark):
+    schema = "`a.b` int, f float, d decimal(10,2), text string, day date, flag boolean, none long, `list` array<int>"
+    rows = [(1, 1.0, Decimal("2.50"), "7", None, True, None, [1]), (2, float("nan"), Decimal("3.50"), "8", None, True, None, None), (4, 3.0, Decimal("9.00"), "9", None, True, None, None)]
+    got = {r.column_name: r for r in profiling.numeric_summary(spark.createDataFrame(rows, schema), target="d").collect()}
+    assert set(got) == {"a.b", "f", "d", "none"}
+    assert tuple(got["d"])[1:] == (2.5, 3.0, 3.5, 5.0, 6.25, 9.0, 0, 3, 1.0)
+    assert got["a.b"].r == pytest.approx(np.corrcoef([1, 2, 4], [2.5, 3.5, 9])[0, 1])
+    assert (got["f"].median, got["f"].n_null, got["f"].r) == (2.0, 1, None)
+    assert tuple(got["none"])[1:] == (None,) * 6 + (3, 3, None)
+    assert profiling.numeric_summary(spark.createDataFrame([("x",)], "t string")).count() == 0

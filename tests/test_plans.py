@@ -17,7 +17,7 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 
 
 def test_clean_panel_runs_without_python(spark, sf_small):
-    plan = plan_of(panel.clean_panel(spark, sf_small))
+    plan = plan_of(panel.clean_run(spark, sf_small).clean())
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
