@@ -35,6 +35,9 @@ LEAST_EQUAL = 22
 # Names of lines that are sent to every task, at most (8 MB).
 BROADCAST_LINES = 1_000_000
 
+# Up to this many lines are compared pair by pair, more by marking shingles.
+FEW_LINES = 12
+
 # Lines of one band value that are compared in one task; see ``_meetings``.
 TILE = 2048
 
@@ -148,7 +151,7 @@ def _meetings(bands: DataFrame) -> DataFrame:
     cell, so that no task compares them all.
     """
     key = Window.partitionBy("key")
-    members = F.sum(F.xxhash64("line").cast("decimal(20,0)")).over(key)
+    members = F.bit_xor(F.xxhash64("line")).over(key)
     shared = checkpointed(bands.select("key", "line", F.count("*").over(key).alias("n"), members.alias("members")).where("n > 1"))
     once = shared.groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
     tiles = F.ceil(F.col("n") / TILE).cast("int")
@@ -211,22 +214,41 @@ def _likely(meetings: DataFrame, signed: DataFrame) -> DataFrame:
     rows = meetings.join(known.join(meetings.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"]), "line")
     groups = rows.select("cell", "line", "minima").repartition("cell").sortWithinPartitions("cell").mapInArrow(group, "cell long, lead long, line long")
     groups = checkpointed(groups.select(F.xxhash64("cell", "lead").alias("cell"), "line"))
-    members = groups.groupBy("cell").agg(F.count("*").alias("n"), F.sum(F.xxhash64("line").cast("decimal(20,0)")).alias("members"))
+    members = groups.groupBy("cell").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("line")).alias("members"))
     return groups.join(members.groupBy("n", "members").agg(F.min("cell").alias("cell")), "cell", "left_semi")
 
 
 def linked_in_cell(lines: list[int], texts: list[str]) -> list[tuple[int, int]]:
-    """Links that join all similar lines of a cell, one a line at most.
+    """Links that join all similar lines of a cell, one a line at most."""
+    first = (_joined_few if len(lines) <= FEW_LINES else _joined_many)(texts)
+    return [(lines[i], lines[j]) for i, j in enumerate(first) if i != j]
 
-    Each line is compared at once with all later ones that no link joins to it
-    yet: its shingles are marked and the marks are counted in the others.
-    """
+
+def _joined_few(texts: list[str]) -> list[int]:
+    """For each line the first one that similar lines lead to, pair by pair."""
+    sets = [{t[i:i + SHINGLE_CHARS] for i in range(max(len(t) - SHINGLE_CHARS, 0) + 1)} for t in texts]
+    first = list(range(len(texts)))
+    for j, theirs in enumerate(sets):
+        for i, mine in enumerate(sets[:j]):
+            # A much smaller set cannot hold enough of a larger one.
+            both = len(mine) + len(theirs)
+            if first[i] != first[j] and min(len(mine), len(theirs)) >= MIN_SIMILARITY * max(len(mine), len(theirs)):
+                common = len(mine & theirs)
+                if common >= MIN_SIMILARITY * (both - common):
+                    low, high = sorted((first[i], first[j]))
+                    first = [low if f == high else f for f in first]
+    return first
+
+
+def _joined_many(texts: list[str]) -> np.ndarray:
+    """The same for many lines: each is compared at once with all later ones that no
+    link joins to it yet. Its shingles are marked and the marks counted in the others."""
     sets = list(map(_shingles, texts))
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
     sets = np.split(flat, np.cumsum(sizes)[:-1])
     marks = np.zeros(len(flat), np.int32)
-    first = np.arange(len(lines))
+    first = np.arange(len(texts))
     for i, mine in enumerate(sets):
         rest = np.flatnonzero(first[i + 1:] != first[i]) + i + 1
         if not len(rest):
@@ -238,7 +260,7 @@ def linked_in_cell(lines: list[int], texts: list[str]) -> list[tuple[int, int]]:
         if len(near):
             joined = np.unique(first[[i, *near]])
             first[np.isin(first, joined)] = joined[0]
-    return [(lines[i], lines[j]) for i, j in enumerate(first) if i != j]
+    return first
 
 
 def _links(meetings: DataFrame, lines: DataFrame) -> DataFrame:
