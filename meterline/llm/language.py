@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,7 +25,10 @@ ROUNDS = 3
 WORD_LETTERS = 24
 
 UNKNOWN = "und"
-WORDS = re.compile(rf"[^\W\d_]{{1,{WORD_LETTERS}}}")
+
+# Characters that Python takes for parts of words, though they are numbers: fractions, powers, Roman numerals.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(rf"[^\W\d_{NUMBERS}]{{1,{WORD_LETTERS}}}")
 
 # Words whose scores a Python worker remembers between texts.
 REMEMBERED = 400_000

@@ -77,7 +77,8 @@ class Histograms:
     def of(self, text: str | None) -> np.ndarray:
         data = (text or "").encode("utf-8", "surrogatepass")
         classes = np.bincount(BYTE_CLASS[np.frombuffer(data, np.uint8)], minlength=CLASSES)
-        words = data.lower().split()
+        # Words are looked up as they were counted, with capitals of any script lowered.
+        words = (data.lower() if len(data) == len(text or "") else text.lower().encode("utf-8", "surrogatepass")).split()
         last, get = len(self.place), self.place.get
         places = np.fromiter((get(w, last) for w in words), np.int64, len(words))
         return np.concatenate([classes, np.bincount(places, minlength=last + 1)])
@@ -164,4 +165,5 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distances and verdict of the quality rules for every document."""
-    return judge(read_table(spark, data_dir, "documents"))
+    found = judge(read_table(spark, data_dir, "documents"))
+    return found.select(*[c for c in found.columns if not c.endswith("_distance")], "character_distance", "word_distance")

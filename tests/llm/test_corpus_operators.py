@@ -114,9 +114,9 @@ def test_languages_of_unseen_texts(spark):
     rows = [(i, " ".join(rng.choice(made[k].split(), 30)), k) for i in range(40) for k in made]
     pieces = ["▁", *"abcdefghijklmnopqrstuvwxyz", "▁the", "▁d", "er", "ich", "▁und"]
     model = language.train(spark.createDataFrame(rows, "id long, text string, lang string"), pieces)
-    asked = spark.createDataFrame([(1, "The with the"), (2, "nicht DIE"), (3, "12 !"), (4, None), (5, "x" * 500)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "The with the"), (2, "nicht DIE"), (3, "12 !"), (4, None), (5, "x" * 500), (6, "½ Ⅷ x²"[:3])], "doc_id long, text string")
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(asked, pieces, *model).collect()}
-    assert [found[i][0] for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
+    assert [found[i][0] for i in (1, 2, 3, 4, 6)] == ["en", "de", "und", "und", "und"]
     assert all(0 <= s <= 1 for _, s in found.values())
 
 
@@ -217,3 +217,25 @@ def test_empty_tables(docs):
     for job in (exact_dedup.duplicate_groups, simhash.near_duplicates, packing.pack_documents, mixing.plan_mix, mixing.mix_documents, line_dedup.repeated_lines, quality_rules.judge):
         assert job(none).count() == 0
     assert pii.replace_personal_data(none, "k").count() == 0
+
+
+def test_reports_start_with_their_main_columns(spark, odd_dir):
+    mix = mixing.source_mix(spark, odd_dir)
+    assert mix.columns[:5] == ["doc_id", "size", "source_size", "target", "taken"]
+    assert all(len(r.positions) == -(-r.taken // r.size) for r in mix.where("taken > 0").collect())
+    quality = quality_rules.document_quality(spark, odd_dir)
+    assert quality.columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+
+
+def test_common_words_count_in_capitals_of_any_script():
+    histograms = quality_rules.Histograms(["и", "the"])
+    assert histograms.of("И и The x")[quality_rules.CLASSES:].tolist() == [2, 1, 1]
+
+
+def test_few_and_many_lines_are_joined_alike():
+    rng = np.random.default_rng(9)
+    words = PROSE.split()
+    for n in (1, 2, 5, 30):
+        base = rng.choice(words, 20)
+        lines = [" ".join(np.where(rng.random(20) < 0.05, "other", base)) for _ in range(n)] + ["abcde", "abcdef"]
+        assert list(line_dedup._joined_few(lines)) == list(line_dedup._joined_many(lines))
