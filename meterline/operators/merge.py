@@ -1,34 +1,19 @@
-"""Keyed merge of new rows into a table partitioned by one column."""
+"""Keyed merge of new rows into a table."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of partition values a single merge may touch.
-MAX_TOUCHED_PARTITIONS = 100_000
+from meterline.operators.quantiles import same_keys
 
 
-def merge_by_key(current: DataFrame, incoming: DataFrame, keys: list[str], partition_col: str) -> DataFrame:
+def merge_by_key(current: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``current`` with an incoming row of the same key are replaced by it,
     new keys are added, all other rows stay as they are.
 
-    Only partitions that incoming rows touch take part in the anti join, so a
-    merge of one year shuffles that year alone; the other partitions pass
-    through untouched. Merging the same incoming rows again gives the same
-    content.
+    Merging the same incoming rows again gives the same content.
     """
-    touched = [r[0] for r in incoming.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"incoming rows touch more than {MAX_TOUCHED_PARTITIONS} partitions")
-    values = [v for v in touched if v is not None]
-    in_touched = F.col(partition_col).isin(*values) if values else F.lit(False)
-    if any(v is None for v in touched):
-        in_touched = in_touched | F.col(partition_col).isNull()
-    untouched = current.where(~in_touched | in_touched.isNull())
-    incoming_keys = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-    cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(incoming_keys[f"_k_{k}"]) for k in keys])
-    kept = current.where(in_touched).join(incoming_keys, cond, "left_anti")
-    return untouched.unionByName(kept).unionByName(incoming.select(*current.columns))
+    new = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    kept = current.join(new, same_keys(keys, [f"_k_{k}" for k in keys]), "left_anti")
+    return kept.unionByName(incoming.select(*current.columns))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterline import config as C
 from meterline.operators import cleaning
-from meterline.operators.merge import merge_by_key
 from meterline.plans import panel
 from meterline.sources import landed, snapshots
 from meterline.sources.submissions import read_landed_pages, read_weather, table_path
@@ -61,8 +60,8 @@ def page_fetch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.parse_pages(pages)[1]
 
 
-def clean_landed_rows(records: DataFrame, weather: DataFrame) -> DataFrame:
-    """The panel's cleaning rules applied to landed records of one or more years.
+def landed_run(records: DataFrame, weather: DataFrame) -> cleaning.CleanRun:
+    """The panel's cleaning steps over landed records of one or more years.
 
     'First row' of a property is its smallest (page_no, record_no) within the
     dataset year, and rare-type counts use the landed rows alone.
@@ -70,36 +69,45 @@ def clean_landed_rows(records: DataFrame, weather: DataFrame) -> DataFrame:
     raw = records.withColumn("_order", F.struct("page_no", "record_no")).select(
         "dataset_year", "_order", *C.RAW_FIELDS
     )
-    return cleaning.CleanRun(raw, weather, order_col="_order").clean()
+    return cleaning.CleanRun(raw, weather, order_col="_order")
+
+
+def clean_landed_rows(records: DataFrame, weather: DataFrame) -> DataFrame:
+    return landed_run(records, weather).clean()
+
+
+def landed_run_of(spark: SparkSession, data_dir: str) -> cleaning.CleanRun:
+    return landed_run(landed_records(spark, data_dir), read_weather(spark, table_path(data_dir, "weather_station_years")))
+
+
+def cleaned_landed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed year with all columns of the clean panel."""
+    return landed_run_of(spark, data_dir).clean().select(*C.CLEAN_COLUMNS)
 
 
 def clean_landed_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    weather = read_weather(spark, table_path(data_dir, "weather_station_years"))
-    return clean_landed_rows(landed_records(spark, data_dir), weather).select(*LANDED_CLEAN_COLUMNS)
+    return cleaned_landed_panel(spark, data_dir).select(*LANDED_CLEAN_COLUMNS)
 
 
-def upsert_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the cleaned landed year into the year-partitioned clean panel table.
+def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the cleaned landed year into the clean panel and commit the result.
 
-    The table starts from the clean panel; each run reads its newest snapshot,
-    merges the incoming rows by (property_id, year) and commits a new
-    snapshot, then appends one line to the merge log. A repeated run or one
-    restarted after a stop merges the same rows into the same content.
+    Each run starts from the published clean panel, so rows that a corrected page
+    no longer holds disappear, and a repeated run or one restarted after a stop ends
+    with the same content. Only the landed years are written; the merge log gets a
+    line for each of them.
     """
     table_dir = panel.output_dir(spark, data_dir, "panel_with_landed")
-    current_path = snapshots.latest_snapshot(spark, table_dir)
-    if current_path is None:
-        current = panel.clean_panel(spark, data_dir)
-    else:
-        current = panel.read_clean_table(spark, current_path)
-    weather = read_weather(spark, table_path(data_dir, "weather_station_years"))
-    incoming = clean_landed_rows(landed_records(spark, data_dir), weather).select(*C.CLEAN_COLUMNS)
-    incoming = cleaning.stage(incoming)
-    merged = merge_by_key(current, incoming, ["property_id", "year"], "year")
-    new_path = snapshots.write_snapshot(merged, table_dir, partition_by=("year",))
-    result = panel.read_clean_table(spark, new_path)
-    log = incoming.groupBy("year").agg(F.count(F.lit(1)).alias("incoming_rows")).select(
-        F.lit(new_path).alias("snapshot"), "year", "incoming_rows", F.current_timestamp().alias("merged_at")
+    incoming = cleaning.stage(cleaned_landed_panel(spark, data_dir))
+    path = snapshots.merge_into_snapshot(panel.published_snapshot(spark, data_dir), incoming, table_dir, ["property_id", "year"], "year")
+    incoming.groupBy("year").agg(F.count(F.lit(1)).alias("incoming_rows")).select(
+        F.lit(path).alias("snapshot"), "year", "incoming_rows", F.current_timestamp().alias("merged_at")
+    ).write.mode("append").json(f"{table_dir}_merge_log")
+    return panel.read_clean_table(spark, path)
+
+
+def upsert_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel with the landed year merged in by (property_id, year)."""
+    return merged_panel(spark, data_dir).select(
+        "property_id", "year", "primary_property_type", "site_eui", "energy_star_score", "property_gfa", "CDD"
     )
-    log.write.mode("append").json(f"{table_dir}_merge_log")
-    return result.select("property_id", "year", "primary_property_type", "site_eui", "energy_star_score", "property_gfa", "CDD")

@@ -11,6 +11,7 @@ instead of training again.
 from __future__ import annotations
 
 import json
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,9 +24,11 @@ from meterline.operators import evaluation, forests, linear, splitting, trees
 from meterline.operators.cleaning import stage
 from meterline.operators.joins import sized
 from meterline.plans import panel
-from meterline.session import fingerprint, new_run_id
+from meterline.session import fingerprint
 from meterline.sources import snapshots
 
+log = logging.getLogger(__name__)
+
 KEYS = ["property_id", "year"]
 MODEL_COLUMNS = list(C.MODEL_FRAME_COLUMNS)
 
@@ -177,8 +180,11 @@ def simple_ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_design_ols(train: DataFrame, design: design_ops.Design, on_null: str = "skip") -> linear.LinearFit:
+    """Least squares on the design; a null type counts as a null predictor."""
     complete = train.where(F.col(C.TYPE_COLUMN).isNotNull()) if on_null == "skip" else train
-    return linear.fit_multiple_ols(complete, design.columns(), design.names, C.TARGET, on_null=on_null)
+    fit = linear.fit_multiple_ols(complete, design.columns(), design.names, C.TARGET, on_null=on_null)
+    fit.n_skipped = train.count() - fit.n_rows
+    return fit
 
 
 def ols_prediction(fit: linear.LinearFit, design: design_ops.Design):
@@ -187,9 +193,13 @@ def ols_prediction(fit: linear.LinearFit, design: design_ops.Design):
 
 def multiple_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of least squares on all design columns; rows with a null
-    predictor are left out of the fit and counted (see ``fit_multiple_ols``)."""
+    predictor are left out of the fit. Their number is logged and saved with the
+    number of fitted rows as ``ols_rows``."""
     md = model_data(spark, data_dir)
     fit = fit_design_ols(md.train, md.design)
+    log.warning("least squares: %d training rows fitted, %d with a null predictor skipped", fit.n_rows, fit.n_skipped)
+    report = spark.createDataFrame([(fit.n_rows, fit.n_skipped)], "n_fitted long, n_skipped long")
+    snapshots.write_snapshot(report, panel.output_dir(spark, data_dir, "ols_rows"))
     rows = [("(Intercept)", False, fit.intercept)] + [
         (t, a, c) for t, a, c in zip(fit.terms, fit.aliased, fit.coefficients)
     ]
@@ -303,7 +313,7 @@ def _cart_cv(spark: SparkSession, data_dir: str, k: int, cp_grid, seed: int):
     folds = splitting.assign_folds(md.train.drop("stratum", "split"), C.TARGET, KEYS, k, seed)
     vec = stage(fit_frame(with_features(folds, md.design).where(F.col("features").isNotNull())))
     base = artifact_dir(spark, data_dir, "cart_cv", k, cp_grid, seed)
-    run = f"{base}/v={new_run_id()}"
+    run = snapshots.new_version(spark, base)
 
     def one_fold(f: int):
         model = trees.deep_tree(C.CART_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(vec.where(F.col("fold") != f))
@@ -358,7 +368,7 @@ def final_cart(spark: SparkSession, data_dir: str, cp: float | None = None, seed
     md = model_data(spark, data_dir, seed)
     train = fit_frame(with_features(md.train, md.design).where(F.col("features").isNotNull()))
     model = trees.deep_tree(C.CART_MIN_LEAF, C.CART_MAX_DEPTH, seed).fit(train)
-    path = f"{artifact_dir(spark, data_dir, 'cart_final', cp, seed)}/v={new_run_id()}"
+    path = snapshots.new_version(spark, artifact_dir(spark, data_dir, 'cart_final', cp, seed))
     model.write().save(f"{path}/tree")
     nodes = trees.read_tree_nodes(spark, f"{path}/tree")
     mapping = trees.leaf_predictions(nodes, trees.prune(nodes, cp * nodes.root_sse, C.CART_MIN_SPLIT))
@@ -382,7 +392,7 @@ def cart_complexity_path(spark: SparkSession, data_dir: str) -> DataFrame:
     md = model_data(spark, data_dir)
     train = with_features(md.train, md.design).where(F.col("features").isNotNull())
     model = trees.deep_tree(C.CART_MIN_LEAF, C.CART_MAX_DEPTH, C.SEED).fit(train)
-    path = f"{artifact_dir(spark, data_dir, 'cart_path', C.SEED)}/v={new_run_id()}"
+    path = snapshots.new_version(spark, artifact_dir(spark, data_dir, 'cart_path', C.SEED))
     model.write().save(path)
     steps = trees.complexity_path(trees.read_tree_nodes(spark, path), C.CART_MIN_SPLIT)
     rows = [(s["step"], s["alpha"], s["cp"], s["n_leaves"], s["sse"]) for s in steps]
@@ -435,7 +445,7 @@ def staged_search(spark: SparkSession, data_dir: str, seed: int = C.SEED) -> For
         _SEARCHES[key] = found
         return found
     md = model_data(spark, data_dir, seed)
-    run = f"{base}/v={new_run_id()}"
+    run = snapshots.new_version(spark, base)
     sample = training_sample_rows(spark, data_dir, C.SAMPLE_ROWS, seed)
     folds = splitting.assign_folds(sample, C.TARGET, KEYS, C.FOREST_CV_FOLDS, seed)
     vec = stage(fit_frame(with_features(folds, md.design).where(F.col("features").isNotNull())))
@@ -658,16 +668,12 @@ def smooth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_landed_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the cleaned landed year with the saved forest (loaded, not retrained)."""
-    from meterline.plans import landed
-
-    md = model_data(spark, data_dir)
-    model = staged_search(spark, data_dir).forest
-    from meterline.sources.submissions import read_weather, table_path
+    """Score the cleaned landed year with the model in use (loaded, not retrained)."""
+    from meterline.plans import landed, refresh
 
-    weather = read_weather(spark, table_path(data_dir, "weather_station_years"))
-    rows = landed.clean_landed_rows(landed.landed_records(spark, data_dir), weather).select(*MODEL_COLUMNS)
-    out = forest_predict(model, rows, md.design, "predicted")
+    model, design = refresh.model_in_use(spark, data_dir)
+    rows = landed.cleaned_landed_panel(spark, data_dir).select(*MODEL_COLUMNS)
+    out = forest_predict(model, rows, design, "predicted")
     return out.select("property_id", "year", F.col(C.TARGET).alias("actual"), "predicted",
                       (F.col("predicted") - F.col(C.TARGET)).alias("residual"))
 
@@ -718,7 +724,7 @@ def fuel_split_models(spark: SparkSession, data_dir: str) -> DataFrame:
         if target == "site_eui":
             model = final_forest(spark, data_dir)
         else:
-            out_dir = f"{artifact_dir(spark, data_dir, 'fuel_forest', target, s.ntree, s.mtry)}/v={new_run_id()}"
+            out_dir = snapshots.new_version(spark, artifact_dir(spark, data_dir, 'fuel_forest', target, s.ntree, s.mtry))
             model = forests.fit_forest(train, out_dir, s.ntree, s.mtry, C.FOREST_MIN_LEAF, C.CART_MAX_DEPTH, C.SEED)
         mean = train.agg(F.avg("label")).first()[0]
         row = test.withColumn("prediction", model.prediction(spark)).agg(

@@ -16,7 +16,7 @@ from meterline.functions.stats import QUARTILES
 from meterline.operators.joins import sized
 from meterline.operators.quantiles import exact_quantiles
 from meterline.sources import snapshots
-from meterline.sources.csv_files import read_clean_csv, write_clean_csv
+from meterline.sources.csv_files import CLEAN_SCHEMA, read_clean_csv, write_clean_csv
 from meterline.sources.submissions import read_submissions, read_weather, table_path
 from meterline.session import fingerprint, work_root
 
@@ -87,15 +87,21 @@ def clean_disclosures(spark: SparkSession, data_dir: str, weather_path: str | No
 def published_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published clean panel of this input: its newest snapshot, written
     first if there is none yet. Modelling reads this table, not raw data."""
+    return read_clean_table(spark, published_snapshot(spark, data_dir))
+
+
+def published_snapshot(spark: SparkSession, data_dir: str) -> str:
     table_dir = output_dir(spark, data_dir, "clean_panel")
-    path = snapshots.latest_snapshot(spark, table_dir)
-    if path is None:
-        path = snapshots.write_snapshot(clean_run(spark, data_dir).clean(), table_dir, partition_by=("year",))
-    return read_clean_table(spark, path)
+    return snapshots.latest_snapshot(spark, table_dir) or snapshots.write_snapshot(
+        clean_run(spark, data_dir).clean(), table_dir, partition_by=("year",)
+    )
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.option("basePath", path).parquet(path)
+    """The rows of one snapshot of the panel, whatever snapshots its years lie in."""
+    df = snapshots.read_partitions(spark, snapshots.partitions(spark, path))
+    if df is None:
+        return spark.createDataFrame([], CLEAN_SCHEMA)
     return df.withColumn("year", F.col("year").cast("int")).select(*C.CLEAN_COLUMNS)
 
 

@@ -29,6 +29,13 @@ def stream_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.select("dataset_year", "page_no", "record_no", "page_id", "property_id", "site_eui_kbtu_ft")
 
 
+def landed_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches that ingest must not use, kept current by a restartable stream."""
+    run = _run_dir(spark, "landed_quarantine")
+    ingest.start_landed_ingest(spark, table_path(data_dir, "landed_pages"), f"{run}/sink", f"{run}/checkpoint").awaitTermination()
+    return ingest.landed_quarantine(spark, f"{run}/sink")
+
+
 def stream_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, "submission_counts")
     q = ingest.start_submission_counts(
@@ -40,8 +47,7 @@ def stream_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, "clean_upsert")
-    base_dir, table_dir = f"{run}/base_panel", f"{run}/panel"
-    snapshots.write_snapshot(panel.clean_panel(spark, data_dir), base_dir, partition_by=("year",))
+    base_dir, table_dir = panel.published_snapshot(spark, data_dir).rsplit("/", 1)[0], f"{run}/panel"
     weather = read_weather(spark, table_path(data_dir, "weather_station_years"))
     q = ingest.start_clean_upsert(
         spark, table_path(data_dir, "landed_pages"), f"{run}/sink", f"{run}/checkpoint", base_dir, table_dir, weather

@@ -8,21 +8,18 @@ replayed after a stop:
 * landed records carry the fetch they came from; a page's records are read
   from its latest usable fetch, decided when the sink is read, so batch order
   and repeats do not matter;
-* submission counts are written as per-batch partial counts tagged with the
-  batch id and a per-attempt id; a replayed batch's earlier attempt is
-  ignored on read.
+* submission counts are written as partial counts, one table of snapshots per
+  batch; of a replayed batch the newest committed snapshot counts.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline import config as C
-from meterline.operators.merge import merge_by_key
+from meterline.operators.joins import sized
 from meterline.sources import landed, snapshots
 from meterline.sources.submissions import LANDED_PAGE_SCHEMA, SUBMISSION_SCHEMA
 
@@ -60,7 +57,7 @@ def write_landed_batch(batch: DataFrame, sink_dir: str, epoch_id: int) -> None:
     ones, and unusable ones to the quarantine."""
     status = landed.with_fetch_status(batch).persist()
     try:
-        status.select("page_id", "dataset_year", "page_no", "fetched_at", "http_status", "usable").write.mode(
+        status.select("page_id", "dataset_year", "page_no", "fetched_at", "http_status", "usable", "bad_reason").write.mode(
             "append"
         ).parquet(f"{sink_dir}/fetches")
         usable = status.where(F.col("usable")).withColumn("is_read", F.lit(True))
@@ -95,7 +92,13 @@ def current_landed_records(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def landed_quarantine(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sink_dir}/quarantine").dropDuplicates(["page_id"])
+    """Every fetch seen so far that is not the one used for its page, with the reason.
+
+    Which fetch a page uses is decided when this is read, so a fetch that was in use
+    is listed as soon as a later one replaces it.
+    """
+    fetches = spark.read.parquet(f"{sink_dir}/fetches").dropDuplicates(["page_id"])
+    return landed.quarantine(landed.rank_fetches(fetches))
 
 
 # ---------------------------------------------------------------- submission counts
@@ -106,9 +109,7 @@ def write_count_batch(batch: DataFrame, sink_dir: str, epoch_id: int) -> None:
     # UTC calendar day from epoch seconds, whatever the session time zone.
     day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
     partial = batch.groupBy("dataset_year", day.alias("fetch_day"), "property_id").agg(F.count(F.lit(1)).alias("n"))
-    partial.withColumn("epoch", F.lit(int(epoch_id))).withColumn("attempt", F.lit(uuid.uuid4().hex)).write.mode(
-        "append"
-    ).parquet(f"{sink_dir}/partials")
+    snapshots.write_snapshot(partial, f"{sink_dir}/partials/{int(epoch_id)}")
 
 
 def start_submission_counts(
@@ -124,9 +125,9 @@ def start_submission_counts(
 
 def submission_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Rows and distinct properties per (dataset_year, fetch_day) over all batches."""
-    partials = spark.read.parquet(f"{sink_dir}/partials")
-    last = partials.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
-    kept = partials.join(last, ["epoch", "attempt"], "left_semi")
+    kept = spark.read.parquet(*filter(None, (
+        snapshots.latest_snapshot(spark, f"{sink_dir}/partials/{epoch}") for epoch in snapshots.children(spark, f"{sink_dir}/partials")
+    )))
     per_property = kept.groupBy("dataset_year", "fetch_day", "property_id").agg(F.sum("n").alias("n"))
     return per_property.groupBy("dataset_year", "fetch_day").agg(
         F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_properties")
@@ -149,11 +150,9 @@ def write_upsert_batch(
 
     write_landed_batch(batch, sink_dir, epoch_id)
     spark = batch.sparkSession
-    base = spark.read.parquet(snapshots.latest_snapshot(spark, base_dir))
-    base = base.withColumn("year", F.col("year").cast("int")).select(*C.CLEAN_COLUMNS)
-    incoming = clean_landed_rows(current_landed_records(spark, sink_dir), weather).select(*C.CLEAN_COLUMNS)
-    merged = merge_by_key(base, incoming, ["property_id", "year"], "year")
-    snapshots.write_snapshot(merged, table_dir, partition_by=("year",))
+    incoming = sized(clean_landed_rows(current_landed_records(spark, sink_dir), weather).select(*C.CLEAN_COLUMNS))
+    base = snapshots.latest_snapshot(spark, base_dir)
+    snapshots.merge_into_snapshot(base, incoming, table_dir, ["property_id", "year"], "year")
 
 
 def start_clean_upsert(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline import config as C
 from meterline.plans.landed import clean_landed_rows
+from meterline.plans.panel import read_clean_table
 from meterline.sources import landed, snapshots
 from meterline.sources.submissions import LANDED_PAGE_SCHEMA, SUBMISSION_SCHEMA
 from meterline.streaming import ingest
@@ -151,7 +152,7 @@ def test_clean_upsert_stream_ends_as_batch(spark, pages):
     ingest.start_clean_upsert(
         spark, f"{root}/src/*", f"{root}/sink", f"{root}/chk", f"{root}/base", f"{root}/panel", w, max_files=1
     ).awaitTermination()
-    final = spark.read.parquet(snapshots.latest_snapshot(spark, f"{root}/panel"))
+    final = read_clean_table(spark, snapshots.latest_snapshot(spark, f"{root}/panel"))
     got = {(r.property_id, int(r.year)): r.site_eui for r in final.collect()}
     batch = clean_landed_rows(landed.parse_pages(pages)[0], w)
     expect = {("z", 2019): 2.0}
@@ -201,7 +202,7 @@ def test_clean_upsert_stream_resumes_after_stop(spark, pages):
     ingest.start_clean_upsert(spark, *args, max_files=1).awaitTermination()
     write_files(spark, rows[5:], LANDED_PAGE_SCHEMA, f"{root}/src/more", 2)
     ingest.start_clean_upsert(spark, *args, max_files=1).awaitTermination()
-    final = spark.read.parquet(snapshots.latest_snapshot(spark, f"{root}/panel"))
+    final = read_clean_table(spark, snapshots.latest_snapshot(spark, f"{root}/panel"))
     got = {(r.property_id, int(r.year)): r.site_eui for r in final.collect()}
     expect = {("z", 2019): 2.0}
     expect.update({(r.property_id, r.year): r.site_eui for r in clean_landed_rows(landed.parse_pages(pages)[0], w).collect()})
@@ -217,3 +218,58 @@ def test_page_bodies_keep_digits_and_reject_invalid_json():
     assert landed.parse_body("[]") == []
     for bad in ('[{"property_id":"c"}] trailing', "[1]", '{"a": 1}', "[{}", "[NaN]", "", None):
         assert landed.parse_body(bad) is None
+
+
+def test_quarantine_stream_equals_the_batch_list(spark, pages):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = pages_rows()
+    args = (f"{root}/src/*", f"{root}/sink", f"{root}/chk")
+    write_files(spark, rows[:5], LANDED_PAGE_SCHEMA, f"{root}/src", 2)
+    ingest.start_landed_ingest(spark, *args, max_files=1).awaitTermination()
+    # Page 3's first fetch is in use until the second one arrives.
+    assert {r.page_id for r in ingest.landed_quarantine(spark, f"{root}/sink").collect()} == {1, 3, 4}
+    write_files(spark, rows[5:], LANDED_PAGE_SCHEMA, f"{root}/src/more", 3)
+    ingest.start_landed_ingest(spark, f"{root}/src/more/*", f"{root}/sink", f"{root}/chk2").awaitTermination()
+    got = sorted(map(tuple, ingest.landed_quarantine(spark, f"{root}/sink").collect()))
+    assert got == sorted(map(tuple, landed.parse_pages(pages)[1].collect()))
+
+
+def test_half_committed_counts_are_ignored(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, 2016, dt.datetime(2017, 5, 1), f"p{i}") + (None,) * 20 for i in range(6)]
+    batch = spark.createDataFrame(rows, SUBMISSION_SCHEMA)
+    ingest.write_count_batch(batch.where("source_order < 4"), root, 0)
+    ingest.write_count_batch(batch.where("source_order >= 4"), root, 1)
+    # A later attempt of batch 0 that stopped before its commit left part of its rows.
+    broken = snapshots.new_version(spark, f"{root}/partials/0")
+    spark.read.parquet(f"{root}/partials/1/v=0000000001").write.parquet(broken)
+    os.remove(f"{broken}/_SUCCESS")
+    assert [(r.n_rows, r.n_properties) for r in ingest.submission_counts(spark, root).collect()] == [(6, 6)]
+    ingest.write_count_batch(batch.where("source_order < 4"), root, 0)
+    assert [(r.n_rows, r.n_properties) for r in ingest.submission_counts(spark, root).collect()] == [(6, 6)]
+
+
+def test_merges_write_only_touched_years_and_versions_increase(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "key string, value int, year int"
+    paths = [snapshots.write_snapshot(spark.createDataFrame([("a", 1, 2019), ("a", n, 2020), ("b", n, 2020)], schema), f"{root}/base", ("year",)) for n in range(3)]
+    assert snapshots.latest_snapshot(spark, f"{root}/base") == paths[2]
+    for value in (7, 8):
+        incoming = spark.createDataFrame([("a", value, 2020), ("c", value, 2021), ("d", value, None)], schema)
+        merged = snapshots.merge_into_snapshot(paths[2], incoming, f"{root}/merged", ["key", "year"], "year")
+        assert not os.path.exists(f"{merged}/year=2019") and merged == snapshots.latest_snapshot(spark, f"{root}/merged")
+        rows = snapshots.read_partitions(spark, snapshots.partitions(spark, merged)).select("key", "value", "year").collect()
+        assert sorted(map(tuple, rows), key=str) == sorted([("a", 1, 2019), ("a", value, 2020), ("b", 2, 2020), ("c", value, 2021), ("d", value, None)], key=str)
+
+
+def test_rows_of_a_corrected_page_leave_the_panel(spark, pages, sf_small, monkeypatch):
+    from meterline.plans import landed as plan
+    from meterline.plans import panel
+
+    first = landed.parse_pages(pages)[0]
+    found = []
+    for records in (first, first.where("property_id != 'b'")):
+        monkeypatch.setattr(plan, "landed_records", lambda spark, data_dir, r=records: r)
+        found.append({r.property_id for r in plan.merged_panel(spark, sf_small).where("year = 2020").collect()})
+    assert found[0] - found[1] == {"b"} and found[1]
+    assert panel.clean_panel(spark, sf_small).where("year = 2020").count() == 0

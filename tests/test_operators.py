@@ -294,8 +294,8 @@ def test_group_mean_unseen_group_is_null(spark):
 def test_merge_by_key_replaces_adds_and_is_idempotent(spark):
     current = spark.createDataFrame([("a", 2019, 1.0), ("b", 2019, 2.0), ("a", 2020, 3.0)], "property_id string, year int, v double")
     incoming = spark.createDataFrame([("a", 2020, 30.0), ("c", 2020, 40.0)], "property_id string, year int, v double")
-    once = merge_by_key(current, incoming, ["property_id", "year"], "year")
-    twice = merge_by_key(once, incoming, ["property_id", "year"], "year")
+    once = merge_by_key(current, incoming, ["property_id", "year"])
+    twice = merge_by_key(once, incoming, ["property_id", "year"])
     expect = [("a", 2019, 1.0), ("a", 2020, 30.0), ("b", 2019, 2.0), ("c", 2020, 40.0)]
     assert sorted(map(tuple, once.collect())) == expect and sorted(map(tuple, twice.collect())) == expect
 
