@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from meterline.llm.common import read_table
 
 # Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|iframe|textarea|select|title|object|math|canvas"
+HIDDEN = "script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas"
 TOKENS = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|[^<]+|<""",
+    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*>|[^>]*(?:>|\Z))|[^<]+|<""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -64,9 +64,12 @@ def _is_aside(tag: str, attributes: str) -> bool:
     return False
 
 
-def scan(html: str) -> list[tuple[str, str]]:
+def scan(html: str, in_form: bool = False) -> list[tuple[str, str]]:
     """The page as (kind, text) items in order.
 
+    With ``in_form``, forms hold ordinary text, as on pages that lie in one form as
+    a whole. The header of an article belongs to it; that of a page is an aside.
+
     Kinds of text: ``content`` inside article or main, ``aside`` inside anything
     around an article (also within one), ``beside`` for the rest of a page that
     has an article, ``open`` for the rest of one that has none. Tags are ``tag``
@@ -84,15 +87,17 @@ def scan(html: str) -> list[tuple[str, str]]:
                 items.append((stack[-1][1] if stack else "open", unescape(text)))
             continue
         tag = tag.lower()
-        around = "gap" if _is_aside(tag, token[4]) or stack and stack[-1][1] == "aside" else "tag"
+        kept = in_form and tag == "form" or tag == "header" and stack and stack[-1][1] == "content"
+        aside = not kept and _is_aside(tag, token[4])
+        around = "gap" if aside or stack and stack[-1][1] == "aside" else "tag"
         items.append((around, "\n" if tag in BLOCKS else " " if tag == "br" else ""))
         if token[2]:
             if any(name == tag for name, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag not in EMPTY and not token[4].endswith("/"):
+        elif tag not in EMPTY and not token[4].endswith("/>"):
             kind = stack[-1][1] if stack else "open"
-            if kind != "aside" and _is_aside(tag, token[4]):
+            if kind != "aside" and aside:
                 kind = "aside"
             elif kind == "open" and tag in CONTENT_TAGS:
                 kind, seen_content = "content", True
@@ -122,10 +127,15 @@ def main_text(html: str | None, weight: Mapping[str, float]) -> str:
     """The blocks of the best-scoring contiguous part of a page.
 
     One pass finds the part whose words and tags add up to the most. Menus,
-    adverts and the like inside it are left out. White space within a block
-    becomes one space; blocks are joined by an empty line.
+    adverts and the like inside it are left out, and so is what stands between two
+    articles. White space within a block becomes one space; blocks are joined by an
+    empty line. Only a page without any text outside its forms is read with them.
     """
-    items = scan(html or "")
+    html = html or ""
+    return _best_part(scan(html), weight) or ("<form" in html.lower() and _best_part(scan(html, in_form=True), weight)) or ""
+
+
+def _best_part(items: list[tuple[str, str]], weight: Mapping[str, float]) -> str:
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
     for i, (kind, text) in enumerate(items):
         total += weight[kind] * (1 if kind in MARKUP else len(text.split()))
@@ -133,7 +143,7 @@ def main_text(html: str | None, weight: Mapping[str, float]) -> str:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
-    text = "".join(text if kind in MARKUP else text.replace("\n", " ") for kind, text in items[slice(*region)] if kind != "aside")
+    text = "".join(text if kind in MARKUP else text.replace("\n", " ") for kind, text in items[slice(*region)] if kind not in ("aside", "beside"))
     return "\n\n".join(block for line in text.split("\n") if (block := " ".join(line.split())))
 
 
