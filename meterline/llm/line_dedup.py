@@ -64,7 +64,10 @@ def signatures(lines: list[str]) -> np.ndarray:
     sums = np.zeros(len(flat) - SHINGLE_CHARS, np.uint32)
     for i in range(SHINGLE_CHARS):
         sums = sums * np.uint32(2_654_435_761) + flat[i:i + len(sums)]
+    # Mixed well once, so that a multiplication and a shift give each further hash.
     sums ^= sums >> np.uint32(15)
+    sums *= np.uint32(0x7FEB352D)
+    sums ^= sums >> np.uint32(16)
     # A shingle that would run into the next line does not count.
     whole = np.ones(len(sums), bool)
     whole[ends[:, None] - np.arange(1, SHINGLE_CHARS)] = False
@@ -72,11 +75,11 @@ def signatures(lines: list[str]) -> np.ndarray:
     first = np.cumsum(counts) - counts
     random = np.random.default_rng(7)
     found = np.empty((2, len(lines), HASHES), np.uint8)
+    mixed = np.empty_like(sums)
     for k in range(HASHES):
         factor, shift = random.integers(1, 2**31, dtype=np.uint32) * np.uint32(2) + np.uint32(1), random.integers(0, 2**32, dtype=np.uint32)
-        mixed = sums * factor + shift
-        mixed ^= mixed >> np.uint32(16)
-        mixed *= np.uint32(0x7FEB352D)
+        np.multiply(sums, factor, out=mixed)
+        mixed += shift
         least = np.minimum.reduceat(mixed, first)
         found[0, :, k], found[1, :, k] = least & 255, least >> 8 & 255
     return np.concatenate(found, axis=1)
