@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,10 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
-# Fingerprints of one band value that one task compares with each other. Larger
+# Blocks of bits that fingerprints of one cell have in common.
+SHARED = 3
+
+# Fingerprints of one cell that one task compares with each other. Larger
 # sets are cut into tiles of this size, and every two tiles meet in some task.
 TILE = 1024
 
@@ -122,35 +126,48 @@ def least_connected(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
             return least
 
 
+def cell_keys(radius: int) -> list[tuple[int, ...]]:
+    """Blocks of the fingerprint that rows of one cell share, one choice per kind of cell.
+
+    The 64 bits are cut into radius + SHARED blocks. Two fingerprints at most
+    ``radius`` bits apart differ in at most ``radius`` blocks, so they agree on at
+    least SHARED of them, and every choice of SHARED blocks is a kind of cell.
+    """
+    return list(combinations(range(radius + SHARED), SHARED))
+
+
 def _links(prints: DataFrame, radius: int) -> DataFrame:
     """Spanning links between distinct fingerprints within the radius.
 
-    Two fingerprints at most ``radius`` bits apart agree on at least one of
-    radius + 1 bands, so only rows that share a band value are compared.
+    Only rows that meet in some cell are compared. With three shared blocks, a cell's
+    key has about half of the bits, so cells stay small however many rows there are.
     """
-    bands = radius + 1
-    edges = [64 * b // bands for b in range(bands + 1)]
+    blocks = radius + SHARED
+    edges = [64 * b // blocks for b in range(blocks + 1)]
+    choices = cell_keys(radius)
+    masks = [sum(((1 << edges[b + 1] - edges[b]) - 1) << edges[b] for b in choice) for choice in choices]
+    # Bit planes of a block that the cell does not share tell rows apart soonest.
+    planes = [edges[min(set(range(blocks)) - set(choice), default=0)] for choice in choices]
     keys = F.array(*(
-        F.struct(F.lit(b).alias("band"), F.shiftrightunsigned("fp", edges[b]).bitwiseAND((1 << edges[b + 1] - edges[b]) - 1).alias("key"))
-        for b in range(bands)
-    )) if radius else F.array(F.struct(F.lit(0).alias("band"), F.col("fp").alias("key")))
+        F.struct(F.lit(k).alias("band"), F.col("fp").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)).alias("key")) for k, mask in enumerate(masks)
+    ))
     rows = prints.select("node", "fp", F.explode(keys).alias("k")).select("node", "fp", "k.*")
-    large = rows.groupBy("band", "key").count().where(F.col("count") > TILE).select(
+    met = rows.groupBy("band", "key").count().where("count > 1").select(
         "band", "key", F.ceil(F.col("count") / TILE).cast("int").alias("tiles")
     )
-    tile = F.pmod(F.xxhash64("fp"), F.coalesce("tiles", F.lit(1))).cast("int")
+    tile = F.pmod(F.xxhash64("fp"), F.col("tiles")).cast("int")
     others = F.when(F.col("tiles") > 1, F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), F.col("tile"))).otherwise(
         F.array(F.lit(0))
     )
     cells = (
-        rows.join(large, ["band", "key"], "left").withColumn("tile", tile).withColumn("other", F.explode(others))
+        rows.join(met, ["band", "key"]).withColumn("tile", tile).withColumn("other", F.explode(others))
         .select("band", "key", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "node", "fp")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _whole_cells(batches, TILE):
             nodes, values = cell["node"], cell["fp"].view(np.uint64)
-            left, right = close_pairs(values, radius, first_plane=edges[int(cell["band"][0]) + 1])
+            left, right = close_pairs(values, radius, first_plane=planes[int(cell["band"][0])])
             if len(left):
                 least = least_connected(nodes, left, right)
                 linked = np.flatnonzero(least != nodes)
