@@ -19,6 +19,13 @@ BUCKETS = 1 << 16
 # Labelled good documents that the target model is fitted on, at most.
 TARGET_ROWS = 20_000
 
+# Occurrences that a bucket needs before the target model can tell: so many are
+# taken to be as frequent in good texts as in all.
+PRIOR_COUNT = 60
+
+# What good texts lose per feature because the target was not fitted on them.
+UNSEEN = 0.03
+
 # Strength of the Gumbel noise; 0 takes the highest ratios.
 TEMPERATURE = 0.1
 
@@ -72,9 +79,9 @@ def log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     """(id, log_ratio): log-likelihood under the target model minus the raw one.
 
     The raw model counts every document, the target model those labelled good
-    (at most ``target_rows``, chosen by a hash). Buckets are smoothed towards the
+    (at most ``target_rows``, chosen by a hash). Each bucket is smoothed towards the
     raw model, so what the target never shows weighs against a text only as far
-    as the target is large enough to tell.
+    as the target is large enough to tell, and few labels reject little.
     """
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("__good")).distinct()
     good = F.broadcast(good.orderBy(F.xxhash64("__good"), "__good").limit(target_rows))
@@ -83,8 +90,8 @@ def log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     target, raw = np.zeros(BUCKETS), np.zeros(BUCKETS)
     target[table["bucket"]], raw[table["bucket"]] = table["target"], table["raw"]
     p_raw = (raw + 1) / (raw.sum() + BUCKETS)
-    p_target = (target + 10 * p_raw) / (target.sum() + 10)
-    weights = docs.sparkSession.sparkContext.broadcast(np.log(p_target / p_raw))
+    ratio = (target + PRIOR_COUNT) / (target.sum() * p_raw + PRIOR_COUNT)
+    weights = docs.sparkSession.sparkContext.broadcast(np.log(ratio) + UNSEEN)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,14 +103,15 @@ def log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
 
 def resample(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    target_rows: int = TARGET_ROWS, temperature: float = TEMPERATURE, benefit: float = BENEFIT,
+    target_rows: int = TARGET_ROWS, temperature: float = TEMPERATURE, benefit: float = BENEFIT, size: int | None = None,
 ) -> DataFrame:
     """One row per document: log_ratio, its noisy score, and whether it is kept.
 
-    As many documents are drawn as fit the target model, that is, have a
-    ``log_ratio`` above ``-benefit``: those with the highest ``log_ratio`` plus Gumbel noise,
-    which is a draw without replacement in proportion to the importance. The
-    noise follows from the id, so reruns agree. Texts without words have ratio 0
+    ``size`` documents are drawn: those with the highest ``log_ratio`` plus Gumbel
+    noise times ``temperature``. At temperature 1 that is a draw without replacement
+    in proportion to the importance; lower ones favour the most important. Without a
+    size, as many are drawn as fit the target model, that is, have a ``log_ratio``
+    above ``-benefit``. The noise follows from the id, so reruns agree. Texts without words have ratio 0
     and are kept, as nothing speaks against them; so is everything when no
     document is labelled good. Rows that repeat an id are judged each by its
     own text.
@@ -114,7 +122,7 @@ def resample(
         ratios.withColumn("score", F.col("log_ratio") - temperature * F.log(-F.log(uniform))),
         F.col("score").desc(), F.col("id"),
     )
-    drawn = scored.where(F.col("log_ratio") > -benefit).count()
+    drawn = scored.where(F.col("log_ratio") > -benefit).count() if size is None else size
     return scored.select(F.col("id").alias(id_col), "log_ratio", "score", (F.col("position") < drawn).alias("kept"))
 
 

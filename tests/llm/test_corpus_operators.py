@@ -239,3 +239,45 @@ def test_few_and_many_lines_are_joined_alike():
         base = rng.choice(words, 20)
         lines = [" ".join(np.where(rng.random(20) < 0.05, "other", base)) for _ in range(n)] + ["abcde", "abcdef"]
         assert list(line_dedup._joined_few(lines)) == list(line_dedup._joined_many(lines))
+
+
+@pytest.mark.parametrize("radius", [0, 1, 3, 6])
+def test_close_fingerprints_always_share_a_cell(spark, monkeypatch, radius):
+    monkeypatch.setattr(simhash, "TILE", 8)
+    rng = np.random.default_rng(radius)
+    values = rng.integers(0, 2**64, 60, dtype=np.uint64)
+    for flips in range(radius + 2):
+        near = values[:60].copy()
+        for _ in range(flips):
+            near ^= np.uint64(1) << rng.integers(0, 64, 60, dtype=np.uint64)
+        values = np.concatenate([values, near])
+    values = np.unique(values)
+    rows = [(i, int(v)) for i, v in enumerate(values.view(np.int64))]
+    links = simhash._links(spark.createDataFrame(rows, "node long, fp long"), radius)
+    found = {r.node: r.component for r in connected_components(links, "node", "other").collect()}
+    least = list(range(len(values)))
+    near = [(i, j) for i in range(len(values)) for j in range(i) if int(values[i] ^ values[j]).bit_count() <= radius]
+    while any(least[i] != least[j] for i, j in near):
+        for i, j in near:
+            least[i] = least[j] = min(least[i], least[j])
+    assert {i: c for i, c in enumerate(least)} == {i: found.get(i, i) for i in range(len(values))}
+    assert len(simhash.cell_keys(3)) == 20
+
+
+def test_quality_sample_of_a_given_size_follows_importance(spark, monkeypatch):
+    ratios = spark.createDataFrame([(i, float(np.log(1 + i % 4))) for i in range(8000)], "id long, log_ratio double")
+    monkeypatch.setattr(quality_model, "log_ratios", lambda *args: ratios)
+    found = quality_model.resample(ratios, None, "id", temperature=1.0, size=400)
+    counts = {round(r.log_ratio, 3): r["count"] for r in found.where("kept").groupBy("log_ratio").count().collect()}
+    assert sum(counts.values()) == 400
+    # Expected shares are close to 1 : 2 : 3 : 4.
+    for k in range(4):
+        assert abs(counts[round(float(np.log(1 + k)), 3)] - 40 * (k + 1)) < 35
+
+
+def test_few_labels_keep_good_documents_that_have_none(spark, odd_dir):
+    docs, labels = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("documents", "labels"))
+    fitted = labels.where("quality = 1 AND doc_id % 2 = 0")
+    kept = {r.doc_id for r in quality_model.resample(docs, fitted).where("kept").collect()}
+    good, bad = ({r.doc_id for r in labels.where(f"quality = {q} AND doc_id % 2 = 1").collect()} for q in (1, 0))
+    assert len(good & kept) >= 0.9 * len(good) and len(bad & kept) <= 0.05 * len(bad)
