@@ -3,6 +3,11 @@
 ``run`` hands the documents to each stage in turn. What a stage returns is
 written as Parquet to the shared checkpoint folder and read again by the next,
 so a lost executor costs at most one stage.
+
+A null text counts as empty in every stage. The quality sample drops documents
+without an id and judges rows that repeat one together; copies of a row are dropped
+as exact duplicates. Documents without words are no part of the mix. No rows give no
+rows.
 """
 
 from __future__ import annotations
