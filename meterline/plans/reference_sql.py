@@ -258,15 +258,71 @@ UNION ALL SELECT r AS position, '{C.TYPE_COLUMN}' || l AS design_column, 'indica
 UNION ALL {_TRAILING}
 """
 
+PEERS_SQL = f"""
+WITH p AS (SELECT property_id, year, site_eui, property_gfa, primary_property_type AS kind, {_GFA_CLASS} AS class FROM ({CLEAN_PANEL_SQL})),
+g AS (
+  SELECT property_id, year, count(*) OVER all_peers AS n_peers, quantile_cont(site_eui, 0.5) OVER all_peers AS peer_median,
+    rank() OVER (PARTITION BY year, kind, class ORDER BY site_eui) - 1 AS lower
+  FROM p WHERE kind IS NOT NULL AND class IS NOT NULL WINDOW all_peers AS (PARTITION BY year, kind, class))
+SELECT p.property_id, p.year, site_eui, n_peers, peer_median,
+  CASE WHEN n_peers > 1 THEN lower / (n_peers - 1) END AS share_lower,
+  CASE WHEN peer_median IS NOT NULL THEN greatest(site_eui - peer_median, 0) * property_gfa END AS saving
+FROM p LEFT JOIN g ON p.property_id = g.property_id AND p.year = g.year
+"""
+
+_PAIRED = ", ".join(
+    f"sum({side}.{column}) AS {name}_{when}"
+    for name, column in (("energy", "site_energy_use"), ("ghg", "total_ghg_emissions"), ("gfa", "property_gfa"))
+    for side, when in (("b", "before"), ("a", "after"))
+)
+LIKE_FOR_LIKE_SQL = f"""
+WITH p AS (SELECT * FROM ({CLEAN_PANEL_SQL}) WHERE site_energy_use IS NOT NULL AND property_gfa IS NOT NULL AND total_ghg_emissions IS NOT NULL),
+s AS (
+  SELECT a.year, grouping(a.primary_property_type) = 1 AS is_total, a.primary_property_type, count(*) AS n_properties, {_PAIRED}
+  FROM p a JOIN p b ON a.property_id = b.property_id AND a.year = b.year + 1
+  GROUP BY GROUPING SETS ((a.year, a.primary_property_type), (a.year)))
+SELECT *, energy_before / nullif(gfa_before, 0) AS eui_before, energy_after / nullif(gfa_after, 0) AS eui_after,
+  energy_after / nullif(gfa_after, 0) / nullif(energy_before / nullif(gfa_before, 0), 0) - 1 AS eui_change
+FROM s
+"""
+
+_BOTH_KNOWN = "FILTER (WHERE site_energy_use IS NOT NULL AND property_gfa IS NOT NULL)"
+TOTALS_SQL = f"""
+SELECT grouping(year) = 1 AS all_years, grouping(borough) = 1 AS all_boroughs, grouping(primary_property_type) = 1 AS all_types,
+  year, borough, primary_property_type, count(*) AS n_rows, count(DISTINCT property_id) AS n_properties,
+  sum(site_energy_use) AS energy, sum(total_ghg_emissions) AS ghg, sum(property_gfa) AS gfa,
+  sum(site_energy_use) {_BOTH_KNOWN} / nullif(sum(property_gfa) {_BOTH_KNOWN}, 0) AS eui
+FROM ({CLEAN_PANEL_SQL}) GROUP BY CUBE (year, borough, primary_property_type)
+"""
+
+_RAW_TEXTS = ", ".join(f"('{f}', {f})" for f in C.RAW_FIELDS if f != "property_id")
+REVISIONS_SQL = f"""
+WITH v AS (SELECT dataset_year, property_id, source_order, field, value FROM energy_submissions, LATERAL (VALUES {_RAW_TEXTS}) AS t(field, value)),
+w AS (
+  SELECT *, row_number() OVER h > 1 AND value IS DISTINCT FROM lag(value) OVER h AS changed
+  FROM v WINDOW h AS (PARTITION BY dataset_year, property_id, field ORDER BY source_order))
+SELECT dataset_year, property_id, field, count(*) AS n_submissions, count_if(changed) AS n_changes,
+  list(value ORDER BY source_order)[1] AS first_value, list(value ORDER BY source_order)[-1] AS last_value,
+  {_missing('first_value')} AND NOT {_missing('last_value')} AS fills_gap
+FROM w GROUP BY dataset_year, property_id, field HAVING count_if(changed) > 0
+"""
+
+QUARANTINE_SQL = f"""SELECT page_id, dataset_year, page_no, http_status,
+        CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error' WHEN NOT usable THEN 'bad_json' ELSE 'superseded' END
+          AS reason, page_recovered FROM ({FETCH_RANKS_SQL}) WHERE NOT is_read"""
+
 STATEMENTS: dict[str, str] = {
+    "peer_benchmark": PEERS_SQL,
+    "like_for_like_change": LIKE_FOR_LIKE_SQL,
+    "disclosure_totals": TOTALS_SQL,
+    "submission_revisions": REVISIONS_SQL,
     "design_columns": DESIGN_COLUMNS_SQL,
     "parse_landed_pages": LANDED_RECORDS_SQL,
     "stream_landed_pages": LANDED_RECORDS_SQL,
     "stream_submission_counts": """SELECT dataset_year, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day,
         count(*) AS n_rows, count(DISTINCT property_id) AS n_properties FROM energy_submissions GROUP BY 1, 2""",
-    "page_fetch_quarantine": f"""SELECT page_id, dataset_year, page_no, http_status,
-        CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error' WHEN NOT usable THEN 'bad_json' ELSE 'superseded' END
-          AS reason, page_recovered FROM ({FETCH_RANKS_SQL}) WHERE NOT is_read""",
+    "page_fetch_quarantine": QUARANTINE_SQL,
+    "landed_quarantine_stream": QUARANTINE_SQL,
     "clean_landed_year": CLEAN_LANDED_SQL,
     "stream_clean_upsert": f"""SELECT * FROM ({CLEAN_PANEL_SQL}) c WHERE NOT EXISTS (
           SELECT 1 FROM ({CLEAN_LANDED_SQL}) n WHERE n.property_id = c.property_id AND n.year IS NOT DISTINCT FROM c.year)
