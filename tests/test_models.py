@@ -4,10 +4,14 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from meterline import config as C
 from meterline.operators import forests, trees
+from meterline.operators.design import design_from_rows
+from meterline.plans import modelling
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +108,30 @@ def test_held_out_error_matches_separate_forests(spark, planted):
             guess = np.mean([t.predict(rows.bins[~train]) for t in grown], axis=0)
             per_fold.append(np.sqrt(np.mean((guess - rows.label[~train]) ** 2)))
         assert error == pytest.approx(np.mean(per_fold))
+
+
+def test_levels_of_a_category_equal_written_out_columns(spark, planted):
+    levels = ["b", "c", "d"]
+    kind = F.element_at(F.array(*map(F.lit, "abcd")), F.col("id").cast("int") % 4 + 1)
+    numbers = vector_to_array("features")
+    rows = planted.select("id", numbers.alias("numbers"), kind.alias("level"), F.expr("label + if(id % 4 = 2, 20, 0)").alias("label"))
+    ones = F.transform(F.array(*map(F.lit, levels)), lambda v: (v == F.col("level")).cast("double"))
+    written = rows.withColumn("features", array_to_vector(F.concat(F.slice("numbers", 1, 1), ones, F.slice("numbers", 2, 3))))
+    compact = rows.withColumn("features", F.struct("numbers", "level"))
+    wide = saved_forest(written, 12)
+    narrow = saved_forest(compact, 12, indicators=forests.Indicators(levels, 1))
+    found = compact.withColumn("p", narrow.prediction(spark, *forests.feature_parts(compact))).select("id", "p").toPandas()
+    assert np.allclose(found.set_index("id").sort_index()["p"], predictions(spark, wide, written))
+    assert np.allclose(narrow.feature_importances(spark), wide.feature_importances(spark))
+    assert forests.training_rows(compact, 3, indicators=forests.Indicators(levels, 1)).bins.numbers.shape == (600, 4)
+
+
+def test_least_squares_with_thousands_of_types(spark):
+    numbers = {c: F.expr("id % 7") * 1.0 if c == "energy_star_score" else F.lit(1.0) for c in C.TRAILING_NUMERIC}
+    rows = spark.range(6000).select(
+        F.expr("2016 + id % 3").alias("year"), F.format_string("type %04d", F.expr("id div 3")).alias(C.TYPE_COLUMN),
+        *[v.alias(c) for c, v in numbers.items()], F.expr("100 + id div 3 + 2.0 * (id % 7) + id % 3").alias(C.TARGET),
+    )
+    design = design_from_rows(rows)
+    scored = modelling.closed_form_predictions(rows, rows, design)
+    assert scored.agg(F.max(F.abs(F.col("ols_all") - F.col(C.TARGET)))).first()[0] < 1e-6
