@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,14 +25,25 @@ WORD_LETTERS = 24
 
 UNKNOWN = "und"
 
-# Characters that Python takes for parts of words, though they are numbers: fractions, powers, Roman numerals.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORDS = re.compile(rf"[^\W\d_{NUMBERS}]{{1,{WORD_LETTERS}}}")
+WORDS = re.compile(rf"[^\W\d_]{{1,{WORD_LETTERS}}}")
 
 # Words whose scores a Python worker remembers between texts.
 REMEMBERED = 400_000
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case."""
+    text = text.lower()
+    found = WORDS.findall(text)
+    letters = "".join(found)
+    if not letters or letters.isalpha():
+        return found
+    # Python takes fractions, powers and Roman numerals for parts of words, though they are numbers.
+    for number in {c for c in letters if not c.isalpha()}:
+        text = text.replace(number, " ")
+    return WORDS.findall(text)
+
+
 def read_pieces(model_file: str) -> list[str]:
     """The vocabulary's pieces; a word's first one starts with U+2581."""
     model = SentencePieceProcessor(model_file=model_file)
@@ -123,7 +133,7 @@ def train(labelled: DataFrame, pieces: Sequence[str], training_rows: int = TRAIN
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, n = np.unique(WORDS.findall((text.as_py() or "").lower()), return_counts=True)
+                words, n = np.unique(words_of(text.as_py() or ""), return_counts=True)
                 yield pa.record_batch([pa.array([lang] * len(words), pa.string()), pa.array(words.tolist(), pa.string()), pa.array(n)], names=["lang", "word", "n"])
 
     words = checkpointed(rows.mapInArrow(split, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
@@ -168,7 +178,7 @@ def identify(docs: DataFrame, pieces: Sequence[str], languages: Sequence[str], p
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                texts = [WORDS.findall((t.as_py() or "").lower()) for t in part.column(1)]
+                texts = [words_of(t.as_py() or "") for t in part.column(1)]
                 if len(known) > REMEMBERED:
                     known, scores = {}, scores[:0]
                 new = list(set().union(*texts).difference(known))
