@@ -135,3 +135,15 @@ def test_least_squares_with_thousands_of_types(spark):
     design = design_from_rows(rows)
     scored = modelling.closed_form_predictions(rows, rows, design)
     assert scored.agg(F.max(F.abs(F.col("ols_all") - F.col(C.TARGET)))).first()[0] < 1e-6
+
+
+def test_complexity_path_of_a_tree_with_many_leaves():
+    depth = 15
+    inner, every = range(2**depth - 1), range(2 ** (depth + 1) - 1)
+    left = {i: 2 * i + 1 if i in inner else -1 for i in every}
+    count = {i: 2.0 ** (depth + 5 - int(np.log2(i + 1))) for i in every}
+    error = {i: count[i] * (2 + i / len(every)) if i in inner else count[i] for i in every}
+    nodes = trees.TreeNodes(left, {i: v + 1 if v > 0 else -1 for i, v in left.items()}, count, dict.fromkeys(every, 0.0), error, [i for i in every if i not in inner])
+    steps = trees.complexity_path(nodes, 20)
+    assert steps[0]["n_leaves"] == 2**depth and steps[-1]["n_leaves"] == 1 and steps[-1]["sse"] == error[0]
+    assert all(a["alpha"] <= b["alpha"] and a["n_leaves"] > b["n_leaves"] for a, b in zip(steps, steps[1:]))
