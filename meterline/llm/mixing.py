@@ -104,6 +104,11 @@ def plan_mix(
     )
 
 
+def in_training_order(rows: DataFrame, *moments: Column | str) -> DataFrame:
+    """Rows range-sorted by the moment at which training reaches them."""
+    return rows.repartitionByRange(*moments).sortWithinPartitions(*moments)
+
+
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", **options: object) -> DataFrame:
     """The documents as training reads them: repeated, left out and ordered.
 
@@ -114,15 +119,14 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", **options: object) ->
     """
     plan = plan_mix(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("__id")).agg(F.max("positions").alias("__at"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("__id")).dropDuplicates(["__id"])
-    return (
-        rows.join(plan, "__id").select("row", F.explode("__at").alias("at"))
-        .repartitionByRange("at").sortWithinPartitions("at").select("row.*")
-    )
+    copies = rows.join(plan, "__id").select("row", F.explode("__at").alias("at"))
+    return in_training_order(copies, "at").select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, its source's target, and
-    when training reaches each copy."""
-    return plan_mix(read_table(spark, data_dir, "documents")).select(
+    when training reaches each copy; in the order of first use, unused ones last."""
+    plan = plan_mix(read_table(spark, data_dir, "documents"))
+    return in_training_order(plan, F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id").select(
         "doc_id", "size", "source_size", "target", "taken", "source", "positions"
     )

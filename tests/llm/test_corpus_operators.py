@@ -281,3 +281,9 @@ def test_few_labels_keep_good_documents_that_have_none(spark, odd_dir):
     kept = {r.doc_id for r in quality_model.resample(docs, fitted).where("kept").collect()}
     good, bad = ({r.doc_id for r in labels.where(f"quality = {q} AND doc_id % 2 = 1").collect()} for q in (1, 0))
     assert len(good & kept) >= 0.9 * len(good) and len(bad & kept) <= 0.05 * len(bad)
+
+
+def test_mix_is_listed_in_training_order(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    first = [r.positions[0] if r.positions else 2.0 for r in mixing.source_mix(spark, str(tmp_path)).collect()]
+    assert first == sorted(first) and len(set(first)) > 2
