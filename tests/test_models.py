@@ -147,3 +147,27 @@ def test_complexity_path_of_a_tree_with_many_leaves():
     steps = trees.complexity_path(nodes, 20)
     assert steps[0]["n_leaves"] == 2**depth and steps[-1]["n_leaves"] == 1 and steps[-1]["sse"] == error[0]
     assert all(a["alpha"] <= b["alpha"] and a["n_leaves"] > b["n_leaves"] for a, b in zip(steps, steps[1:]))
+
+
+def test_tree_grown_for_a_penalty_prunes_like_the_full_tree(spark):
+    rng = np.random.default_rng(8)
+    x, kind = rng.normal(size=(900, 2)), rng.choice(["a", "b", "c"], 900)
+    y = 10 * (x[:, 0] > 0) + 6 * (kind == "b") + rng.normal(size=900)
+    rows = spark.createDataFrame([(*map(float, x[i]), str(kind[i]), float(y[i])) for i in range(900)], "p double, q double, kind string, label double")
+    columns = [F.col("p"), *[(F.col("kind") == k).cast("double") for k in "bc"], F.col("q")]
+    full = rows.withColumn("features", array_to_vector(F.array(*columns)))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tree"
+    model = trees.deep_tree(min_leaf=7, max_depth=30, seed=1).fit(full)
+    model.write().save(path)
+    parts = rows.withColumn("features", F.expr("struct(array(p, q) AS numbers, kind AS level)"))
+    grown = trees.grow(parts, forests.Indicators(["b", "c"], 1), 7, 20, 30, 0.001, 1)[0]
+    scores = []
+    for nodes, scored in ((trees.read_tree_nodes(spark, path), model.transform(full)), (grown.nodes, parts.withColumn("leaf", grown.leaf(*forests.feature_parts(parts))))):
+        value = trees.leaf_predictions(nodes, trees.prune(nodes, 0.001 * nodes.root_sse, 20))
+        scores.append([value[int(r.leaf)] for r in scored.select("leaf").collect()])
+    assert scores[0] == pytest.approx(scores[1])
+    # Nodes that cannot repay a split are not searched.
+    assert len(grown.nodes.left) < model.numNodes
+    saved = forests.save_tree(spark, f"{path}-pruned", grown.pruned(trees.prune(grown.nodes, 0.001 * grown.nodes.root_sse, 20)), grown.edges, grown.indicators)
+    found = parts.select(saved.prediction(spark, *forests.feature_parts(parts)).alias("p")).toPandas()["p"]
+    assert found.tolist() == pytest.approx(scores[1])
