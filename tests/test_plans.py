@@ -26,3 +26,14 @@ def test_first_submission_combines_before_shuffle(spark, sf_small):
     plan = plan_of(cleaning.keep_first(raw, ["dataset_year", "property_id"], "source_order"))
     before, _, after = plan.partition("Exchange")
     assert "Aggregate" in after and "Aggregate" in before
+
+
+def test_rejected_submissions_are_not_dealt_out(spark, sf_small):
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = plan_of(panel.clean_run(spark, sf_small).fuel_kept())
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    found = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert found and not any("default_values" in line or "site_eui_kbtu_ft" in line for line in found)
