@@ -171,3 +171,27 @@ def test_tree_grown_for_a_penalty_prunes_like_the_full_tree(spark):
     saved = forests.save_tree(spark, f"{path}-pruned", grown.pruned(trees.prune(grown.nodes, 0.001 * grown.nodes.root_sse, 20)), grown.edges, grown.indicators)
     found = parts.select(saved.prediction(spark, *forests.feature_parts(parts)).alias("p")).toPandas()["p"]
     assert found.tolist() == pytest.approx(scores[1])
+
+
+def test_nodes_finished_by_one_task_are_split_like_large_ones(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = spark.createDataFrame(
+        [(*map(float, x), str(k), float(10 * (x[0] > 0) + 3 * x[1] + 6 * (k == "b") + e), i % 2)
+         for i, (x, k, e) in enumerate(zip(rng.normal(size=(1200, 2)), rng.choice(list("abcd"), 1200), rng.normal(size=1200)))],
+        "p double, q double, kind string, label double, fold int",
+    ).withColumn("features", F.expr("struct(array(p, q) AS numbers, kind AS level)"))
+    searched = []
+    best = trees._best_splits
+    monkeypatch.setattr(trees, "_best_splits", lambda *a: searched.append(1) or best(*a))
+    scores, jobs = [], []
+    for node_rows in (0, 200, trees.NODE_ROWS):
+        searched.clear()
+        grown = trees.grow(rows, forests.Indicators(["b", "c", "d"], 1), 7, 20, 30, 0.001, 1, folds=[0, 1], node_rows=node_rows)
+        jobs.append(len(searched))
+        for tree in grown:
+            value = trees.leaf_predictions(tree.nodes, trees.prune(tree.nodes, 0.001 * tree.nodes.root_sse, 20))
+            scores.append([value[r[0]] for r in rows.select(tree.leaf(*forests.feature_parts(rows))).collect()])
+    assert scores[0] == pytest.approx(scores[2]) and scores[0] == pytest.approx(scores[4])
+    assert scores[1] == pytest.approx(scores[3]) and scores[1] == pytest.approx(scores[5])
+    # Small tables take no job per depth.
+    assert jobs[0] > jobs[1] > jobs[2] == 0
